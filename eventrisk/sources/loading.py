@@ -45,12 +45,12 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
 
 # Text layout of a tab-separated extract: one header line, ``\N`` for NULL,
+# ``""`` for an empty string (an unquoted empty field reads as NULL),
 # timestamps with up to six fraction digits.
 EXTRACT_OPTIONS = {
     "sep": "\t",
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
