@@ -86,7 +86,8 @@ def geometry_problem(geom: Column) -> Column:
     rings = F.flatten(F.transform(geom["parts"], lambda p: p["rings"]))
     bad_ring = F.exists(
         rings,
-        lambda r: (F.size(r) < 4) | (r[0] != F.element_at(r, -1)) | r[0].isNull(),
+        lambda r: (F.size(r) < 4) | (F.try_element_at(r, F.lit(1)) != F.try_element_at(r, F.lit(-1)))
+        | F.try_element_at(r, F.lit(1)).isNull(),
     )
     bad_part = F.exists(geom["parts"], lambda p: p["dim"].isNull() | (p["dim"] != POLYGON_DIM))
     return (

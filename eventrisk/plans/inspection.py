@@ -7,10 +7,50 @@ from pyspark.sql import functions as F
 
 from eventrisk.functions.geometry import geometry_problem
 from eventrisk.operators import relational, spatial
+from eventrisk.plans.sql_text import CURRENT_WEATHER_CTE
 from eventrisk.plans.workflow import FireWorkflow
 from eventrisk.sources.loading import read_input
 from eventrisk.sources.schemas import MEASURES
 
+_PERIMETER_CONTENT = ("year, state, agency, unit_id, fire_name, inc_num, alarm_date, cont_date, cause, comments, "
+                      "report_ac, gis_acres, c_method, objective, fire_num, geom")
+
+# What the jobs below return, stated in SQL over the input tables.
+WEATHER_KEY_VIOLATIONS_SQL = (
+    "SELECT id, count(*) AS rows, count(DISTINCT loaded_at) AS versions, "
+    f"count(DISTINCT struct_pack({', '.join(f'{c} := {c}' for c in ['station_id', 'date_time', *MEASURES])})) > 1 "
+    "AS conflicting FROM weather_obs GROUP BY id HAVING id IS NULL OR count(*) > 1")
+
+STATION_READING_CONFLICTS_SQL = (
+    "SELECT station_id, date_time, count(DISTINCT id) AS ids, min(id) AS first_id, count(*) AS rows "
+    "FROM weather_obs GROUP BY station_id, date_time HAVING count(DISTINCT id) >= 2")
+
+DUPLICATE_PERIMETERS_SQL = (
+    f"SELECT fire_id, kept_id, copies FROM (SELECT fire_id, min(fire_id) OVER w AS kept_id, count(*) OVER w AS copies "
+    f"FROM fire_perimeters WINDOW w AS (PARTITION BY {_PERIMETER_CONTENT})) WHERE copies >= 2")
+
+BAD_GEOMETRY_SQL = (
+    "SELECT fire_id, problem FROM (SELECT fire_id, CASE "
+    "WHEN geom IS NULL THEN 'null' "
+    "WHEN geom.parts IS NULL OR len(geom.parts) = 0 THEN 'empty' "
+    "WHEN geom.srid IS NULL OR geom.srid <> 3310 THEN 'srid' "
+    "WHEN geom.kind IS NULL OR geom.kind <> 'MultiPolygon' "
+    "OR len(list_filter(geom.parts, lambda p: p.dim IS NULL OR p.dim <> 3)) > 0 THEN 'kind' "
+    "WHEN len(list_filter(flatten(list_transform(geom.parts, lambda p: p.rings)), "
+    "lambda r: len(r) < 4 OR r[1] IS NULL OR r[1] <> r[len(r)])) > 0 THEN 'ring' "
+    "END AS problem FROM fire_perimeters) WHERE problem IS NOT NULL")
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS column_name, count(*) AS rows, count(*) - count({m}) AS nulls, "
+    f"count(DISTINCT {m}) AS distinct_values, min({m}) AS min_value, max({m}) AS max_value FROM weather_obs"
+    for m in MEASURES)
+
+FORECAST_OBSERVATION_PAIRS_SQL = (
+    f"WITH {CURRENT_WEATHER_CTE} SELECT f.forecast_id, c.id AS reading_id, f.station_id, f.valid_date, "
+    "f.lead_days, f.air_max_temp - c.air_max_temp AS air_max_temp_error, f.rh_min - c.rh_min AS rh_min_error "
+    "FROM weather_forecasts f JOIN current_weather c "
+    "ON f.station_id = c.station_id AND f.valid_date = CAST(c.date_time AS DATE)")
+
 # Stations and days are joined by broadcast only below this many rows.
 SMALL_SIDE_ROWS = 1_000_000
 

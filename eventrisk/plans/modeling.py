@@ -9,11 +9,42 @@ from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import Model, linear_predictor, probability, standardized
 from eventrisk.operators import diagnostics, evaluation, glm, registry
+from eventrisk.plans.sql_text import CURRENT_WEATHER_CTE, NEWEST_MODEL_SUBQUERY, probability_of
 from eventrisk.plans.workflow import ALL_FEATURES, MODEL_FEATURES, FireWorkflow
 from eventrisk.sources.loading import read_input
 from eventrisk.sources.schemas import MEASURES
 from eventrisk.sources.store import TableStore
 
+# What the jobs below return, stated in SQL over the input tables.
+COEFFICIENT_TABLE_SQL = (
+    "SELECT id AS model_id, name, created_at, 0 AS position, 'intercept' AS term, intercept AS coefficient, "
+    "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS sd FROM fire_models UNION ALL "
+    "SELECT id, name, created_at, CAST(pos AS INTEGER), t.feature, t.coefficient, t.mean, t.sd FROM "
+    "(SELECT id, name, created_at, unnest(terms) AS t, generate_subscripts(terms, 1) AS pos FROM fire_models)")
+
+COEFFICIENT_WIDE_SQL = (
+    "SELECT id AS model_id, name, created_at, intercept, " + ", ".join(
+        f"list_filter(terms, lambda t: t.feature = '{m}')[1].coefficient AS coef_{m}" for m in MEASURES)
+    + " FROM fire_models")
+
+FORECAST_SCORES_SQL = (
+    f"SELECT f.forecast_id, f.station_id, f.valid_date, m.id AS model_id, {probability_of('m', 'f')} "
+    f"AS fire_probability FROM weather_forecasts f, {NEWEST_MODEL_SUBQUERY} m")
+
+MODEL_ONE_SCORES_SQL = (
+    f"WITH {CURRENT_WEATHER_CTE} SELECT c.id, {probability_of('m', 'c')} AS fire_probability "
+    "FROM current_weather c, (SELECT * FROM fire_models WHERE id = 1) m")
+
+NEWEST_MODEL_WEATHER_SCORES_SQL = (
+    f"WITH {CURRENT_WEATHER_CTE} SELECT c.id, c.station_id, c.date_time, m.id AS model_id, "
+    f"{probability_of('m', 'c')} AS fire_probability FROM current_weather c, {NEWEST_MODEL_SUBQUERY} m")
+
+STORED_MOMENT_ZSCORES_SQL = (
+    f"WITH {CURRENT_WEATHER_CTE}, t AS (SELECT unnest(terms) AS t FROM {NEWEST_MODEL_SUBQUERY}) "
+    "SELECT c.id, t.t.feature AS feature, (CASE t.t.feature "
+    + " ".join(f"WHEN '{m}' THEN c.{m}" for m in MEASURES)
+    + " ELSE NULL END - t.t.mean) / t.t.sd AS z FROM current_weather c, t")
+
 
 class EmptyRegistryError(LookupError):
     """Raised when a job needs a model and the registry holds none."""

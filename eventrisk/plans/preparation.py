@@ -10,15 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.functions.hashing import sample_key
 from eventrisk.operators import features as feat
 from eventrisk.operators import glm, relational, sampling, spatial
+from eventrisk.plans.sql_text import CURRENT_WEATHER_CTE
 from eventrisk.plans.workflow import MODEL_FEATURES, FireWorkflow
 from eventrisk.session import new_run_dir
 from eventrisk.sources.loading import load_summary, read_input
 from eventrisk.sources.schemas import INPUT_TABLES, MEASURES
 from eventrisk.sources.store import TableStore
 
+# What the jobs below return, stated in SQL over the input tables.
+CURRENT_WEATHER_SQL = f"WITH {CURRENT_WEATHER_CTE} SELECT * FROM current_weather"
+
+COLUMN_MOMENTS_SQL = f"WITH {CURRENT_WEATHER_CTE} " + " UNION ALL ".join(
+    f"SELECT '{m}' AS column_name, count({m}) AS n, avg({m}) AS mean, "
+    f"CASE WHEN count({m}) >= 2 THEN stddev_samp({m}) END AS sd FROM current_weather"
+    for m in MEASURES)
+
+SAMPLE_ROWS_SQL = (f"WITH {CURRENT_WEATHER_CTE} SELECT id, station_id, date_time FROM current_weather "
+                   "ORDER BY md5('sample:42:' || CAST(id AS VARCHAR)), id LIMIT 1000")
+
+LOAD_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(*) - count({k}) AS null_keys, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)) "
+    f"AS repeated_keys FROM {t}"
+    for t, (_, k) in INPUT_TABLES.items())
+
 
 def load_fire_inputs(spark: SparkSession, input_dir: str, store: TableStore | None = None,
                      namespace: str = "raw") -> DataFrame:
@@ -174,7 +191,3 @@ def unmatched_fire_days(spark: SparkSession, input_dir: str) -> DataFrame:
                   .withColumn("reason", F.lit("no weather")))
     return no_date.unionByName(no_weather).select("fire_id", "alarm_date", "reason")
 
-
-def balanced_key(id_col: str = "id", seed: int = 42):
-    """The key that orders negatives for balancing (exposed for checks and tools)."""
-    return sample_key(id_col, "neg", seed)
