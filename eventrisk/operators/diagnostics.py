@@ -62,14 +62,16 @@ def leverage(resid: DataFrame, model: Model) -> DataFrame:
             coef = inv[i, j] * (1.0 if i == j else 2.0)
             term = F.lit(float(coef)) * design[i] * design[j]
             quad = term if quad is None else quad + term
-    out = resid.withColumn("leverage", binomial_weight(F.col("eta")) * quad)
+    # h = w q with q = x'(X'WX)^-1 x; Cook's distance uses pearson^2 w = (y - p)^2,
+    # which stays finite where pearson^2 overflows and w underflows.
+    out = resid.withColumn("_q", quad).withColumn("leverage", binomial_weight(F.col("eta")) * F.col("_q"))
     one_minus = F.lit(1.0) - F.col("leverage")
     # A leverage of exactly 1 leaves the standardized values undefined (NULL).
     out = out.withColumn("std_pearson", F.try_divide(F.col("pearson"), F.sqrt(one_minus)))
     out = out.withColumn("std_deviance", F.try_divide(F.col("deviance_residual"), F.sqrt(one_minus)))
-    out = out.withColumn("cook", F.try_divide(F.col("pearson") * F.col("pearson") * F.col("leverage"),
-                                              F.lit(float(k)) * one_minus * one_minus))
-    return out
+    gap = F.col("y").cast("double") - F.col("p")
+    out = out.withColumn("cook", F.try_divide(gap * gap * F.col("_q"), F.lit(float(k)) * one_minus * one_minus))
+    return out.drop("_q")
 
 
 def residual_qq(lev: DataFrame, key: str = "id") -> DataFrame:
@@ -161,13 +163,20 @@ def scatter_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         xa = F.when(both, F.col(a).cast("double"))
         xb = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count(F.when(both, 1)).alias(f"n{i}"), F.corr(xa, xb).alias(f"r{i}"),
+        # Spark's streaming (Welford-style) moments, so large offsets such as
+        # epoch seconds do not cancel.
+        aggs += [F.count(F.when(both, 1)).alias(f"n{i}"), F.covar_pop(xa, xb).alias(f"c{i}"),
                  F.var_pop(xa).alias(f"va{i}"), F.var_pop(xb).alias(f"vb{i}")]
     wide = df.agg(*aggs)
+
+    def corr(i):
+        r = F.try_divide(F.col(f"c{i}"), F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}")))
+        ok = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
+        return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).cast("double")
+
     rows = F.array(*[F.struct(
         F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").cast("bigint").alias("n"),
-        F.when((F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0),
-               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r{i}")))).cast("double").alias("corr"))
+        corr(i).alias("corr"))
         for i, (a, b) in enumerate(pairs)])
     return wide.select(F.inline(rows))
 
