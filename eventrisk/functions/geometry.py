@@ -12,6 +12,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -232,6 +233,7 @@ def covers(region: list[list[np.ndarray]], feature: list[list[np.ndarray]]) -> b
     ra, rb = _edges(region_rings)
     if len(ra) == 0:
         return False
+    elo, ehi = np.minimum(ra, rb), np.maximum(ra, rb)
 
     def in_region(pts: np.ndarray) -> np.ndarray:
         on_any = np.zeros(len(pts), dtype=bool)
@@ -254,25 +256,53 @@ def covers(region: list[list[np.ndarray]], feature: list[list[np.ndarray]]) -> b
             continue
         if not in_region(q[None, :])[0]:
             return False
-        if _boundary_enters(ra, rb, poly):
+        # Only region edges whose boxes meet the polygon's box can enter it.
+        pts = np.vstack(poly)
+        lo, hi = pts.min(axis=0), pts.max(axis=0)
+        near = np.all(elo <= hi, axis=1) & np.all(ehi >= lo, axis=1)
+        if near.any() and _boundary_enters(ra[near], rb[near], poly):
             return False
     return True
 
 
-def _geoms_from_arrow(arr: pa.StructArray) -> list:
-    """Decode a geometry column into lists of polygons of ring arrays (None for NULL)."""
+def _geoms_from_arrow(arr: pa.Array) -> list:
+    """Decode a geometry column into lists of polygons of ring arrays (None for NULL).
+
+    Coordinates come straight from the Arrow buffers as NumPy arrays; Python
+    loops run over rings, never over points.
+    """
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    parts = pc.struct_field(arr, "parts")
+    part_counts = parts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    flat_parts = parts.flatten()
+    rings = pc.struct_field(flat_parts, "rings")
+    ring_counts = rings.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    flat_rings = rings.flatten()
+    point_counts = flat_rings.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    pts = flat_rings.flatten()
+    xy = np.column_stack([pc.struct_field(pts, "x").to_numpy(zero_copy_only=False),
+                          pc.struct_field(pts, "y").to_numpy(zero_copy_only=False)]).astype(float)
+    point_ends = np.cumsum(point_counts)
+    valid = parts.is_valid().to_numpy(zero_copy_only=False)
     out = []
-    for value in arr.to_pylist():
-        if value is None or value["parts"] is None:
+    part_i = ring_i = 0
+    for row in range(len(arr)):
+        if not valid[row]:
             out.append(None)
             continue
         polys = []
-        for part in value["parts"]:
-            rings = []
-            for ring in (part or {}).get("rings") or []:
-                if ring:
-                    rings.append(np.array([[p["x"], p["y"]] for p in ring], dtype=float))
-            polys.append(rings)
+        for _ in range(int(part_counts[row])):
+            n_rings = int(ring_counts[part_i])
+            part_i += 1
+            rings_here = []
+            for _ in range(n_rings):
+                end = int(point_ends[ring_i])
+                start = end - int(point_counts[ring_i])
+                ring_i += 1
+                if end > start:
+                    rings_here.append(xy[start:end])
+            polys.append(rings_here)
         out.append(polys)
     return out
 

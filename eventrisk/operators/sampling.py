@@ -2,14 +2,15 @@
 
 Rows are ordered by a seeded MD5 key (then id), and a sample of size n is the
 first n rows of that order. ``orderBy().limit(n)`` would end in one task for a
-large n, so instead:
+large n. Instead the n-th (key, id) is found with two small jobs and every row
+is then kept or not by comparing with it:
 
 1. count rows per bucket of the key's first four hex digits (65,536 buckets,
-   nearly equal in size because MD5 is uniform);
-2. a running sum over those counts -- a table of at most 65,536 rows -- tells
-   which buckets lie wholly before the cutoff and which one straddles it;
-3. only the straddling bucket is ranked, in a window over that bucket alone.
+   nearly equal in size because MD5 is uniform) and find, with a running sum
+   over those counts, the bucket that holds the n-th row;
+2. order only that bucket's rows (about rows / 65,536) to read the n-th key.
 
+No data row is shuffled; the membership test is a plain comparison.
 Different purposes use different salts (``neg``, ``split``, ``hold``, ...), so
 a balanced sample and its train/holdout split are independent.
 """
@@ -26,28 +27,37 @@ from eventrisk.functions.hashing import key_bucket, sample_key
 BUCKET_HEX_DIGITS = 4
 
 
+def nth_key(df: DataFrame, n: int, key: Column, id_col: str) -> tuple[str, int] | None:
+    """The n-th smallest (key, id) of ``df`` (1-based), or None when n exceeds the rows."""
+    keyed = df.select(key.alias("_key"), F.col(id_col).alias("_id"))
+    keyed = keyed.withColumn("_bucket", key_bucket(F.col("_key"), BUCKET_HEX_DIGITS))
+    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    # At most 16^4 rows: a bounded table, so a single ordered window is cheap.
+    upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hit = (counts.withColumn("_through", F.sum("_cnt").over(upto))
+           .filter(F.col("_through") >= F.lit(int(n))).orderBy("_bucket").limit(1).first())
+    if hit is None:
+        return None
+    offset = int(n) - (int(hit["_through"]) - int(hit["_cnt"])) - 1
+    row = (keyed.filter(F.col("_bucket") == F.lit(int(hit["_bucket"])))
+           .orderBy("_key", "_id").offset(offset).limit(1).first())
+    return row["_key"], row["_id"]
+
+
 def flag_first_n(df: DataFrame, n: int, key: Column, id_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether the row is among the first ``n`` by (key, id).
 
-    Every row is kept. Exactly ``min(n, rows)`` rows are flagged, whatever the
-    partitioning or input order.
+    Every row is kept. Exactly ``min(n, rows)`` rows are flagged when ids are
+    unique, whatever the partitioning or input order.
     """
-    keyed = df.withColumn("_key", key).withColumn("_bucket", key_bucket(F.col("_key"), BUCKET_HEX_DIGITS))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    # At most 16^4 rows: a bounded table, so a single ordered window is cheap.
-    ordered = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    stats = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(ordered), F.lit(0)))
-    joined = keyed.join(F.broadcast(stats), "_bucket", "inner")
-    n_lit = F.lit(int(n)).cast("long")
-    status = (F.when(F.col("_before") + F.col("_cnt") <= n_lit, F.lit(True))
-              .when(F.col("_before") >= n_lit, F.lit(False)))
-    decided = joined.withColumn(flag, status)
-    settled = decided.filter(F.col(flag).isNotNull())
-    within = Window.partitionBy("_bucket").orderBy(F.col("_key"), F.col(id_col))
-    straddling = (decided.filter(F.col(flag).isNull())
-                  .withColumn(flag, F.row_number().over(within) <= (n_lit - F.col("_before"))))
-    out = settled.unionByName(straddling)
-    return out.drop("_key", "_bucket", "_cnt", "_before")
+    if n <= 0:
+        return df.withColumn(flag, F.lit(False))
+    cut = nth_key(df, n, key, id_col)
+    if cut is None:
+        return df.withColumn(flag, F.lit(True))
+    k, i = cut
+    within = (key < F.lit(k)) | ((key == F.lit(k)) & (F.col(id_col) <= F.lit(i)))
+    return df.withColumn(flag, within)
 
 
 def first_n(df: DataFrame, n: int, key: Column, id_col: str) -> DataFrame:

@@ -39,6 +39,8 @@ from eventrisk.sources.store import TableStore
 REGION = "Northern"
 SEED = 42
 TRAIN_FRACTION = 0.9
+# Id lists up to this size are broadcast into semi joins (8 bytes per id).
+BROADCAST_MAX_KEYS = 5_000_000
 # The fire model: standardized predictors, in the order they enter the fit.
 MODEL_FEATURES = ["cs_rh_min", "cs_air_max_temp", "cs_precip", "cs_solar"]
 ALL_FEATURES = [f"cs_{m}" for m in MEASURES]
@@ -138,23 +140,41 @@ class FireWorkflow:
     # -- sampling ------------------------------------------------------------
     @cached_property
     def balanced(self) -> DataFrame:
-        return sampling.balance_classes(self.labelled, "hasfire", "id", self.seed,
-                                        counts=self.labelled_counts)
+        """Ids of the class-balanced sample, with ``date_time`` and ``hasfire``.
+
+        Sampling runs on this narrow projection, so the perimeters carried by
+        fire-day rows are never shuffled or rewritten while rows are drawn.
+        """
+        narrow = self.labelled.select("id", "date_time", "hasfire")
+        return sampling.balance_classes(narrow, "hasfire", "id", self.seed, counts=self.labelled_counts)
 
     @cached_property
     def balanced_size(self) -> int:
         p, n = self.labelled_counts.get(1, 0), self.labelled_counts.get(0, 0)
         return p + min(p, n)
 
+    def _labelled_rows(self, ids: DataFrame, n: int) -> DataFrame:
+        """Labelled rows whose id is in ``ids`` (``n`` ids, known in advance)."""
+        keys = F.broadcast(ids) if n <= BROADCAST_MAX_KEYS else ids
+        return self.labelled.join(keys, "id", "left_semi")
+
     @cached_property
     def training_sets(self) -> DataFrame:
-        """The balanced rows with a ``subset`` of ``train`` or ``holdout``, stored."""
+        """The balanced rows with a ``subset`` of ``train`` or ``holdout``, stored.
+
+        The narrow split is stored as ``work.training_sets``; the training and
+        holdout rows with all labelled columns are then written once each as
+        ``final.analysis`` and ``final.verification``.
+        """
         split = sampling.train_holdout_split(self.balanced, "id", self.seed, fraction=TRAIN_FRACTION,
                                              size=self.balanced_size)
         stored = self.store.save(split, "work.training_sets")
-        train = self.store.save(stored.filter(F.col("subset") == "train").drop("subset"), "final.analysis")
-        self.store.save(stored.filter(F.col("subset") == "holdout").drop("subset"), "final.verification")
-        bad = key_violations(train, "id").limit(1).collect()
+        n_train = int(TRAIN_FRACTION * self.balanced_size)
+        for subset, name, n in (("train", "final.analysis", n_train),
+                                ("holdout", "final.verification", self.balanced_size - n_train)):
+            ids = stored.filter(F.col("subset") == subset).select("id")
+            self.store.save(self._labelled_rows(ids, n), name)
+        bad = key_violations(self.store.read("final.analysis"), "id").limit(1).collect()
         if bad:
             raise KeyViolationError(f"final.analysis key id is NULL or repeated: {bad[0].asDict()}")
         return stored
