@@ -51,6 +51,13 @@ FORECAST_OBSERVATION_PAIRS_SQL = (
     "FROM weather_forecasts f JOIN current_weather c "
     "ON f.station_id = c.station_id AND f.valid_date = CAST(c.date_time AS DATE)")
 
+FORECAST_SKILL_SQL = (
+    f"WITH p AS ({FORECAST_OBSERVATION_PAIRS_SQL}) "
+    "SELECT lead_days, count(*) AS pairs, count(air_max_temp_error) AS air_pairs, "
+    "avg(abs(air_max_temp_error)) AS mae_air_max_temp, avg(air_max_temp_error) AS bias_air_max_temp, "
+    "count(rh_min_error) AS rh_pairs, avg(abs(rh_min_error)) AS mae_rh_min, avg(rh_min_error) AS bias_rh_min "
+    "FROM p GROUP BY lead_days")
+
 # Stations and days are joined by broadcast only below this many rows.
 SMALL_SIDE_ROWS = 1_000_000
 
@@ -210,3 +217,19 @@ def forecast_observation_pairs(spark: SparkSession, input_dir: str) -> DataFrame
     return joined.select("forecast_id", "reading_id", "station_id", "valid_date", "lead_days",
                          (F.col("_f_air") - F.col("_o_air")).alias("air_max_temp_error"),
                          (F.col("_f_rh") - F.col("_o_rh")).alias("rh_min_error"))
+
+
+def forecast_skill_by_lead(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Forecast error by lead time: pairs, mean absolute error and bias of two measures.
+
+    Built on :func:`forecast_observation_pairs`; one partial aggregate per lead day.
+    """
+    pairs = forecast_observation_pairs(spark, input_dir)
+    return pairs.groupBy("lead_days").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pairs"),
+        F.count("air_max_temp_error").cast("bigint").alias("air_pairs"),
+        F.avg(F.abs("air_max_temp_error")).alias("mae_air_max_temp"),
+        F.avg("air_max_temp_error").alias("bias_air_max_temp"),
+        F.count("rh_min_error").cast("bigint").alias("rh_pairs"),
+        F.avg(F.abs("rh_min_error")).alias("mae_rh_min"),
+        F.avg("rh_min_error").alias("bias_rh_min"))

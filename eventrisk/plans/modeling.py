@@ -45,6 +45,12 @@ STORED_MOMENT_ZSCORES_SQL = (
     + " ".join(f"WHEN '{m}' THEN c.{m}" for m in MEASURES)
     + " ELSE NULL END - t.t.mean) / t.t.sd AS z FROM current_weather c, t")
 
+DAILY_STATION_RISK_SQL = (
+    f"WITH {CURRENT_WEATHER_CTE}, s AS (SELECT c.station_id, CAST(c.date_time AS DATE) AS day, "
+    f"{probability_of('m', 'c')} AS p FROM current_weather c, {NEWEST_MODEL_SUBQUERY} m) "
+    "SELECT station_id, day, count(*) AS readings, count(p) AS scored, avg(p) AS mean_probability, "
+    "max(p) AS max_probability FROM s GROUP BY station_id, day")
+
 
 class EmptyRegistryError(LookupError):
     """Raised when a job needs a model and the registry holds none."""
@@ -148,6 +154,20 @@ def predict_latest_all_weather(spark: SparkSession, input_dir: str) -> DataFrame
     return wf.store.save(scored, "final.weather_scores")
 
 
+def daily_station_risk(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per station and calendar day: readings, scored readings, mean and peak fire probability.
+
+    Scores every current reading with the newest model, then one partial
+    aggregate per (station, day); the day table is the daily risk report.
+    """
+    current = FireWorkflow(spark, input_dir).current_weather
+    p = probability(current, _newest(spark, input_dir))
+    scored = current.select("station_id", F.to_date("date_time").alias("day"), p.alias("p"))
+    return scored.groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("readings"), F.count("p").cast("bigint").alias("scored"),
+        F.avg("p").alias("mean_probability"), F.max("p").alias("max_probability"))
+
+
 def standardize_with_stored_moments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Current readings standardized with the newest model's stored training moments.
 
