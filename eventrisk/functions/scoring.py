@@ -86,3 +86,27 @@ def pearson_residual(y: Column, eta: Column) -> Column:
 def log_likelihood(y: Column, eta: Column) -> Column:
     """``y ln p + (1 - y) ln(1 - p)`` for p = logistic(eta), stable in the tails."""
     return -(y * softplus(-eta) + (F.lit(1) - y) * softplus(eta))
+
+
+def sql_function_text(model: Model, name: str = "fire_probability",
+                      measures: tuple[str, ...] | None = None) -> str:
+    """``CREATE TEMPORARY FUNCTION`` text scoring the model from named measure arguments.
+
+    The function takes every measure in ``measures`` (default: the model's
+    own features) as a DOUBLE argument, so SQL users can call it with named
+    arguments, e.g. ``fire_probability(rh_min => r.rh_min, ...)``.
+    """
+    args = list(measures) if measures is not None else sorted({t.feature for t in model.terms})
+    eta = repr(float(model.intercept))
+    for t in model.terms:
+        x = t.feature if t.feature in args else "CAST(NULL AS DOUBLE)"
+        eta += f" + ({float(t.coefficient)!r}) * try_divide({x} - ({float(t.mean)!r}), {float(t.sd)!r})"
+    params = ", ".join(f"{a} DOUBLE" for a in args)
+    return (f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS DOUBLE "
+            f"RETURN 1.0D / (1.0D + exp(-({eta})))")
+
+
+def register_sql_function(spark, model: Model, name: str = "fire_probability",
+                          measures: tuple[str, ...] | None = None) -> None:
+    """Register the model as a temporary SQL function of the session."""
+    spark.sql(sql_function_text(model, name, measures))
