@@ -57,6 +57,12 @@ def check_moments(moments: dict[str, Moments]) -> None:
                                     "it cannot be standardized")
 
 
+def zscore(x, mean: float, sd: float):
+    """``(x - mean) / sd`` as a Column; NULL stays NULL."""
+    c = F.col(x) if isinstance(x, str) else x
+    return (c - F.lit(float(mean))) / F.lit(float(sd))
+
+
 def standardize(df: DataFrame, cols: list[str], prefix: str = "cs_",
                 stats: dict[str, Moments] | None = None) -> tuple[DataFrame, dict[str, Moments]]:
     """Add ``<prefix><col> = (col - mean) / sd`` for each column, keeping the originals.
@@ -67,5 +73,5 @@ def standardize(df: DataFrame, cols: list[str], prefix: str = "cs_",
     """
     stats = stats if stats is not None else column_moments(df, cols)
     check_moments({c: stats[c] for c in cols})
-    zs = {f"{prefix}{c}": (F.col(c) - F.lit(stats[c].mean)) / F.lit(stats[c].sd) for c in cols}
+    zs = {f"{prefix}{c}": zscore(c, stats[c].mean, stats[c].sd) for c in cols}
     return df.withColumns(zs), stats

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.functions.scoring import Model
+from eventrisk.functions.scoring import Model, probability
 from eventrisk.operators.features import Moments
 from eventrisk.operators.glm import LogisticFit
 from eventrisk.sources.schemas import FIRE_MODELS
@@ -120,3 +120,17 @@ def coefficient_wide(models: DataFrame, measures: list[str]) -> DataFrame:
         return F.when(F.size(hit) > 0, hit[0]["coefficient"]).cast("double").alias(f"coef_{m}")
     return models.select(F.col("id").alias("model_id"), "name", "created_at", "intercept",
                          *[coef(m) for m in measures])
+
+
+def predict_latest(df: DataFrame, models: DataFrame, keep: list[str],
+                   name: str = "fire_probability") -> DataFrame:
+    """Score ``df`` with the newest registry model: ``keep`` columns, ``model_id`` and ``name``.
+
+    The newest row is fetched once (one row) and folded into the projection as
+    constants, so the scored table is neither shuffled nor joined.
+    """
+    model = fetch_latest(models)
+    if model is None:
+        raise LookupError("the model registry is empty")
+    return df.select(*keep, F.lit(model.id).cast("bigint").alias("model_id"),
+                     probability(df, model).alias(name))

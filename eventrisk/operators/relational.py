@@ -27,6 +27,19 @@ def to_day(ts: Column | str) -> Column:
     return F.to_date(c)
 
 
+def date_join(obs: DataFrame, daily: DataFrame, ts: str, day: str, how: str = "inner",
+              broadcast_daily: bool = False) -> DataFrame:
+    """Join observations to a table with one row per calendar day, on the observation's day.
+
+    The daily table's ``day`` column is kept as the join key's value; pass
+    ``broadcast_daily`` only when its size has been checked.
+    """
+    side = F.broadcast(daily) if broadcast_daily else daily
+    keyed = obs.withColumn("_day", to_day(ts))
+    joined = keyed.join(side.withColumnRenamed(day, "_day"), "_day", how)
+    return joined.withColumn(day, F.col("_day")).drop("_day")
+
+
 def ordered_names(name_col: str, sep: str = ", ") -> Column:
     """Aggregate: non-NULL values joined by ``sep`` in ascending code-point order.
 

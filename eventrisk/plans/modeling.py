@@ -150,7 +150,8 @@ def predict_with_model(spark: SparkSession, input_dir: str, model_id: int = 1) -
 def predict_latest_all_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     """The whole current weather history scored with the newest model, stored as a table."""
     wf = FireWorkflow(spark, input_dir)
-    scored = score(wf.current_weather, _newest(spark, input_dir), ["id", "station_id", "date_time"])
+    scored = registry.predict_latest(wf.current_weather, read_input(spark, input_dir, "fire_models"),
+                                     ["id", "station_id", "date_time"])
     return wf.store.save(scored, "final.weather_scores")
 
 
@@ -205,12 +206,7 @@ def evaluate_registry_models(spark: SparkSession, input_dir: str) -> DataFrame:
     model through ``inline``, then one grouped evaluation runs per model.
     """
     models = registry.fetch_all(read_input(spark, input_dir, "fire_models"))
-    labelled = FireWorkflow(spark, input_dir).labelled
-    per_model = F.array(*[F.struct(F.lit(m.id).cast("bigint").alias("model_id"),
-                                   linear_predictor(labelled, m).alias("eta")) for m in models])
-    rows = labelled.select(F.col("hasfire").alias("y"), F.inline(per_model))
-    rows = rows.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))))
-    return evaluation.binary_metrics(rows, "y", "eta", "p", groups=["model_id"])
+    return evaluation.evaluate_models(FireWorkflow(spark, input_dir).labelled, models, "hasfire")
 
 
 def holdout_evaluation(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -101,12 +101,8 @@ class FireWorkflow:
         return relational.daily_rollup(self.northern_fires)
 
     # -- labelling -----------------------------------------------------------
-    def _with_day(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_day", relational.to_day("date_time"))
-
     @cached_property
     def fire_weather(self) -> DataFrame:
-        days = self.fire_days.withColumnRenamed("alarm_date", "_day")
         # The day table has one row per fire day (bounded by the calendar), but
         # its collected perimeters grow with the fires: broadcast it only when
         # the measured point count is small, else let a shuffled join (with
@@ -115,8 +111,9 @@ class FireWorkflow:
             F.count_distinct("alarm_date").alias("days"),
             F.coalesce(F.sum(point_count(F.col("geom"))), F.lit(0)).alias("pts")).first()
         small = stats["days"] <= spatial.BROADCAST_MAX_ROWS and stats["pts"] <= spatial.BROADCAST_MAX_POINTS
-        joined = self._with_day(self.current_weather).join(F.broadcast(days) if small else days, "_day", "inner")
-        out = relational.add_label(joined.withColumn("alarm_date", F.col("_day")), "hasfire", 1)
+        joined = relational.date_join(self.current_weather, self.fire_days, "date_time", "alarm_date",
+                                      broadcast_daily=small)
+        out = relational.add_label(joined, "hasfire", 1)
         return self.store.save(relational.pad_to_schema(out, LABELLED_SCHEMA), "fire_weather")
 
     @cached_property
