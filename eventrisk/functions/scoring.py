@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventrisk.sources.schemas import MEASURES
+
 
 @dataclass(frozen=True)
 class Term:
@@ -41,19 +43,23 @@ class Model:
         return Model(id=row["id"], intercept=row["intercept"], terms=terms, name=row["name"])
 
 
-def standardized(df: DataFrame, term: Term) -> Column:
-    """``(x - mean) / sd`` for a term; NULL when the table has no such measure."""
-    if term.feature not in df.columns:
+def standardized(df: DataFrame, term: Term, measures=MEASURES) -> Column:
+    """``(x - mean) / sd`` for a term; NULL when the term names no measure of the table.
+
+    Only names in ``measures`` count, so a term naming some other column (an
+    id, a timestamp) scores NULL instead of silently using it.
+    """
+    if term.feature not in measures or term.feature not in df.columns:
         return F.lit(None).cast("double")
     x = F.col(term.feature).cast("double")
     return F.try_divide(x - F.lit(term.mean), F.lit(term.sd))
 
 
-def linear_predictor(df: DataFrame, model: Model) -> Column:
+def linear_predictor(df: DataFrame, model: Model, measures=MEASURES) -> Column:
     """The model's eta for each row of ``df``, folded into one expression."""
     eta = F.lit(float(model.intercept)).cast("double")
     for term in model.terms:
-        eta = eta + F.lit(float(term.coefficient)) * standardized(df, term)
+        eta = eta + F.lit(float(term.coefficient)) * standardized(df, term, measures)
     return eta
 
 
@@ -62,8 +68,8 @@ def logistic(eta: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
-def probability(df: DataFrame, model: Model) -> Column:
-    return logistic(linear_predictor(df, model))
+def probability(df: DataFrame, model: Model, measures=MEASURES) -> Column:
+    return logistic(linear_predictor(df, model, measures))
 
 
 def softplus(x: Column) -> Column:

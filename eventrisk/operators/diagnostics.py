@@ -27,14 +27,16 @@ from eventrisk.functions.scoring import (Model, binomial_weight, linear_predicto
                                         pearson_residual, standardized)
 from eventrisk.operators.glm import FitError, weighted_information
 from eventrisk.operators.ranking import global_rank
+from eventrisk.sources.schemas import MEASURES
 from eventrisk.sources.store import TableStore
 
 
-def residuals(df: DataFrame, model: Model, y: str = "hasfire", key: str = "id") -> DataFrame:
+def residuals(df: DataFrame, model: Model, y: str = "hasfire", key: str = "id",
+              measures=MEASURES) -> DataFrame:
     """``key, y, eta, p, pearson, deviance_residual`` for rows with every model feature."""
-    eta = linear_predictor(df, model)
+    eta = linear_predictor(df, model, measures)
     scored = df.select(F.col(key), F.col(y).cast("int").alias("y"), eta.alias("eta"),
-                       *[standardized(df, t).alias(f"_z{i}") for i, t in enumerate(model.terms)])
+                       *[standardized(df, t, measures).alias(f"_z{i}") for i, t in enumerate(model.terms)])
     scored = scored.filter(F.col("eta").isNotNull())
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta")))
     yd = F.col("y").cast("double")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import Model, linear_predictor, log_likelihood
 from eventrisk.operators.ranking import running_sums
+from eventrisk.sources.schemas import MEASURES
 
 APPROX_BINS = 1 << 20
 
@@ -90,14 +91,15 @@ def score_columns(df: DataFrame, eta: Column) -> DataFrame:
     return df.withColumn("eta", eta).withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))))
 
 
-def evaluate_models(df: DataFrame, models: list[Model], y: str = "hasfire") -> DataFrame:
+def evaluate_models(df: DataFrame, models: list[Model], y: str = "hasfire",
+                    measures=MEASURES) -> DataFrame:
     """Log loss, exact AUC and confusion counts of several models on the same rows.
 
     One pass scores every model: each row emits one (model, eta) per model
     through ``inline``, then one grouped evaluation runs per model.
     """
     per_model = F.array(*[F.struct(F.lit(m.id).cast("bigint").alias("model_id"),
-                                   linear_predictor(df, m).alias("eta")) for m in models])
+                                   linear_predictor(df, m, measures).alias("eta")) for m in models])
     rows = df.select(F.col(y).alias("y"), F.inline(per_model))
     rows = rows.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))))
     return binary_metrics(rows, "y", "eta", "p", groups=["model_id"])

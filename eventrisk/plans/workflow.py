@@ -190,6 +190,9 @@ class FireWorkflow:
     @cached_property
     def _standardized(self) -> tuple[DataFrame, dict[str, feat.Moments]]:
         z, moments = feat.standardize(self.train, MEASURES, prefix="cs_")
+        rows = [(m, moments[m].n, moments[m].mean, moments[m].sd) for m in MEASURES]
+        self.store.save(self.spark.createDataFrame(rows, "column_name string, n bigint, mean double, sd double"),
+                        "final.test_moments")
         return self.store.save(z, "final.test"), moments
 
     @property

@@ -26,6 +26,13 @@ def test_geom_cast_passes_matching_and_null_and_fails_otherwise(spark):
         bad.select(geom_cast(F.col("geom")).alias("g")).collect()
 
 
+def test_terms_naming_other_columns_score_null(spark):
+    df = spark.createDataFrame([(7, 30.0)], "id long, rh_min double")
+    odd = Model(id=1, intercept=0.0, terms=(Term("id", 0.0, 1.0, 1.0),))
+    assert df.select(probability(df, odd).alias("p")).first().p is None
+    assert df.select(probability(df, odd, measures=("id",)).alias("p")).first().p == pytest.approx(1 / (1 + 2.718281828459045 ** -7))
+
+
 def test_row_to_struct(spark):
     df = spark.createDataFrame([(1, "a")], "id long, name string")
     rec = row_to_struct(df).first().record

@@ -27,7 +27,7 @@ def test_leverage_of_closed_form(spark):
     df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(CLOSED_FORM)], "id long, x double, hasfire int")
     ln3 = math.log(3)
     model = Model(id=1, intercept=-ln3, terms=(Term("x", 0.0, 1.0, 2 * ln3),))
-    lev = diagnostics.leverage(diagnostics.residuals(df, model), model).collect()
+    lev = diagnostics.leverage(diagnostics.residuals(df, model, measures=("x",)), model).collect()
     assert [r.leverage for r in lev] == pytest.approx([0.25] * 8, abs=1e-12)
     assert sorted({round(r.p, 12) for r in lev}) == [0.25, 0.75]
 
