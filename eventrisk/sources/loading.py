@@ -14,8 +14,8 @@ class SchemaMismatchError(RuntimeError):
 
 
 def _strip_nullability(dt: T.DataType) -> str:
-    # Nullability is not part of the contract of a stored table; names and
-    # types are.
+    # Stored tables are compared by column names and types; nullability
+    # differs between writers and is not checked.
     return dt.simpleString()
 
 
