@@ -6,13 +6,14 @@ runs in an Arrow UDF on the candidates only.
 
 Candidates come from one of two plans:
 
-* **broadcast** -- when the region side is proven small (row and point counts
+* **broadcast** -- when the region side has few rows (row and point counts
   are measured first), it is broadcast and each feature is compared with every
   region box in its own task; no feature is shuffled.
 * **grid** -- otherwise each region is exploded into the grid cells its box
   touches, and each feature is keyed by the cell of its box's lower-left
   corner. A covering region's box contains that corner, so every candidate
-  pair meets in exactly one cell of an equi-join.
+  pair meets in exactly one cell of an equi-join -- a broadcast hash join
+  when the region side is proven small, a shuffled join otherwise.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from eventrisk.functions.geometry import bbox, covers_udf, point_count
 # to every executor (a point is 16 bytes).
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_POINTS = 4_000_000
+# Up to this many region rows every feature is compared with every region box
+# (a nested-loop join over a broadcast side); beyond it the grid join keeps
+# the comparisons proportional to the features.
+NESTED_LOOP_MAX_ROWS = 256
 
 
 def _region_side(regions: DataFrame, region_cols: list[str], region_geom: str) -> DataFrame:
@@ -63,9 +68,10 @@ def covers_join(features: DataFrame, regions: DataFrame, region_cols: list[str],
     rside = _region_side(regions, region_cols, region_geom)
     fside = features.withColumn("_fbox", bbox(F.col(feature_geom))).filter(F.col("_fbox").isNotNull())
 
+    rows, pts = region_side_size(regions, region_geom)
+    small = rows <= BROADCAST_MAX_ROWS and pts <= BROADCAST_MAX_POINTS
     if strategy == "auto":
-        rows, pts = region_side_size(regions, region_geom)
-        strategy = "broadcast" if rows <= BROADCAST_MAX_ROWS and pts <= BROADCAST_MAX_POINTS else "grid"
+        strategy = "broadcast" if small and rows <= NESTED_LOOP_MAX_ROWS else "grid"
 
     if strategy == "broadcast":
         candidates = fside.join(F.broadcast(rside), _contains_box("_rbox", "_fbox"), "inner")
@@ -79,7 +85,10 @@ def covers_join(features: DataFrame, regions: DataFrame, region_cols: list[str],
         keyed = (fside
                  .withColumn("_cx", F.floor(F.col("_fbox.xmin") / size).cast("long"))
                  .withColumn("_cy", F.floor(F.col("_fbox.ymin") / size).cast("long")))
-        candidates = (keyed.join(cells, ["_cx", "_cy"], "inner")
+        # A proven-small region side is broadcast into a hash join on the cell;
+        # otherwise both sides shuffle on the cell and adaptive execution splits
+        # cells that hold a large share of the features.
+        candidates = (keyed.join(F.broadcast(cells) if small else cells, ["_cx", "_cy"], "inner")
                       .filter(_contains_box("_rbox", "_fbox"))
                       .drop("_cx", "_cy"))
     else:
