@@ -33,6 +33,8 @@ BROADCAST_MAX_POINTS = 4_000_000
 # (a nested-loop join over a broadcast side); beyond it the grid join keeps
 # the comparisons proportional to the features.
 NESTED_LOOP_MAX_ROWS = 256
+# Upper bound on rows of the exploded (region, cell) table of the grid join.
+MAX_GRID_CELLS = 20_000_000
 
 
 def _region_side(regions: DataFrame, region_cols: list[str], region_geom: str) -> DataFrame:
@@ -57,7 +59,8 @@ def region_side_size(regions: DataFrame, region_geom: str = "geom") -> tuple[int
 
 def covers_join(features: DataFrame, regions: DataFrame, region_cols: list[str],
                 feature_geom: str = "geom", region_geom: str = "geom",
-                strategy: str = "auto", cell_size: float | None = None) -> DataFrame:
+                strategy: str = "auto", cell_size: float | None = None,
+                max_cells: int | None = None) -> DataFrame:
     """Every (feature, region row) pair where the region covers the feature.
 
     Returns the feature's columns followed by ``region_cols``. Boundary points
@@ -76,8 +79,11 @@ def covers_join(features: DataFrame, regions: DataFrame, region_cols: list[str],
     if strategy == "broadcast":
         candidates = fside.join(F.broadcast(rside), _contains_box("_rbox", "_fbox"), "inner")
     elif strategy == "grid":
-        size = cell_size or _default_cell(rside)
-        cells = (rside
+        # Region rows get an id, fixed by a checkpoint so every later read sees
+        # the same ids; cells carry only the id and the box, never the outline.
+        ided = rside.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+        size = cell_size or _default_cell(ided, max_cells or MAX_GRID_CELLS)
+        cells = (ided.select("_rid", "_rbox")
                  .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_rbox.xmin") / size).cast("long"),
                                                          F.floor(F.col("_rbox.xmax") / size).cast("long"))))
                  .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_rbox.ymin") / size).cast("long"),
@@ -85,12 +91,13 @@ def covers_join(features: DataFrame, regions: DataFrame, region_cols: list[str],
         keyed = (fside
                  .withColumn("_cx", F.floor(F.col("_fbox.xmin") / size).cast("long"))
                  .withColumn("_cy", F.floor(F.col("_fbox.ymin") / size).cast("long")))
-        # A proven-small region side is broadcast into a hash join on the cell;
-        # otherwise both sides shuffle on the cell and adaptive execution splits
-        # cells that hold a large share of the features.
-        candidates = (keyed.join(F.broadcast(cells) if small else cells, ["_cx", "_cy"], "inner")
-                      .filter(_contains_box("_rbox", "_fbox"))
-                      .drop("_cx", "_cy"))
+        # A proven-small region side is broadcast into hash joins; otherwise
+        # both joins shuffle and adaptive execution splits hot cells or regions.
+        pairs = (keyed.join(F.broadcast(cells) if small else cells, ["_cx", "_cy"], "inner")
+                 .filter(_contains_box("_rbox", "_fbox"))
+                 .drop("_cx", "_cy", "_rbox"))
+        outlines = ided.drop("_rbox")
+        candidates = pairs.join(F.broadcast(outlines) if small else outlines, "_rid", "inner")
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
 
@@ -98,9 +105,28 @@ def covers_join(features: DataFrame, regions: DataFrame, region_cols: list[str],
     return matched.select(*[F.col(c) for c in features.columns], *[F.col(c) for c in region_cols])
 
 
-def _default_cell(rside: DataFrame) -> float:
-    """A cell about a quarter of the typical region box, so a region spans ~16 cells."""
-    row = rside.agg(F.expr("percentile_approx(greatest(_rbox.xmax - _rbox.xmin, _rbox.ymax - _rbox.ymin), 0.5)")
-                    .alias("side")).first()
-    side = row["side"] if row and row["side"] else 1.0
-    return max(float(side) / 4.0, math.ulp(1.0))
+def _default_cell(rside: DataFrame, max_cells: int = MAX_GRID_CELLS) -> float:
+    """A cell about a quarter of the typical region box, so a region spans ~16 cells.
+
+    The cell is widened when needed so the exploded region side stays under
+    ``max_cells`` rows: with box widths w, heights h over R regions, a cell of
+    side s yields about sum(w h)/s^2 + sum(w + h)/s + R cells.
+    """
+    w = F.col("_rbox.xmax") - F.col("_rbox.xmin")
+    h = F.col("_rbox.ymax") - F.col("_rbox.ymin")
+    row = rside.agg(F.percentile_approx(F.greatest(w, h), 0.5).alias("side"),
+                    F.sum(w * h).alias("area"), F.sum(w + h).alias("perim"),
+                    F.count(F.lit(1)).alias("n")).first()
+    side = float(row["side"]) if row and row["side"] else 1.0
+    cell = max(side / 4.0, math.ulp(1.0))
+    area, perim, n = float(row["area"] or 0.0), float(row["perim"] or 0.0), int(row["n"] or 0)
+    budget = max_cells - n
+    if budget <= 0:
+        raise ValueError(f"{n} region rows exceed the grid budget of {max_cells} cells")
+    if area > 0:
+        # Largest u = 1/s with area u^2 + perim u <= budget.
+        u = (-perim + math.sqrt(perim * perim + 4.0 * area * budget)) / (2.0 * area)
+        cell = max(cell, 1.0 / u)
+    elif perim > 0:
+        cell = max(cell, perim / budget)
+    return cell
