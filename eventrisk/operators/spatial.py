@@ -70,6 +70,11 @@ def covers_join(features: DataFrame, regions: DataFrame, region_cols: list[str],
     """
     rside = _region_side(regions, region_cols, region_geom)
     fside = features.withColumn("_fbox", bbox(F.col(feature_geom))).filter(F.col("_fbox").isNotNull())
+    # The exact test is the costly step; when the features arrive in fewer
+    # partitions than the cluster has cores (few large files), spread them.
+    parallelism = features.sparkSession.sparkContext.defaultParallelism
+    if fside.rdd.getNumPartitions() < parallelism:
+        fside = fside.repartition(parallelism)
 
     rows, pts = region_side_size(regions, region_geom)
     small = rows <= BROADCAST_MAX_ROWS and pts <= BROADCAST_MAX_POINTS
