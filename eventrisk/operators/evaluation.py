@@ -103,3 +103,21 @@ def evaluate_models(df: DataFrame, models: list[Model], y: str = "hasfire",
     rows = df.select(F.col(y).alias("y"), F.inline(per_model))
     rows = rows.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))))
     return binary_metrics(rows, "y", "eta", "p", groups=["model_id"])
+
+
+def calibration_bins(scored: DataFrame, y: str, p: str, bins: int = 10) -> DataFrame:
+    """Observed rate against mean predicted probability in equal-width probability bins.
+
+    Bin ``floor(bins * p) + 1`` (p = 1 goes in the last bin); rows with a NULL
+    score are left out. One partial aggregate; bins without rows are absent.
+    """
+    kept = scored.filter(F.col(p).isNotNull() & F.col(y).isNotNull())
+    b = F.least(F.floor(F.col(p) * F.lit(bins)) + F.lit(1), F.lit(bins)).cast("int")
+    return kept.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.sum(F.col(y).cast("long")).cast("bigint").alias("positives"),
+        F.avg(F.col(p)).alias("mean_probability"),
+        F.avg(F.col(y).cast("double")).alias("observed_rate"),
+    ).select("bin", (F.col("bin") - 1) / F.lit(float(bins)), F.col("bin") / F.lit(float(bins)),
+             "rows", "positives", "mean_probability", "observed_rate") \
+     .toDF("bin", "p_low", "p_high", "rows", "positives", "mean_probability", "observed_rate")

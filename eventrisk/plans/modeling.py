@@ -224,6 +224,17 @@ def approx_model_auc(spark: SparkSession, input_dir: str) -> DataFrame:
         F.lit(model.id).cast("bigint").alias("model_id"), "scored", "positives", "negatives", "auc")
 
 
+def risk_calibration_bins(spark: SparkSession, input_dir: str, bins: int = 10) -> DataFrame:
+    """Observed fire-day rate against mean predicted probability per probability bin.
+
+    The newest model scores the labelled weather; the table is the data behind
+    a reliability plot: a well-calibrated model has observed rate close to the
+    mean probability in every bin.
+    """
+    rows = _scored_rows(FireWorkflow(spark, input_dir).labelled, _newest(spark, input_dir))
+    return evaluation.calibration_bins(rows, "y", "p", bins)
+
+
 def compare_fitted_models(spark: SparkSession, input_dir: str) -> DataFrame:
     """Four-term and nine-term fits compared on the holdout rows."""
     wf = FireWorkflow(spark, input_dir)

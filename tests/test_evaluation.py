@@ -36,3 +36,21 @@ def test_exact_auc_log_loss_and_counts_match_brute_force(spark):
 def test_auc_null_without_both_classes(spark):
     df = spark.createDataFrame([(1, 0.0, 0.5), (1, 1.0, 0.7)], "y int, eta double, p double")
     assert evaluation.binary_metrics(df, "y", "eta", "p").first().auc is None
+
+
+def test_calibration_bins_match_brute_force(spark):
+    rng = np.random.default_rng(9)
+    p = np.concatenate([rng.random(500), [0.0, 1.0, 0.1, 0.9999]])
+    y = (rng.random(len(p)) < p).astype(int)
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, p)] + [(1, None)], "y int, p double")
+    got = {r.bin: r for r in evaluation.calibration_bins(df, "y", "p").collect()}
+    b = np.minimum(np.floor(p * 10).astype(int) + 1, 10)
+    for k in range(1, 11):
+        sel = b == k
+        if not sel.any():
+            assert k not in got
+            continue
+        r = got[k]
+        assert r.rows == sel.sum() and r.positives == y[sel].sum()
+        assert r.mean_probability == pytest.approx(p[sel].mean()) and r.observed_rate == pytest.approx(y[sel].mean())
+        assert (r.p_low, r.p_high) == pytest.approx(((k - 1) / 10, k / 10))
