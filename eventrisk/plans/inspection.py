@@ -171,8 +171,8 @@ def region_fire_summary(spark: SparkSession, input_dir: str) -> DataFrame:
                          "total_acres", "first_alarm", "last_alarm")
 
 
-def label_weather_by_station_region(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each current reading labelled by the fires covered by its own station's region."""
+def station_region_labels(spark: SparkSession, input_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """Current readings with their station's region, ``hasfire`` and ``numfires``, plus ``extra`` columns."""
     wf = FireWorkflow(spark, input_dir)
     stations = read_input(spark, input_dir, "weather_stations").select("station_id", "region")
     pairs = _all_region_pairs(spark, input_dir, ["alarm_date"])
@@ -180,15 +180,21 @@ def label_weather_by_station_region(spark: SparkSession, input_dir: str) -> Data
     fire_days = (pairs.filter(F.col("alarm_date").isNotNull())
                  .groupBy("region", F.col("alarm_date").alias("_day"))
                  .agg(F.count(F.lit(1)).alias("_pairs")))
-    readings = wf.current_weather.select("id", "station_id", relational.to_day("date_time").alias("_day"))
+    readings = wf.current_weather.select("id", "station_id", *(extra or []),
+                                         relational.to_day("date_time").alias("_day"))
     with_region = readings.join(_maybe_broadcast(stations), "station_id", "left")
     labelled = with_region.join(_maybe_broadcast(fire_days), ["region", "_day"], "left")
     return labelled.select(
-        "id", "station_id", "region",
+        "id", "station_id", "region", *(extra or []),
         F.when(F.col("_pairs") > 0, 1).otherwise(0).cast("int").alias("hasfire"),
         F.coalesce(F.col("_pairs"), F.lit(0)).cast("bigint").alias("numfires"))
 
 
+def label_weather_by_station_region(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each current reading labelled by the fires covered by its own station's region."""
+    return station_region_labels(spark, input_dir)
+
+
 def fire_size_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each dated Northern fire's mapped size against the weather read on its alarm day."""
     wf = FireWorkflow(spark, input_dir)

@@ -235,6 +235,37 @@ def risk_calibration_bins(spark: SparkSession, input_dir: str, bins: int = 10) -
     return evaluation.calibration_bins(rows, "y", "p", bins)
 
 
+def station_region_fire_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One four-term fire model per station region, to compare regional fire-weather relationships.
+
+    Readings are labelled by fires covered by their own station's region, the
+    four measures are standardized with each region's own moments, and all
+    regions are fitted together by grouped IRLS. One row per (region, term);
+    a region without a fit (one class, collinear or constant measures) keeps
+    its rows with NULL estimates and the reason in ``status``.
+    """
+    from eventrisk.plans.inspection import station_region_labels
+
+    raw = [f[len("cs_"):] for f in MODEL_FEATURES]
+    rows = station_region_labels(spark, input_dir, extra=raw).filter(F.col("region").isNotNull())
+    # One row per region name: bounded by the stations' region strings.
+    moments = rows.groupBy("region").agg(*[F.avg(m).alias(f"_m_{m}") for m in raw],
+                                         *[F.stddev_samp(m).alias(f"_s_{m}") for m in raw])
+    z = rows.join(F.broadcast(moments), "region", "inner").select(
+        "region", "hasfire", *[F.try_divide(F.col(m) - F.col(f"_m_{m}"), F.col(f"_s_{m}")).alias(f"cs_{m}")
+                               for m in raw])
+    fits = glm.fit_logistic_by_group(z, "region", "hasfire", MODEL_FEATURES)
+    names = ["intercept", *raw]
+    out = []
+    for f in fits:
+        for j, term in enumerate(names):
+            est = None if f.coefficients is None else float(f.coefficients[j])
+            se = None if f.std_errors is None else float(f.std_errors[j])
+            out.append((f.group, term, est, se, f.n, f.status))
+    return spark.createDataFrame(out, "region string, term string, estimate double, std_error double, "
+                                      "rows bigint, status string")
+
+
 def compare_fitted_models(spark: SparkSession, input_dir: str) -> DataFrame:
     """Four-term and nine-term fits compared on the holdout rows."""
     wf = FireWorkflow(spark, input_dir)

@@ -79,3 +79,24 @@ def test_matches_numpy_on_random_data_with_nulls(spark):
     yk = y[keep].astype(float)
     assert fit.coefficients == pytest.approx(_numpy_irls(X, yk), abs=1e-10)
     assert fit.coefficients == pytest.approx(_numpy_irls(X, yk, iters=60, tol=0.0), abs=1e-6)
+
+
+def test_grouped_fit_equals_separate_fits(spark):
+    rng = np.random.default_rng(21)
+    rows = []
+    for g, (b0, b1) in {"a": (0.2, 1.0), "b": (-0.5, -0.8), "c": (1.0, 0.3)}.items():
+        for _ in range(300):
+            x = float(rng.normal())
+            rows.append((g, x, float(rng.normal()), int(rng.random() < 1 / (1 + np.exp(-(b0 + b1 * x))))))
+    rows += [("one", float(i), float(i % 3), 1) for i in range(20)]           # single class
+    rows += [("col", float(i), 2.0 * i, i % 2) for i in range(20)]            # collinear
+    df = spark.createDataFrame(rows, "g string, x double, z double, y int")
+    fits = {f.group: f for f in glm.fit_logistic_by_group(df, "g", "y", ["x", "z"])}
+    assert fits["one"].status == "single class" and fits["one"].coefficients is None
+    assert fits["col"].status == "collinear"
+    for g in "abc":
+        alone = glm.fit_logistic(df.filter(f"g = '{g}'"), "y", ["x", "z"])
+        assert fits[g].status == "converged" and fits[g].n == 300
+        assert fits[g].coefficients == pytest.approx(alone.coefficients, abs=1e-12)
+        assert fits[g].std_errors == pytest.approx(alone.std_errors, rel=1e-9)
+        assert fits[g].deviance == pytest.approx(alone.deviance, rel=1e-12)
