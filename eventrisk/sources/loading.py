@@ -46,7 +46,7 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
 # Text layout of a tab-separated extract: one header line, ``\N`` for NULL,
 # ``""`` for an empty string (an unquoted empty field reads as NULL),
-# timestamps with up to six fraction digits.
+# timestamps with up to six fraction digits, nested values as JSON text.
 EXTRACT_OPTIONS = {
     "sep": "\t",
     "header": "true",
@@ -55,26 +55,46 @@ EXTRACT_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
     "escape": "\\",
+    # Padded names are data: keep leading and trailing blanks as they are.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def _nested(dt: T.DataType) -> bool:
+    return isinstance(dt, (T.StructType, T.ArrayType, T.MapType))
+
+
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load tab-separated text files into a typed table.
 
     The declared schema is applied while parsing; a line with the wrong number
     of fields or an unparsable value fails the load (``FAILFAST``) rather than
-    becoming a row of NULLs.
+    becoming a row of NULLs. Nested columns (geometry, model terms) are JSON
+    text in the extract and are parsed with the declared type; a malformed
+    JSON value also fails the load.
     """
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) if _nested(f.dataType) else f
+                                for f in schema.fields])
+    reader = spark.read.schema(text_schema).option("mode", "FAILFAST")
     reader = reader.option("enforceSchema", "false")
     for key, value in EXTRACT_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    df = reader.csv(path)
+    cols = []
+    for f in schema.fields:
+        if _nested(f.dataType):
+            cols.append(F.from_json(F.col(f.name), f.dataType, {"mode": "FAILFAST"}).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Write a table as tab-separated text in the layout :func:`load_delimited` reads."""
-    writer = df.write.mode("errorifexists")
+    flat = df.select(*[F.to_json(F.col(f.name)).alias(f.name) if _nested(f.dataType) else F.col(f.name)
+                       for f in df.schema.fields])
+    writer = flat.write.mode("errorifexists")
     for key, value in EXTRACT_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

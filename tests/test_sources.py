@@ -64,3 +64,13 @@ def test_key_violations(spark):
     assert got == {1: 2, None: 1}
     s = loading.load_summary(df, "id", "t").first()
     assert (s.rows, s.null_keys, s.repeated_keys) == (4, 1, 1)
+
+
+def test_extract_round_trip_with_geometry(spark, odd, scratch):
+    from eventrisk.sources.schemas import FIRE_PERIMETERS
+    fires = loading.read_input(spark, odd, "fire_perimeters")
+    loading.write_delimited(fires, f"{scratch}/fires")
+    back = loading.load_delimited(spark, f"{scratch}/fires", FIRE_PERIMETERS)
+    assert back.schema.simpleString() == FIRE_PERIMETERS.simpleString()
+    assert back.count() == fires.count()
+    assert back.exceptAll(fires).count() == 0 and fires.exceptAll(back).count() == 0
