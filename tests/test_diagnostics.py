@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import Model, Term
 from eventrisk.operators import diagnostics

@@ -1,11 +1,9 @@
 """Reports built on the covering pairs, checked with SQL over the pairs and the input tables."""
 
-import datetime as dt
 import math
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from eventrisk.operators.spatial import covers_join
 from eventrisk.plans import inspection, preparation

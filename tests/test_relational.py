@@ -1,7 +1,5 @@
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from eventrisk.operators import relational
 from eventrisk.operators.registry import latest_model

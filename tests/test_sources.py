@@ -1,8 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from eventrisk.sources import loading
 from eventrisk.sources.schemas import WEATHER_OBS
