@@ -51,6 +51,16 @@ DAILY_STATION_RISK_SQL = (
     "SELECT station_id, day, count(*) AS readings, count(p) AS scored, avg(p) AS mean_probability, "
     "max(p) AS max_probability FROM s GROUP BY station_id, day")
 
+FORECAST_RISK_BY_LEAD_SQL = (
+    f"WITH {CURRENT_WEATHER_CTE}, m AS {NEWEST_MODEL_SUBQUERY}, "
+    f"f AS (SELECT w.station_id, w.valid_date, w.lead_days, {probability_of('m', 'w')} AS pf "
+    "FROM weather_forecasts w, m), "
+    f"o AS (SELECT c.station_id, CAST(c.date_time AS DATE) AS day, {probability_of('m', 'c')} AS po "
+    "FROM current_weather c, m) "
+    "SELECT f.lead_days, count(*) AS pairs, count(f.pf - o.po) AS scored_pairs, avg(f.pf) AS mean_forecast_probability, "
+    "avg(o.po) AS mean_observed_probability, avg(abs(f.pf - o.po)) AS mean_abs_gap "
+    "FROM f JOIN o ON f.station_id = o.station_id AND f.valid_date = o.day GROUP BY f.lead_days")
+
 
 class EmptyRegistryError(LookupError):
     """Raised when a job needs a model and the registry holds none."""
@@ -266,6 +276,29 @@ def station_region_fire_model(spark: SparkSession, input_dir: str) -> DataFrame:
                                       "rows bigint, status string")
 
 
+def forecast_risk_by_lead(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How forecast error carries into fire risk, per forecast lead day.
+
+    Each forecast and each current reading of its station on the valid day are
+    scored with the newest model; per lead day: pairs, pairs with both scores,
+    mean forecast and observed probability and their mean absolute gap.
+    """
+    model = _newest(spark, input_dir)
+    forecasts = read_input(spark, input_dir, "weather_forecasts")
+    current = FireWorkflow(spark, input_dir).current_weather
+    f = forecasts.select("station_id", "valid_date", "lead_days", probability(forecasts, model).alias("_pf"))
+    o = current.select("station_id", F.to_date("date_time").alias("valid_date"),
+                       probability(current, model).alias("_po"))
+    pairs = f.join(o, ["station_id", "valid_date"], "inner")
+    gap = F.abs(F.col("_pf") - F.col("_po"))
+    return pairs.groupBy("lead_days").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pairs"),
+        F.count(gap).cast("bigint").alias("scored_pairs"),
+        F.avg("_pf").alias("mean_forecast_probability"),
+        F.avg("_po").alias("mean_observed_probability"),
+        F.avg(gap).alias("mean_abs_gap"))
+
+
 def compare_fitted_models(spark: SparkSession, input_dir: str) -> DataFrame:
     """Four-term and nine-term fits compared on the holdout rows."""
     wf = FireWorkflow(spark, input_dir)
