@@ -27,6 +27,12 @@ def to_day(ts: Column | str) -> Column:
     return F.to_date(c)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, whatever the session zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
 def date_join(obs: DataFrame, daily: DataFrame, ts: str, day: str, how: str = "inner",
               broadcast_daily: bool = False) -> DataFrame:
     """Join observations to a table with one row per calendar day, on the observation's day.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import Model, linear_predictor, probability, standardized
 from eventrisk.operators import diagnostics, evaluation, glm, registry
+from eventrisk.operators.relational import epoch_micros
 from eventrisk.plans.sql_text import CURRENT_WEATHER_CTE, NEWEST_MODEL_SUBQUERY, probability_of
 from eventrisk.plans.workflow import ALL_FEATURES, MODEL_FEATURES, FireWorkflow
 from eventrisk.sources.loading import read_input
@@ -365,7 +366,7 @@ def _scatter_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     wf = FireWorkflow(spark, input_dir)
     return wf.standardized.select(
         F.col("hasfire").cast("double").alias("hasfire"),
-        F.unix_micros(F.col("date_time").cast("timestamp")).cast("double").alias("_us"),
+        epoch_micros("date_time").cast("double").alias("_us"),
         *ALL_FEATURES,
     ).withColumn("date_time", F.col("_us") / F.lit(1e6)).select(*SCATTER_COLUMNS)
 

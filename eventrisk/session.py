@@ -11,15 +11,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this library assumes: wall-clock timestamps are read
-# without a zone shift, and adaptive execution may re-plan joins and split skew.
+# Settings for sessions built by this library: adaptive execution re-plans
+# joins and splits skewed partitions; Arrow speeds conversions. The jobs
+# themselves do not depend on the session's time zone (timestamps are
+# wall-clock values without zone), and they never change a caller's session.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -34,17 +35,6 @@ def build_session(master: str | None = None, app_name: str = "eventrisk",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime settings the jobs rely on (zone, AQE, overwrite mode)."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # Static settings cannot change on a running session; they are
-            # only recommendations.
-            pass
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables and checkpoints.
 

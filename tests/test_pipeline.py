@@ -127,3 +127,19 @@ def test_training_set_counts_laws(spark, data_root):
     assert counts[("balanced", 0)] == min(counts[("labelled", 0)], counts[("labelled", 1)])
     for h in (0, 1):
         assert counts[("train", h)] + counts[("holdout", h)] == counts[("balanced", h)]
+
+
+def test_results_do_not_depend_on_session_zone(spark, data_root):
+    from eventrisk.plans import modeling
+    folder = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        la_sets = _rows(preparation.build_training_sets(spark, folder), ["id", "date_time", "hasfire", "subset"])
+        la_corr = _rows(modeling.scatter_matrix_correlations(spark, folder), ["col_a", "col_b", "n", "corr"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert la_sets == _rows(preparation.build_training_sets(spark, folder), ["id", "date_time", "hasfire", "subset"])
+    utc_corr = _rows(modeling.scatter_matrix_correlations(spark, folder), ["col_a", "col_b", "n", "corr"])
+    assert [r[:3] for r in la_corr] == [r[:3] for r in utc_corr]
+    assert all(a[3] is None and b[3] is None or abs(a[3] - b[3]) < 1e-12 for a, b in zip(la_corr, utc_corr))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import Model, Term, probability
-from eventrisk.operators.relational import latest_by_key
+from eventrisk.operators.relational import epoch_micros, latest_by_key
 from eventrisk.sources.loading import read_input
 from eventrisk.sources.schemas import FIRE_MODELS, WEATHER_OBS
 from eventrisk.streaming import jobs
@@ -26,7 +26,7 @@ def _deliver(df, source, parts):
 
 @pytest.fixture()
 def obs(spark, sf01):
-    return read_input(spark, sf01, "weather_obs").withColumn("_us", F.unix_micros(F.col("loaded_at").cast("timestamp")))
+    return read_input(spark, sf01, "weather_obs").withColumn("_us", epoch_micros("loaded_at"))
 
 
 def _two_runs(obs, scratch, start):
