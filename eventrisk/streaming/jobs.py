@@ -8,15 +8,17 @@ left off. Output is exactly once:
   whose commit log makes restarted batches invisible until committed;
 * the model-refresh job writes each micro-batch to its own ``batch_id=N``
   folder with overwrite, so a replayed batch replaces, never duplicates;
-* the merge job upserts each batch into a table bucketed by key hash,
-  rewriting only the buckets the batch touches (see :func:`merge_batch`).
+* the merge job upserts each batch into a table partitioned by key hash (or
+  by a caller-chosen column that is stable per key, such as the reading
+  month), rewriting only the partitions the batch touches (see
+  :func:`merge_batch`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -105,19 +107,25 @@ def key_bucket(key: str, buckets: int):
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_dir: str, staging_dir: str,
-                key: str = "id", order_col: str = "loaded_at", buckets: int = 64) -> None:
+                key: str = "id", order_col: str = "loaded_at", buckets: int = 64,
+                partition: Column | None = None) -> None:
     """Upsert one batch into the target by ``key``, keeping the greatest ``order_col``.
 
-    The target is partitioned by a hash bucket of the key. Only the buckets
-    the batch touches are read, merged and rewritten (dynamic partition
-    overwrite), so a batch costs its own size plus those buckets, not the
-    table. The merged buckets are first written to ``staging_dir/batch=N``;
-    a replay of the same batch after a failure reuses that staged result, so
-    an interrupted overwrite is completed, never lost or doubled.
+    The target is partitioned by ``bucket``: a hash bucket of the key by
+    default, or ``partition`` -- an expression over columns whose value never
+    changes between versions of a key (for readings, the month of the reading
+    time). Only the partitions the batch touches are read, merged and
+    rewritten (dynamic partition overwrite). With hash buckets a large batch
+    touches most buckets; a time-based partition keeps the rewrite to the few
+    periods a batch covers. The merged partitions are first written to
+    ``staging_dir/batch=N``; a replay of the same batch after a failure reuses
+    that staged result, so an interrupted overwrite is completed, never lost
+    or doubled.
     """
+    part = partition if partition is not None else key_bucket(key, buckets)
     staged = f"{staging_dir}/batch={batch_id}"
     if not path_exists(spark, f"{staged}/_SUCCESS"):
-        incoming = latest_by_key(batch, key, order_col).withColumn("bucket", key_bucket(key, buckets))
+        incoming = latest_by_key(batch, key, order_col).withColumn("bucket", part)
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -126,7 +134,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_dir
             both = existing.unionByName(incoming)
         else:
             both = incoming
-        merged = latest_by_key(both.drop("bucket"), key, order_col).withColumn("bucket", key_bucket(key, buckets))
+        merged = latest_by_key(both.drop("bucket"), key, order_col).withColumn("bucket", part)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target_dir))
@@ -134,12 +142,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_dir
 
 def merge_stream(spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str,
                  checkpoint_dir: str, key: str = "id", order_col: str = "loaded_at", buckets: int = 64,
-                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, available_now: bool = True,
+                 partition: Column | None = None) -> StreamingQuery:
     """Keep a current-state table up to date from the arriving feed (upsert by key)."""
     staging_dir = f"{checkpoint_dir.rstrip('/')}/merge-staging"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, target_dir, staging_dir, key, order_col, buckets)
+        merge_batch(spark, batch, batch_id, target_dir, staging_dir, key, order_col, buckets, partition)
 
     stream = read_arriving(spark, source_dir, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)

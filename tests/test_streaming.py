@@ -95,3 +95,14 @@ def test_model_refresh_uses_newest_model_per_batch(spark, obs, scratch):
     out = spark.read.parquet(sink)
     assert out.count() == obs.count()
     assert {r.model_id for r in out.select("model_id").distinct().collect()} == {1, 2}
+
+
+def test_merge_with_monthly_partitions_equals_current_state(spark, obs, scratch):
+    month = F.date_format("date_time", "yyyy-MM")
+    target, ckpt = f"{scratch}/target", f"{scratch}/ckpt"
+    _two_runs(obs, scratch, lambda src: jobs.merge_stream(
+        spark, src, WEATHER_OBS, target, ckpt, max_files_per_trigger=1, partition=month))
+    merged = jobs.read_merged(spark, target, WEATHER_OBS.fieldNames())
+    current = latest_by_key(obs.drop("_us"), "id", "loaded_at").select(*WEATHER_OBS.fieldNames())
+    assert merged.count() == current.count()
+    assert merged.exceptAll(current).count() == 0 and current.exceptAll(merged).count() == 0
