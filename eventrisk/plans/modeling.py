@@ -252,8 +252,10 @@ def station_region_fire_model(spark: SparkSession, input_dir: str) -> DataFrame:
     Readings are labelled by fires covered by their own station's region, the
     four measures are standardized with each region's own moments, and all
     regions are fitted together by grouped IRLS. One row per (region, term);
-    a region without a fit (one class, collinear or constant measures) keeps
-    its rows with NULL estimates and the reason in ``status``.
+    a region without a fit (one class or collinear measures) keeps its rows
+    with NULL estimates and the reason in ``status``. A region with no reading
+    that has all four measures (or whose measures are constant, so no
+    z-score exists) has no rows.
     """
     from eventrisk.plans.inspection import station_region_labels
 
