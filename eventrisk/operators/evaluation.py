@@ -92,17 +92,25 @@ def score_columns(df: DataFrame, eta: Column) -> DataFrame:
 
 
 def evaluate_models(df: DataFrame, models: list[Model], y: str = "hasfire",
-                    measures=MEASURES) -> DataFrame:
+                    measures=MEASURES, models_per_pass: int = 64) -> DataFrame:
     """Log loss, exact AUC and confusion counts of several models on the same rows.
 
-    One pass scores every model: each row emits one (model, eta) per model
-    through ``inline``, then one grouped evaluation runs per model.
+    Each pass scores up to ``models_per_pass`` models: every row emits one
+    (model, eta) per model through ``inline``, then one grouped evaluation
+    runs per model. Chunking bounds how many rows one input row becomes.
     """
-    per_model = F.array(*[F.struct(F.lit(m.id).cast("bigint").alias("model_id"),
-                                   linear_predictor(df, m, measures).alias("eta")) for m in models])
-    rows = df.select(F.col(y).alias("y"), F.inline(per_model))
-    rows = rows.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))))
-    return binary_metrics(rows, "y", "eta", "p", groups=["model_id"])
+    out = None
+    for start in range(0, len(models), models_per_pass):
+        chunk = models[start:start + models_per_pass]
+        per_model = F.array(*[F.struct(F.lit(m.id).cast("bigint").alias("model_id"),
+                                       linear_predictor(df, m, measures).alias("eta")) for m in chunk])
+        rows = df.select(F.col(y).alias("y"), F.inline(per_model))
+        rows = rows.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))))
+        part = binary_metrics(rows, "y", "eta", "p", groups=["model_id"])
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        raise ValueError("no models to evaluate")
+    return out
 
 
 def calibration_bins(scored: DataFrame, y: str, p: str, bins: int = 10) -> DataFrame:

@@ -54,3 +54,17 @@ def test_calibration_bins_match_brute_force(spark):
         assert r.rows == sel.sum() and r.positives == y[sel].sum()
         assert r.mean_probability == pytest.approx(p[sel].mean()) and r.observed_rate == pytest.approx(y[sel].mean())
         assert (r.p_low, r.p_high) == pytest.approx(((k - 1) / 10, k / 10))
+
+
+def test_evaluate_models_chunks_agree(spark):
+    from eventrisk.functions.scoring import Model, Term
+    rng = np.random.default_rng(4)
+    rows = [(float(rng.normal(40, 10)), int(rng.random() < 0.4)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "rh_min double, hasfire int")
+    models = [Model(id=i, intercept=0.1 * i, terms=(Term("rh_min", 40.0, 10.0, -0.2 * i),)) for i in range(1, 6)]
+    one = {r.model_id: tuple(r) for r in evaluation.evaluate_models(df, models).collect()}
+    two = {r.model_id: tuple(r) for r in evaluation.evaluate_models(df, models, models_per_pass=2).collect()}
+    assert set(one) == set(range(1, 6))
+    for k in one:
+        assert one[k][:2] == two[k][:2] and one[k][4:] == two[k][4:]
+        assert one[k][2] == pytest.approx(two[k][2]) and one[k][3] == pytest.approx(two[k][3])
