@@ -9,6 +9,7 @@ reads, so nothing is shuffled and the work scales with the number of tasks.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -19,15 +20,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventrisk.llm.words import find_words, slices
+
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                 "token_ids binary")
 
-# Splits where the vocabulary's own pre-tokenizer splits, for Latin text.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|[0-9]|(?:[^\w\s]|_)+")
-_LATIN = re.compile(r"[\x21-\x7eÀ-ÖØ-öø-ſ]+")
-_CACHED_WORDS = 400_000
+# Splits where the vocabulary's own pre-tokenizer splits, for texts of ASCII and Latin letters.
+_LETTERS = "a-zß-öø-ſ"
+_PIECES = re.compile(rf"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\s0-9{_LETTERS}]+")
+_OTHER_SCRIPT = re.compile(r"<\||[^\x21-\x7eÀ-ÖØ-öø-ſ]|İ")
+_REMEMBERED_PIECES = 400_000
+_REMEMBERED_WORDS = 2_000_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -37,44 +42,77 @@ def _byte_letters() -> dict[int, str]:
     return {**{b: chr(b) for b in shown}, **{b: chr(256 + i) for i, b in enumerate(hidden)}}
 
 
+class _PieceIds(dict):
+    """Token ids of pre-tokenized pieces, filled on demand."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model, self.letters = model, _byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= _REMEMBERED_PIECES:
+            self.clear()
+        spelled = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self[piece] = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
+        return ids
+
+
 class WordTokenizer:
     """Token ids of whole texts for a vocabulary that never joins words.
 
     Such a vocabulary gives a text the ids of its words one after the other,
-    so each distinct word is encoded once and remembered. Latin words go
-    straight to the merge model; any other word takes the full encoder.
+    so a word is encoded when a worker first meets it and looked up by its
+    64-bit hash from then on. Words of ASCII and Latin letters go straight to
+    the merge model, piece by piece; others take the full encoder.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
+        self.pieces = _PieceIds(self.tokenizer.model)
+        self._forget()
 
-    def _full(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)     # sorted
+        self.first = np.zeros(0, np.int64)       # where a word's ids start in self.ids
+        self.count = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
 
     def _word(self, word: str) -> bytes:
-        if "<|" in word or not _LATIN.fullmatch(word):
-            return self._full(word)
-        ids = [t.id for piece in _PIECES.findall(word.lower())
-               for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
-        return np.array(ids, "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split() parts words here, the vocabulary does not
-            return self._full(text)
-        known, out = self.known, []
-        for word in text.split():
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= _CACHED_WORDS:
-                    known.clear()
-                ids = known[word] = self._word(word)
-            out.append(ids)
-        return b"".join(out)
+        if _OTHER_SCRIPT.search(word):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(word.lower())))
+
+    def _learn(self, hashes: np.ndarray, spelled: list[str]) -> None:
+        encoded = [self._word(w) for w in spelled]
+        count = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        first = len(self.ids) + np.cumsum(count) - count
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), "<u4")])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first, self.count = np.insert(self.first, at, first), np.insert(self.count, at, count)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; null texts have none."""
+        found = find_words(texts)
+        distinct, example, which = np.unique(found.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > _REMEMBERED_WORDS:
+            self._forget()
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        if new.any():
+            self._learn(distinct[new], [found.spelled(i) for i in example[new]])
+        known = np.searchsorted(self.hashes, distinct)[which]
+        count = self.count[known]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[known] - ends[:-1], count)]
+        cuts = ends[found.bounds]
+        return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+@functools.cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer a Python worker, so that later tasks find its pieces remembered."""
+    return WordTokenizer(path)
 
 
 class WindowPacker:
@@ -129,7 +167,7 @@ class WindowPacker:
 
 
 def _packed(batches: Iterator[pa.RecordBatch], tokenizer_path: str, window: int) -> Iterator[pa.RecordBatch]:
-    tokenize, packer = WordTokenizer(tokenizer_path), WindowPacker(window)
+    tokenize, packer = _tokenizer(tokenizer_path), WindowPacker(window)
     next_id = TaskContext.get().partitionId() << 40
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     rows: list[tuple] = []
@@ -153,15 +191,17 @@ def _packed(batches: Iterator[pa.RecordBatch], tokenizer_path: str, window: int)
         return out
 
     for given in batches:
-        for doc, text in zip(given.column(0), given.column(1)):
-            ids = tokenize(text.as_py() or "") + end
-            total, doc = len(ids) // 4, doc.as_py()
-            for at in range(0, total, window):
-                part = ids[4 * at:4 * (at + window)]
-                if full := packer.add((doc, at, part, total), len(part) // 4):
-                    emit(full)
-            if held_bytes >= 4 << 20:
-                yield batch()
+        for lo, hi in slices(given.column(1)):
+            texts = given.column(1).slice(lo, hi - lo)
+            for doc, ids in zip(given.column(0).slice(lo, hi - lo).to_pylist(), tokenize(texts)):
+                ids += end
+                total = len(ids) // 4
+                for at in range(0, total, window):
+                    part = ids[4 * at:4 * (at + window)]
+                    if full := packer.add((doc, at, part, total), len(part) // 4):
+                        emit(full)
+                if held_bytes >= 4 << 20:
+                    yield batch()
     for pieces in packer.close():
         emit(pieces)
     if rows:

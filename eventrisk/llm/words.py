@@ -9,7 +9,8 @@ prefix sums, a few nanoseconds per byte.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,11 @@ def in_fold(id_col: Column, fold: int, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(id_col.cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, also where ``body`` uses it inside lambdas."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
@@ -88,15 +94,29 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         lo = hi
 
 
-def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and where each text's words start.
+class Words(NamedTuple):
+    """All words of some texts: their hashes, where each text's words start, and their bytes' places."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def spelled(self, i: int) -> str:
+        return self.data[self.starts[i]:self.ends[i]].tobytes().decode()
+
+
+def find_words(texts: pa.Array, lower: bool = True) -> Words:
+    """The words of a string array, hashed to 64 bits.
 
     Text ``i`` has the words ``bounds[i]:bounds[i + 1]``. With ``lower`` the
     letters A-Z count as a-z. A word's hash depends on the word alone.
     """
     data, offsets = utf8(texts)
     if not len(data):
-        return np.zeros(0, _U), np.zeros(len(texts) + 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, _U), np.zeros(len(texts) + 1, np.int64), data, none, none)
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = ~_SPACE[data]
     change = np.diff(inside)
@@ -110,7 +130,6 @@ def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     ends_here[cut - 1] = True
     starts = np.flatnonzero(starts_here)
     ends = np.flatnonzero(ends_here) + 1
-    bounds = np.searchsorted(starts, offsets)
     values = _BYTE_VALUES_LOWER if lower else _BYTE_VALUES
     power, inverse = _power_table(_BASE), _power_table(_INVERSE)
     out = np.empty(len(starts), _U)
@@ -128,7 +147,12 @@ def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
         s, e = starts[i:j] - a, ends[i:j] - a
         out[i:j] = mix((total[e] - total[s]) * inverse[s])
         i = j
-    return out, bounds
+    return Words(out, np.searchsorted(starts, offsets), data, starts, ends)
+
+
+def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Only the hashes of all words and where each text's words start."""
+    return find_words(texts, lower)[:2]
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,8 +19,8 @@ def test_word_tokenizer_equals_the_full_encoder():
     rng = random.Random(5)
     letters = "aZé'_-.,!5sdtß \n\t|<>ΣИ́"
     texts = [t for t in ODD_TEXTS if t] + ["".join(rng.choices(letters, k=40)) for _ in range(500)]
-    for text in texts:
-        assert np.frombuffer(fast(text), "<u4").tolist() == full.encode(text, add_special_tokens=False).ids, text
+    for text, ids in zip(texts * 2, fast(pa.array(texts * 2))):
+        assert np.frombuffer(ids, "<u4").tolist() == full.encode(text, add_special_tokens=False).ids, text
 
 
 def test_level_minimises_the_sum_of_squares():
