@@ -49,35 +49,36 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: fl
     return weighted.select("source", "source_size", F.least("most", F.lit(level) * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3,
-                seeds: int = SEEDS) -> DataFrame:
-    """Add how often to take each document: ``copies``, with ``size`` (words), ``source_size`` and ``target``.
+def mix_sources(docs: DataFrame, size: Column | None = None, weights: tuple[float, ...] = (1, 2, 3),
+                max_repeats: float = 3, seeds: int = SEEDS) -> DataFrame:
+    """Add how often to take each document: ``copies``, with ``size``, ``source_size`` and ``target``.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; its other columns are
-    kept, except for ones with the added names. A null text has size 0; null is
-    a source of its own. Rows that repeat an id share its draw. A source
-    without words has target 0 and takes its documents 0 times.
+    ``docs`` needs ``doc_id`` and ``source``; ``size`` is by default the number
+    of words in ``text``, 0 for a null text. Other columns are kept, except for
+    ones with the added names. Null is a source of its own. Rows that repeat an
+    id share its draw. A source without words has target 0 and takes its
+    documents 0 times.
 
     Of ``seeds`` hash seeds, each source uses the one whose draws bring its
     words nearest to the target, so small sources come near it too. The draws
     do not depend on partitioning: a rerun takes the same documents.
     """
-    added = ["size", "source_size", "target", "copies"]
     scratch = Scratch(docs.sparkSession, "mixing")
-    sized = docs.drop(*added).withColumn("size", n_words(F.col("text")))
+    sized = (docs.withColumn("size", n_words(F.col("text")) if size is None else size)
+             .drop("source_size", "target", "copies"))
     narrow = scratch.keep(sized.select("doc_id", F.col("source").alias("_source"), "size"))
     sizes = narrow.groupBy(F.col("_source").alias("source")).agg(F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = source_targets(sizes, weights, max_repeats, scratch).select(
         F.col("source").alias("_from"), "source_size", "target", F.floor(rate).alias("_whole"),
         (rate - F.floor(rate)).alias("_part"))
-    same = F.col("_source").eqNullSafe(F.col("_from"))
     extra = [F.sum(F.when(draw(F.col("doc_id"), F.lit(k)) < F.col("_part"), F.col("size")).otherwise(0)).alias(f"_{k}")
              for k in range(seeds)]
     off = [F.struct(F.abs(F.col(f"_{k}") - F.col("_part") * F.col("source_size")), F.lit(k).alias("seed"))
            for k in range(seeds)]
-    seeded = scratch.keep(narrow.join(rates, same).groupBy("_from", "source_size", "target", "_whole", "_part")
-                          .agg(*extra).withColumn("_seed", F.array_min(F.array(*off))["seed"])
+    seeded = scratch.keep(narrow.join(rates, F.col("_source").eqNullSafe(F.col("_from")))
+                          .groupBy(*rates.columns).agg(*extra)
+                          .withColumn("_seed", F.array_min(F.array(*off))["seed"])
                           .drop(*[f"_{k}" for k in range(seeds)]))
     copies = F.col("_whole") + (draw(F.col("doc_id"), F.col("_seed")) < F.col("_part")).cast("long")
     return (sized.join(seeded, F.col("source").eqNullSafe(F.col("_from")))
@@ -92,6 +93,7 @@ def repeat_documents(mixed: DataFrame, columns: list[str]) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target",
-                                    (F.col("size") * F.col("copies")).alias("taken"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    sized = Scratch(spark, "sizes").keep(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")))
+    return mix_sources(sized, F.col("size")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
