@@ -10,8 +10,10 @@ exhaustively; repeating trees brings recall near one.
 Documents with equal sets are one class and take part once. Nodes full of near
 copies never shrink: their members are compared with a few of the node's members
 at every level, others in every node, and with each other in small lots at the
-last level. That connects them without forming all pairs. Candidates whose minwise tokens agree
-often enough are confirmed on full sets.
+last level. That connects them without forming all pairs.
+
+Every row carries a sketch, three bits of each minwise token, so members of a
+node that are not alike never become a pair. Pairs are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.llm.components import connected_components
@@ -33,9 +35,10 @@ TREES = 10
 LEVELS = 4
 LEAF = 24                # nodes up to this size are compared exhaustively
 PIVOTS = 2               # besides its first member, those that all members of a larger node are compared with
-LEAST_AGREEMENT = 0.5    # of minwise tokens; sets of 0.8 similarity fall below it once in 100,000
+LEAST_AGREEMENT = 0.55   # of sketched tokens; sets of 0.8 similarity fall below it once in 100,000
 STAR_LOT = 500           # partners confirmed against one document in a task
 _U = np.uint64
+_FIRST_BITS = sum(1 << 3 * k for k in range(TREES * LEVELS // 2))
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -50,17 +53,28 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, functions: int) -> Ite
         for lo, hi in slices(batch.column(1)):
             sets, runs, bounds = _sets(batch.column(1).slice(lo, hi - lo), size)
             filled = np.flatnonzero(np.diff(bounds))
-            tokens = np.zeros((hi - lo, functions), np.int32)
+            tokens = np.zeros((hi - lo, functions), np.uint32)
             for k, factor in enumerate(factors if len(filled) else []):
-                ranked = ((runs * factor) >> _U(32)).astype(np.uint32)
-                tokens[filled, k] = np.minimum.reduceat(ranked, bounds[filled]).view(np.int32)
+                tokens[filled, k] = mix(np.minimum.reduceat(runs * factor, bounds[filled])) >> _U(32)
             total = np.array([[s.sum(dtype=_U), mix(s + _U(1)).sum(dtype=_U)] for s in sets], _U).view(np.int64)
             minwise = pa.ListArray.from_arrays(
-                pa.array(np.arange(hi - lo + 1, dtype=np.int32) * functions), pa.array(tokens.ravel()))
+                pa.array(np.arange(hi - lo + 1, dtype=np.int32) * functions), pa.array(tokens.view(np.int32).ravel()))
+            half = functions // 2
+            bits = (tokens & np.uint32(7)).astype(_U) << np.tile(_U(3) * np.arange(half, dtype=_U), 2)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(lo, hi - lo), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(total[:, 0]), pa.array(total[:, 1]), minwise],
-                ["doc_id", "n_shingles", "set_a", "set_b", "minwise"])
+                 pa.array(total[:, 0]), pa.array(total[:, 1]), minwise,
+                 *[pa.array(part.sum(axis=1, dtype=_U).view(np.int64)) for part in (bits[:, :half], bits[:, half:])]],
+                ["doc_id", "n_shingles", "set_a", "set_b", "minwise", "sketch_1", "sketch_2"])
+
+
+def agreement(a: Column, b: Column) -> Column:
+    """The share of minwise tokens whose sketched bits agree in two rows with ``sketch_1`` and ``sketch_2``."""
+    def differing(part: str) -> Column:
+        x = a[part].bitwiseXOR(b[part])
+        some = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(some.bitwiseAND(F.lit(_FIRST_BITS)))
+    return 1 - (differing("sketch_1") + differing("sketch_2")) / (TREES * LEVELS)
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -100,31 +114,34 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
             .mapInArrow(lambda batches: _confirmed(batches, size, percent), "a long, b long"))
 
 
-def candidate_pairs(classes: DataFrame, scratch: Scratch, trees: int = TREES, levels: int = LEVELS,
+def candidate_pairs(members: DataFrame, scratch: Scratch, trees: int = TREES, levels: int = LEVELS,
                     leaf: int = LEAF) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that meet in a small node, or with a pivot of a large one."""
-    keys = [F.xxhash64(F.lit(t), F.slice("minwise", t * levels + 1, depth)) for t in range(trees) for depth in range(1, levels + 1)]
-    paths = F.array(*[F.array(*keys[t * levels:(t + 1) * levels]) for t in range(trees)])
-    rest = classes.select(F.col("doc_id").alias("doc"), F.explode(paths).alias("path"))
+    """Pairs ``a`` < ``b`` of alike documents that meet in a small node, or with a pivot of a large one.
+
+    ``agree`` is the share of their minwise tokens that seem equal.
+    """
+    branches = F.array(*[F.struct(F.lit(t).alias("tree"), F.slice("minwise", t * levels + 1, levels).alias("tokens"))
+                         for t in range(trees)])
+    row = F.struct(F.col("doc_id").alias("doc"), "sketch_1", "sketch_2").alias("row")
+    rest = members.select(row, F.explode(branches).alias("branch"))
+    agree = agreement(F.col("a"), F.col("b"))
     found = None
-    for depth in range(levels):
-        at = rest.withColumn("node", F.get("path", F.lit(depth)))
-        picked = [F.min_by("doc", F.xxhash64("doc", "node", F.lit(k))) for k in range(PIVOTS)]
-        nodes = at.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.array(F.min("doc"), *picked).alias("pivots")).filter(
-            F.col("n") > 1)
-        placed = scratch.keep(at.join(nodes, "node"))
-        rest = placed.filter(F.col("n") > leaf).select("doc", "path")
-        lot = F.lit(0).cast("long")
-        small = placed.filter(F.col("n") <= leaf)
-        if depth == levels - 1:  # nodes that did not shrink: in lots of about the size of a small node
-            small, lot = placed, F.when(F.col("n") > leaf, F.pmod(F.xxhash64("doc", "node"), F.ceil(F.col("n") / leaf))).otherwise(0)
-        small = small.select("node", lot.alias("lot"), "doc")
-        pairs = (small.withColumnRenamed("doc", "a").join(small.withColumnRenamed("doc", "b"), ["node", "lot"])
-                 .filter(F.col("a") < F.col("b")).select("a", "b"))
-        stars = (placed.filter(F.col("n") > leaf).select("doc", F.explode("pivots").alias("pivot"))
-                 .filter(F.col("pivot") != F.col("doc"))
-                 .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")))
-        both = pairs.unionByName(stars)
+    for depth in range(1, levels + 1):
+        at = rest.withColumn("node", F.xxhash64("branch.tree", F.slice("branch.tokens", 1, depth)))
+        placed = scratch.keep(at.join(at.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1), "node"))
+        large = placed.filter(F.col("n") > leaf)
+        rest = large.select("row", "branch")
+        small, lot = placed.filter(F.col("n") <= leaf), F.lit(0).cast("long")
+        if depth == levels:  # nodes that did not shrink: in lots of about the size of a small node
+            small, lot = placed, F.when(F.col("n") > leaf, F.pmod(F.xxhash64("row.doc", "node"), F.ceil(F.col("n") / leaf))).otherwise(0)
+        side = lambda name: small.select("node", lot.alias("lot"), F.col("row").alias(name))
+        pairs = side("a").join(side("b"), ["node", "lot"]).filter((F.col("a.doc") < F.col("b.doc")) & (agree >= LEAST_AGREEMENT))
+        picked = [F.min_by("row", F.xxhash64("row.doc", "node", F.lit(k))) for k in range(PIVOTS)]
+        pivots = large.groupBy("node").agg(F.array_distinct(F.array(F.min("row"), *picked)).alias("pivots"))
+        alike = F.filter("pivots", lambda p: (p["doc"] != F.col("row.doc")) & (agreement(p, F.col("row")) >= LEAST_AGREEMENT))
+        stars = large.join(pivots, "node").select("row", F.explode(alike).alias("pivot")).select(
+            F.least("row", "pivot").alias("a"), F.greatest("row", "pivot").alias("b"))
+        both = pairs.select("a", "b").unionByName(stars).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), agree.alias("agree"))
         found = both if found is None else found.unionByName(both)
     return found.distinct()
 
@@ -145,18 +162,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = scratch.keep(docs.mapInArrow(
         lambda batches: _signed(batches, shingle, TREES * LEVELS),
-        "doc_id long, n_shingles long, set_a long, set_b long, minwise array<int>"))
+        "doc_id long, n_shingles long, set_a long, set_b long, minwise array<int>, sketch_1 long, sketch_2 long"))
     same_set = ["n_shingles", "set_a", "set_b"]
     linkable = signed.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = scratch.keep(linkable.groupBy(*same_set).agg(F.min("doc_id").alias("class_id")))
-    members = linkable.select("doc_id", "minwise").dropDuplicates(["doc_id"]).join(
+    members = linkable.select("doc_id", "minwise", "sketch_1", "sketch_2").dropDuplicates(["doc_id"]).join(
         classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id")
     members = scratch.keep(members)
 
-    token = lambda side: members.select(F.col("doc_id").alias(side), F.col("minwise").alias(f"_{side}"))
-    agree = F.size(F.filter(F.zip_with("_a", "_b", lambda x, y: x == y), lambda same: same)) / (TREES * LEVELS)
-    pairs = scratch.keep(candidate_pairs(members, scratch).join(token("a"), "a").join(token("b"), "b")
-                         .select("a", "b", agree.alias("agree")).filter(F.col("agree") >= LEAST_AGREEMENT))
+    pairs = scratch.keep(candidate_pairs(members, scratch))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     texts = scratch.keep(docs.withColumnRenamed("doc_id", "doc").join(involved, "doc"))
 
@@ -173,7 +187,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
     located = classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return signed.drop("minwise").join(located, same_set, "left").select(
+    return signed.drop("minwise", "sketch_1", "sketch_2").join(located, same_set, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
