@@ -8,9 +8,10 @@ documents stay together while a branch shrinks. Small nodes are compared
 exhaustively; repeating trees brings recall near one.
 
 Documents with equal sets are one class and take part once. Nodes full of near
-copies never shrink: their members are compared with a few of the node's members
-at every level, others in every node, and with each other in small lots at the
-last level. That connects them without forming all pairs.
+copies never shrink. Their members are first compared with the node's first
+member alone. Those that this leaves in different groups are then compared with
+a few more members of each of their nodes, others in every node, and within
+small lots. That connects them without forming all pairs.
 
 Every row carries a sketch, three bits of each minwise token, so members of a
 node that are not alike never become a pair. Pairs are confirmed on full sets.
@@ -18,6 +19,7 @@ node that are not alike never become a pair. Pairs are confirmed on full sets.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,9 +36,10 @@ SIMILARITY_PERCENT = 80
 TREES = 10
 LEVELS = 4
 LEAF = 24                # nodes up to this size are compared exhaustively
-PIVOTS = 2               # besides its first member, those that all members of a larger node are compared with
+PIVOTS = 6               # besides its first member, those that all members of a larger node are compared with
 LEAST_AGREEMENT = 0.55   # of sketched tokens; sets of 0.8 similarity fall below it once in 100,000
 STAR_LOT = 500           # partners confirmed against one document in a task
+BROADCAST_IDS = 4_000_000  # up to so many ids are broadcast to pick texts (8 bytes each); more are joined by a shuffle
 _U = np.uint64
 _FIRST_BITS = sum(1 << 3 * k for k in range(TREES * LEVELS // 2))
 
@@ -96,12 +99,16 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def confirm_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def confirm_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose full shingle sets are similar enough.
 
     The partners of one document are dealt out in lots, each with a copy of
     that document, so a document with many partners is no single task's work.
     """
+    involved = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
+    few = involved.count() <= BROADCAST_IDS
+    texts = scratch.keep(docs.select(F.col("doc_id").alias("doc"), "text").join(F.broadcast(involved) if few else involved, "doc")
+                         .dropDuplicates(["doc"]))
     lots = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / STAR_LOT).cast("int").alias("lots"))
     partners = pairs.join(lots, "a").select(
         F.col("a").alias("center"), F.pmod(F.xxhash64("b"), F.col("lots")).cast("int").alias("lot"), F.col("b").alias("doc"),
@@ -109,41 +116,63 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
     centers = lots.select(F.col("a").alias("center"), F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"),
                           F.col("a").alias("doc"), F.lit(0).alias("place"))
     rows = partners.unionByName(centers).join(texts, "doc")
-    return (rows.repartition("center", "lot").sortWithinPartitions("center", "lot", "place")
-            .select("center", "lot", "doc", "text")
-            .mapInArrow(lambda batches: _confirmed(batches, size, percent), "a long, b long"))
+    return scratch.keep(rows.repartition("center", "lot").sortWithinPartitions("center", "lot", "place")
+                        .select("center", "lot", "doc", "text")
+                        .mapInArrow(lambda batches: _confirmed(batches, size, percent), "a long, b long"))
+
+
+def _alike(a: Column, b: Column) -> Column:
+    return agreement(a, b) >= LEAST_AGREEMENT
 
 
 def candidate_pairs(members: DataFrame, scratch: Scratch, trees: int = TREES, levels: int = LEVELS,
-                    leaf: int = LEAF) -> DataFrame:
-    """Pairs ``a`` < ``b`` of alike documents that meet in a small node, or with a pivot of a large one.
+                    leaf: int = LEAF) -> tuple[DataFrame, DataFrame]:
+    """Pairs of alike documents that meet in a small node or with the first member of a large one, and the large nodes.
 
-    ``agree`` is the share of their minwise tokens that seem equal.
+    The pairs are ``a`` < ``b`` and ``agree``, the share of their minwise
+    tokens that seem equal. The large nodes have a ``row`` for each member of
+    a ``node`` and its size ``n``.
     """
     branches = F.array(*[F.struct(F.lit(t).alias("tree"), F.slice("minwise", t * levels + 1, levels).alias("tokens"))
                          for t in range(trees)])
     row = F.struct(F.col("doc_id").alias("doc"), "sketch_1", "sketch_2").alias("row")
     rest = members.select(row, F.explode(branches).alias("branch"))
-    agree = agreement(F.col("a"), F.col("b"))
-    found = None
+    found, crowded = [], []
     for depth in range(1, levels + 1):
         at = rest.withColumn("node", F.xxhash64("branch.tree", F.slice("branch.tokens", 1, depth)))
         placed = scratch.keep(at.join(at.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1), "node"))
-        large = placed.filter(F.col("n") > leaf)
+        small, large = placed.filter(F.col("n") <= leaf), placed.filter(F.col("n") > leaf)
+        side = lambda name: small.select("node", F.col("row").alias(name))
+        found.append(side("a").join(side("b"), "node").filter((F.col("a.doc") < F.col("b.doc")) & _alike(F.col("a"), F.col("b"))))
+        first = large.groupBy("node").agg(F.min("row").alias("a"))
+        found.append(large.join(first, "node").withColumnRenamed("row", "b").filter(
+            (F.col("a.doc") < F.col("b.doc")) & _alike(F.col("a"), F.col("b"))))
+        crowded.append(large.select("node", "n", "row"))
         rest = large.select("row", "branch")
-        small, lot = placed.filter(F.col("n") <= leaf), F.lit(0).cast("long")
-        if depth == levels:  # nodes that did not shrink: in lots of about the size of a small node
-            small, lot = placed, F.when(F.col("n") > leaf, F.pmod(F.xxhash64("row.doc", "node"), F.ceil(F.col("n") / leaf))).otherwise(0)
-        side = lambda name: small.select("node", lot.alias("lot"), F.col("row").alias(name))
-        pairs = side("a").join(side("b"), ["node", "lot"]).filter((F.col("a.doc") < F.col("b.doc")) & (agree >= LEAST_AGREEMENT))
-        picked = [F.min_by("row", F.xxhash64("row.doc", "node", F.lit(k))) for k in range(PIVOTS)]
-        pivots = large.groupBy("node").agg(F.array_distinct(F.array(F.min("row"), *picked)).alias("pivots"))
-        alike = F.filter("pivots", lambda p: (p["doc"] != F.col("row.doc")) & (agreement(p, F.col("row")) >= LEAST_AGREEMENT))
-        stars = large.join(pivots, "node").select("row", F.explode(alike).alias("pivot")).select(
-            F.least("row", "pivot").alias("a"), F.greatest("row", "pivot").alias("b"))
-        both = pairs.select("a", "b").unionByName(stars).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), agree.alias("agree"))
-        found = both if found is None else found.unionByName(both)
-    return found.distinct()
+    pairs = functools.reduce(DataFrame.unionByName, [f.select("a", "b") for f in found]).select(
+        F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), agreement(F.col("a"), F.col("b")).alias("agree")).distinct()
+    return pairs, functools.reduce(DataFrame.unionByName, crowded)
+
+
+def pairs_between_groups(crowded: DataFrame, groups: DataFrame, scratch: Scratch, leaf: int = LEAF) -> DataFrame:
+    """More pairs ``a`` < ``b`` of alike members of large nodes, only of those in different groups.
+
+    ``groups`` gives the ``component`` of linked ids.
+    """
+    row = F.struct("row.*", F.coalesce("component", "row.doc").alias("group"))
+    members = scratch.keep(crowded.join(groups, F.col("row.doc") == F.col("id"), "left").select("node", "n", row.alias("row")))
+    # A node whose members are one group already has nothing left to link.
+    split = members.groupBy("node").agg(F.min("row.group").alias("low"), F.max("row.group").alias("high")).filter("low < high")
+    members = scratch.keep(members.join(split.select("node"), "node"))
+    apart = lambda a, b: (a["group"] != b["group"]) & _alike(a, b)
+    side = lambda name: members.select("node", F.pmod(F.xxhash64("row.doc", "node"), F.ceil(F.col("n") / leaf)).alias("lot"),
+                                       F.col("row").alias(name))
+    near = side("a").join(side("b"), ["node", "lot"]).filter((F.col("a.doc") < F.col("b.doc")) & apart(F.col("a"), F.col("b")))
+    pivots = members.groupBy("node").agg(F.array_distinct(F.array(*[
+        F.min_by("row", F.xxhash64("row.doc", "node", F.lit(k))) for k in range(PIVOTS)])).alias("pivots"))
+    stars = members.join(pivots, "node").select("row", F.explode(F.filter("pivots", lambda p: apart(p, F.col("row")))).alias("pivot"))
+    return near.select("a.doc", "b.doc").toDF("a", "b").unionByName(
+        stars.select(F.least("row.doc", "pivot.doc").alias("a"), F.greatest("row.doc", "pivot.doc").alias("b"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -170,19 +199,19 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
         classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id")
     members = scratch.keep(members)
 
-    pairs = scratch.keep(candidate_pairs(members, scratch))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = scratch.keep(docs.withColumnRenamed("doc_id", "doc").join(involved, "doc"))
+    pairs, crowded = candidate_pairs(members, scratch)
+    pairs = scratch.keep(pairs)
+    docs = docs.filter(F.col("doc_id").isNotNull())
 
     # First each document's link to its smallest likely partner; then only pairs that this left apart.
     likely = pairs.filter(F.col("agree") >= percent / 100).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = scratch.keep(confirm_links(likely, texts, shingle, percent))
+    links = confirm_links(likely, docs, shingle, percent, scratch)
     joined = connected_components(links, scratch)
     group = lambda side: joined.select(F.col("id").alias(side), F.col("component").alias(f"_{side}"))
     apart = (pairs.join(likely, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
              .filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b"))
-    more = scratch.keep(confirm_links(scratch.keep(apart), texts, shingle, percent))
-    groups = connected_components(links.unionByName(more), scratch)
+    apart = scratch.keep(apart.unionByName(pairs_between_groups(crowded, joined, scratch)).distinct())
+    groups = connected_components(links.unionByName(confirm_links(apart, docs, shingle, percent, scratch)), scratch)
 
     located = classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component_id"))
