@@ -10,8 +10,8 @@ exhaustively; repeating trees brings recall near one.
 Documents with equal sets are one class and take part once. Nodes full of near
 copies never shrink. Their members are first compared with the node's first
 member alone. Those that this leaves in different groups are then compared with
-a few more members of each of their nodes, others in every node, and within
-small lots. That connects them without forming all pairs.
+a few other members of each of their nodes, in rounds that each draw new ones
+and pass over what is joined by then. That connects them without forming all pairs.
 
 Every row carries a sketch, three bits of each minwise token, so members of a
 node that are not alike never become a pair. Pairs are confirmed on full sets.
@@ -36,7 +36,8 @@ SIMILARITY_PERCENT = 80
 TREES = 10
 LEVELS = 4
 LEAF = 24                # nodes up to this size are compared exhaustively
-PIVOTS = 6               # besides its first member, those that all members of a larger node are compared with
+PIVOTS = 2               # members drawn a round, with which the others of a larger node are compared
+ROUNDS = 3
 LEAST_AGREEMENT = 0.55   # of sketched tokens; sets of 0.8 similarity fall below it once in 100,000
 STAR_LOT = 500           # partners confirmed against one document in a task
 BROADCAST_IDS = 4_000_000  # up to so many ids are broadcast to pick texts (8 bytes each); more are joined by a shuffle
@@ -154,25 +155,21 @@ def candidate_pairs(members: DataFrame, scratch: Scratch, trees: int = TREES, le
     return pairs, functools.reduce(DataFrame.unionByName, crowded)
 
 
-def pairs_between_groups(crowded: DataFrame, groups: DataFrame, scratch: Scratch, leaf: int = LEAF) -> DataFrame:
-    """More pairs ``a`` < ``b`` of alike members of large nodes, only of those in different groups.
+def pairs_between_groups(crowded: DataFrame, groups: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """Pairs ``a`` < ``b`` of alike members of large nodes and members drawn from these, if in different groups.
 
     ``groups`` gives the ``component`` of linked ids.
     """
     row = F.struct("row.*", F.coalesce("component", "row.doc").alias("group"))
-    members = scratch.keep(crowded.join(groups, F.col("row.doc") == F.col("id"), "left").select("node", "n", row.alias("row")))
+    members = scratch.keep(crowded.join(groups, F.col("row.doc") == F.col("id"), "left").select("node", row.alias("row")))
+    drawn = [F.min_by("row", F.xxhash64("row.doc", "node", F.lit(seed * PIVOTS + k))) for k in range(PIVOTS)]
     # A node whose members are one group already has nothing left to link.
-    split = members.groupBy("node").agg(F.min("row.group").alias("low"), F.max("row.group").alias("high")).filter("low < high")
-    members = scratch.keep(members.join(split.select("node"), "node"))
-    apart = lambda a, b: (a["group"] != b["group"]) & _alike(a, b)
-    side = lambda name: members.select("node", F.pmod(F.xxhash64("row.doc", "node"), F.ceil(F.col("n") / leaf)).alias("lot"),
-                                       F.col("row").alias(name))
-    near = side("a").join(side("b"), ["node", "lot"]).filter((F.col("a.doc") < F.col("b.doc")) & apart(F.col("a"), F.col("b")))
-    pivots = members.groupBy("node").agg(F.array_distinct(F.array(*[
-        F.min_by("row", F.xxhash64("row.doc", "node", F.lit(k))) for k in range(PIVOTS)])).alias("pivots"))
-    stars = members.join(pivots, "node").select("row", F.explode(F.filter("pivots", lambda p: apart(p, F.col("row")))).alias("pivot"))
-    return near.select("a.doc", "b.doc").toDF("a", "b").unionByName(
-        stars.select(F.least("row.doc", "pivot.doc").alias("a"), F.greatest("row.doc", "pivot.doc").alias("b"))).distinct()
+    pivots = members.groupBy("node").agg(
+        F.array_distinct(F.array(*drawn)).alias("pivots"), F.min("row.group").alias("low"), F.max("row.group").alias("high")
+    ).filter("low < high").select("node", "pivots")
+    apart = F.filter("pivots", lambda p: (p["group"] != F.col("row.group")) & _alike(p, F.col("row")))
+    return members.join(pivots, "node").select("row", F.explode(apart).alias("pivot")).select(
+        F.least("row.doc", "pivot.doc").alias("a"), F.greatest("row.doc", "pivot.doc").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -206,12 +203,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
     # First each document's link to its smallest likely partner; then only pairs that this left apart.
     likely = pairs.filter(F.col("agree") >= percent / 100).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = confirm_links(likely, docs, shingle, percent, scratch)
-    joined = connected_components(links, scratch)
-    group = lambda side: joined.select(F.col("id").alias(side), F.col("component").alias(f"_{side}"))
-    apart = (pairs.join(likely, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
-             .filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b"))
-    apart = scratch.keep(apart.unionByName(pairs_between_groups(crowded, joined, scratch)).distinct())
-    groups = connected_components(links.unionByName(confirm_links(apart, docs, shingle, percent, scratch)), scratch)
+    groups = connected_components(links, scratch)
+    group = lambda side: groups.select(F.col("id").alias(side), F.col("component").alias(f"_{side}"))
+    more = (pairs.join(likely, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
+            .filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b"))
+    for seed in range(ROUNDS):
+        drawn = pairs_between_groups(crowded, groups, seed, scratch)
+        more = scratch.keep(drawn if seed else more.unionByName(drawn).distinct())
+        if more.isEmpty():
+            break
+        links = links.unionByName(confirm_links(more, docs, shingle, percent, scratch))
+        groups = connected_components(links, scratch)
 
     located = classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component_id"))
