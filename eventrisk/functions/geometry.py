@@ -197,6 +197,7 @@ def _boundary_enters(ra: np.ndarray, rb: np.ndarray, rings: list[np.ndarray]) ->
         t1 = (ex * dx + ey * dy) / dd
     proper = (denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
     collinear = (denom == 0) & (u_num == 0)
+    overlap_lo, overlap_hi = np.minimum(t0, t1), np.maximum(t0, t1)
     for i in range(len(ra)):
         cuts = [0.0, 1.0]
         cuts.extend(t[i][proper[i]].tolist())
@@ -206,6 +207,9 @@ def _boundary_enters(ra: np.ndarray, rb: np.ndarray, rings: list[np.ndarray]) ->
                     cuts.append(float(v))
         cuts = np.unique(np.clip(np.asarray(cuts), 0.0, 1.0))
         mids = (cuts[:-1] + cuts[1:]) / 2.0
+        # A piece on a shared edge is boundary; its rounded midpoint need not lie on that edge.
+        shared = ((overlap_lo[i][collinear[i]] <= mids[:, None]) & (mids[:, None] <= overlap_hi[i][collinear[i]])).any(axis=1)
+        mids = mids[~shared]
         pts = ra[i] + mids[:, None] * d[i]
         inside, on_edge = _locate(pts, fa, fb)
         if (inside & ~on_edge).any():

@@ -9,7 +9,7 @@ wins -- no pair is ever materialised and no single task sorts the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import Model, linear_predictor, log_likelihood
@@ -18,6 +18,9 @@ from eventrisk.sources.schemas import MEASURES
 
 APPROX_BINS = 1 << 20
 
+METRICS_SCHEMA = ("model_id bigint, scored bigint, log_loss double, auc double, tp bigint, fp bigint, tn bigint, "
+                  "fn bigint")
+
 
 def _auc_from_counts(counts: DataFrame, score: str, groups: list[str]) -> DataFrame:
     summed = running_sums(counts, [F.col(score)], ["_neg"], groups=groups)
@@ -30,19 +33,20 @@ def binary_metrics(scored: DataFrame, y: str, eta: str, p: str, groups: list[str
                    threshold: float = 0.5) -> DataFrame:
     """Per group: ``scored``, ``log_loss``, exact ``auc`` and confusion counts.
 
-    Rows with a NULL score are left out. ``auc`` is NULL unless both classes are
-    present. A row is called positive when ``p >= threshold``.
+    Rows with a NULL score do not count; a group that has only such rows has
+    ``scored`` 0. ``auc`` is NULL unless both classes are present. A row is called positive when ``p >= threshold``.
     """
     shown = list(groups or [])
-    kept = scored.filter(F.col(p).isNotNull() & F.col(y).isNotNull())
     if not shown:
-        kept = kept.withColumn("_all", F.lit(0))
+        scored = scored.withColumn("_all", F.lit(0))
     groups = shown or ["_all"]
+    known = F.col(p).isNotNull() & F.col(y).isNotNull()
+    kept = scored.filter(known)
     yv = F.col(y).cast("double")
     called = F.col(p) >= F.lit(threshold)
-    basic = kept.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("scored"),
-        (-F.avg(log_likelihood(yv, F.col(eta)))).alias("log_loss"),
+    basic = scored.groupBy(*groups).agg(
+        F.count_if(known).alias("scored"),
+        (-F.avg(F.when(known, log_likelihood(yv, F.col(eta))))).alias("log_loss"),
         F.count(F.when(called & (F.col(y) == 1), 1)).alias("tp"),
         F.count(F.when(called & (F.col(y) == 0), 1)).alias("fp"),
         F.count(F.when(~called & (F.col(y) == 0), 1)).alias("tn"),
@@ -86,11 +90,6 @@ def approx_auc(scored: DataFrame, y: str, p: str, bins: int = APPROX_BINS) -> Da
                     F.col("_wins") / (F.col("positives") * F.col("negatives"))).cast("double").alias("auc"))
 
 
-def score_columns(df: DataFrame, eta: Column) -> DataFrame:
-    """Add ``eta`` and ``p`` columns for a linear predictor."""
-    return df.withColumn("eta", eta).withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))))
-
-
 def evaluate_models(df: DataFrame, models: list[Model], y: str = "hasfire",
                     measures=MEASURES, models_per_pass: int = 64) -> DataFrame:
     """Log loss, exact AUC and confusion counts of several models on the same rows.
@@ -98,7 +97,10 @@ def evaluate_models(df: DataFrame, models: list[Model], y: str = "hasfire",
     Each pass scores up to ``models_per_pass`` models: every row emits one
     (model, eta) per model through ``inline``, then one grouped evaluation
     runs per model. Chunking bounds how many rows one input row becomes.
+    Without models there are no rows.
     """
+    if not models:
+        return df.sparkSession.createDataFrame([], METRICS_SCHEMA)
     out = None
     for start in range(0, len(models), models_per_pass):
         chunk = models[start:start + models_per_pass]
@@ -108,8 +110,6 @@ def evaluate_models(df: DataFrame, models: list[Model], y: str = "hasfire",
         rows = rows.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta"))))
         part = binary_metrics(rows, "y", "eta", "p", groups=["model_id"])
         out = part if out is None else out.unionByName(part)
-    if out is None:
-        raise ValueError("no models to evaluate")
     return out
 
 

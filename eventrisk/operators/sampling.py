@@ -67,16 +67,8 @@ def first_n(df: DataFrame, n: int, key: Column, id_col: str) -> DataFrame:
 
 def sample_rows(df: DataFrame, n: int, id_col: str = "id", seed: int = 42,
                 purpose: str = "sample") -> DataFrame:
-    """Exactly ``min(n, rows)`` rows without replacement, reproducible by seed.
-
-    For small ``n`` the ordered top-n (each task keeps n rows) is cheaper than
-    the bucket count, so it is used up to 100,000 rows.
-    """
-    key = sample_key(id_col, purpose, seed)
-    if n <= 100_000:
-        return (df.withColumn("_key", key).orderBy(F.col("_key"), F.col(id_col)).limit(int(n))
-                .drop("_key"))
-    return first_n(df, n, key, id_col)
+    """Exactly ``min(n, rows)`` rows without replacement, reproducible by seed."""
+    return first_n(df, n, sample_key(id_col, purpose, seed), id_col)
 
 
 def class_counts(df: DataFrame, label: str) -> dict[int, int]:

@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from eventrisk.functions.geometry import bbox, covers_udf, point_count
 
 # Region sides up to these sizes are broadcast; both bound the bytes shipped
-# to every executor (a point is 16 bytes).
+# to every executor (a point takes about 32 bytes).
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_POINTS = 4_000_000
 # Up to this many region rows every feature is compared with every region box
 # (a nested-loop join over a broadcast side); beyond it the grid join keeps
 # the comparisons proportional to the features.
 NESTED_LOOP_MAX_ROWS = 256
-# Upper bound on rows of the exploded (region, cell) table of the grid join.
+# Rows of the exploded (region, cell) table of the grid join: at most these, or four a region if that is more.
 MAX_GRID_CELLS = 20_000_000
 
 
@@ -114,7 +114,7 @@ def _default_cell(rside: DataFrame, max_cells: int = MAX_GRID_CELLS) -> float:
     """A cell about a quarter of the typical region box, so a region spans ~16 cells.
 
     The cell is widened when needed so the exploded region side stays under
-    ``max_cells`` rows: with box widths w, heights h over R regions, a cell of
+    ``max_cells`` rows, or four a region if that is more: with box widths w, heights h over R regions, a cell of
     side s yields about sum(w h)/s^2 + sum(w + h)/s + R cells.
     """
     w = F.col("_rbox.xmax") - F.col("_rbox.xmin")
@@ -125,9 +125,7 @@ def _default_cell(rside: DataFrame, max_cells: int = MAX_GRID_CELLS) -> float:
     side = float(row["side"]) if row and row["side"] else 1.0
     cell = max(side / 4.0, math.ulp(1.0))
     area, perim, n = float(row["area"] or 0.0), float(row["perim"] or 0.0), int(row["n"] or 0)
-    budget = max_cells - n
-    if budget <= 0:
-        raise ValueError(f"{n} region rows exceed the grid budget of {max_cells} cells")
+    budget = max(max_cells, 4 * n) - n  # grows with the regions, so any number of them fits
     if area > 0:
         # Largest u = 1/s with area u^2 + perim u <= budget.
         u = (-perim + math.sqrt(perim * perim + 4.0 * area * budget)) / (2.0 * area)

@@ -115,7 +115,7 @@ def load_summary(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """One row describing a loaded table: rows, NULL keys and repeated keys."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(
-        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
         F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), 1)).cast("bigint").alias("repeated_keys"),
     ).select(F.lit(table_name).alias("table_name"), "rows", "null_keys", "repeated_keys")

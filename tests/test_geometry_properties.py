@@ -39,6 +39,16 @@ def test_hole_matches_closed_form(bx):
     assert covers(HOLED, [box(a, b, c, d)]) is (inside and misses_hole)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.floats(-3e5, 3e5), st.floats(0.5, 9e4)), min_size=4, max_size=4))
+def test_slanted_regions_cover_themselves_and_triangles_on_their_edges(corners):
+    (x, a), (y, b), (_, c), (_, d) = corners
+    quad = np.array([[x - a, y], [x, y - b], [x + c, y], [x, y + d], [x - a, y]], float)
+    assert covers([[quad]], [[quad]])
+    assert covers([[quad]], [[quad[[0, 1, 2, 0]]]])
+    assert not covers([[quad[[0, 1, 2, 0]]]], [[quad]])
+
+
 @settings(max_examples=200, deadline=None)
 @given(boxes(-10, 110), st.integers(-1000, 1000), st.integers(-1000, 1000))
 def test_translation_invariance(bx, dx, dy):
