@@ -36,8 +36,8 @@ SIMILARITY_PERCENT = 80
 TREES = 10
 LEVELS = 4
 LEAF = 24                # nodes up to this size are compared exhaustively
-PIVOTS = 2               # members drawn a round, with which the others of a larger node are compared
-ROUNDS = 3
+PIVOTS = 3               # members drawn a round, with which the others of a larger node are compared
+ROUNDS = 2
 LEAST_AGREEMENT = 0.55   # of sketched tokens; sets of 0.8 similarity fall below it once in 100,000
 STAR_LOT = 500           # partners confirmed against one document in a task
 BROADCAST_IDS = 4_000_000  # up to so many ids are broadcast to pick texts (8 bytes each); more are joined by a shuffle
