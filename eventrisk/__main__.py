@@ -1,13 +1,15 @@
 """Run one job from the command line and store its result as Parquet.
 
-    python -m eventrisk <job> <input_dir> <output_dir> [--conf key=value ...]
+    python -m eventrisk <job> <input_dir> <output_dir> [--models folder] [--conf key=value ...]
 
 Under ``spark-submit``, ship the package with ``--py-files`` and call
 :func:`main` from a small launcher script.
 
 ``job`` is the name of any job in ``eventrisk.plans.preparation``,
 ``eventrisk.plans.modeling`` or ``eventrisk.plans.inspection`` taking
-``(spark, input_dir)``. The output folder must not exist yet.
+``(spark, input_dir)``. The output folder must not exist yet. ``--models`` names
+the folder of a model registry: fitting jobs append to it, and scoring jobs use
+its newest model.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import inspect
 import sys
 
 from eventrisk.plans import inspection, modeling, preparation
+from eventrisk.sources.store import TableStore
 
 
 def available_jobs() -> dict:
@@ -36,13 +39,17 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("input_dir")
     parser.add_argument("output_dir")
+    parser.add_argument("--models", help="folder of the model registry to fit into or score from")
     parser.add_argument("--conf", action="append", default=[], help="Spark setting key=value")
     args = parser.parse_args(argv)
+    if args.models and "models" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} uses no model registry")
     if spark is None:
         from eventrisk.session import build_session
         conf = dict(item.split("=", 1) for item in args.conf)
         spark = build_session(conf=conf)
-    result = jobs[args.job](spark, args.input_dir)
+    registry = {"models": TableStore(spark, args.models)} if args.models else {}
+    result = jobs[args.job](spark, args.input_dir, **registry)
     result.write.mode("errorifexists").parquet(args.output_dir)
     return 0
 

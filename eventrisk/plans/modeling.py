@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import Model, linear_predictor, probability, standardized
 from eventrisk.operators import diagnostics, evaluation, glm, registry
-from eventrisk.operators.relational import epoch_micros
+from eventrisk.operators.relational import earliest_row, epoch_micros
 from eventrisk.plans.sql_text import CURRENT_WEATHER_CTE, NEWEST_MODEL_SUBQUERY, probability_of
 from eventrisk.plans.workflow import ALL_FEATURES, MODEL_FEATURES, FireWorkflow
 from eventrisk.sources.loading import read_input
@@ -67,8 +67,14 @@ class EmptyRegistryError(LookupError):
     """Raised when a job needs a model and the registry holds none."""
 
 
-def _newest(spark: SparkSession, input_dir: str) -> Model:
-    model = registry.fetch_latest(read_input(spark, input_dir, "fire_models"))
+def registered_models(spark: SparkSession, input_dir: str, models: TableStore | None = None) -> DataFrame:
+    """The registry kept in ``models``, started from the given models if new; without a store, the given models."""
+    given = read_input(spark, input_dir, "fire_models")
+    return given if models is None else registry.ensure_registry(models, given)
+
+
+def _newest(spark: SparkSession, input_dir: str, models: TableStore | None = None) -> Model:
+    model = registry.fetch_latest(registered_models(spark, input_dir, models))
     if model is None:
         raise EmptyRegistryError("the model registry is empty")
     return model
@@ -77,9 +83,12 @@ def _newest(spark: SparkSession, input_dir: str) -> Model:
 # -- fitting -----------------------------------------------------------------
 
 def fit_and_register_model(spark: SparkSession, input_dir: str, name: str = "fire_logit",
-                           created_at: dt.datetime | None = None) -> DataFrame:
-    """Fit the four-term model on the standardized training rows and append it to the registry."""
-    return FireWorkflow(spark, input_dir).register(name, created_at)
+                           created_at: dt.datetime | None = None, models: TableStore | None = None) -> DataFrame:
+    """Fit the four-term model on the standardized training rows and append it to the registry.
+
+    Scoring jobs given the same ``models`` store use the new fit.
+    """
+    return FireWorkflow(spark, input_dir, models=models).register(name, created_at)
 
 
 def model_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -129,6 +138,30 @@ def coefficient_history_wide(spark: SparkSession, input_dir: str) -> DataFrame:
     return registry.coefficient_wide(read_input(spark, input_dir, "fire_models"), MEASURES)
 
 
+def coefficient_drift(fits: DataFrame) -> DataFrame:
+    """How each region's fitted effects move from one fit to the next.
+
+    Moments differ between fits, so effects are those of the raw measures:
+    coefficient / sd, and the intercept at measures of zero. ``change`` compares
+    with the region's latest earlier fit that has the term, ``drift`` with the
+    first one. Fits without a time count as the latest.
+    """
+    at_zero = F.aggregate("terms", F.col("intercept").cast("double"),
+                          lambda total, t: total - t["coefficient"] * t["mean"] / t["sd"])
+    fit = ["region", F.col("id").alias("model_id"), "created_at"]
+    terms = (fits.select(*fit, F.explode("terms").alias("t")).groupBy("region", "model_id", "created_at", F.col("t.feature").alias("term"))
+             .agg(F.sum(F.col("t.coefficient") / F.col("t.sd")).alias("effect")))
+    effects = terms.unionByName(fits.select(*fit, F.lit("intercept").alias("term"), at_zero.alias("effect")))
+    history = Window.partitionBy("region", "term").orderBy(F.col("created_at").asc_nulls_last(), "model_id")
+    return effects.select("*", (F.col("effect") - F.lag("effect").over(history)).alias("change"),
+                          (F.col("effect") - F.first("effect").over(history)).alias("drift"))
+
+
+def region_model_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Coefficient movement per station region, to spot regions whose fire-weather relationship is changing."""
+    return coefficient_drift(spark.read.parquet(f"{input_dir.rstrip('/')}/region_models.parquet"))
+
+
 # -- scoring -------------------------------------------------------------------
 
 def score(df: DataFrame, model: Model, keep: list[str]) -> DataFrame:
@@ -137,18 +170,26 @@ def score(df: DataFrame, model: Model, keep: list[str]) -> DataFrame:
                      probability(df, model).alias("fire_probability"))
 
 
-def score_earliest_training_row(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The earliest training row scored with the newest registered model."""
-    wf = FireWorkflow(spark, input_dir)
-    model = _newest(spark, input_dir)
-    earliest = wf.train.orderBy(F.col("date_time").asc_nulls_last(), F.col("id").asc()).limit(1)
-    return score(earliest, model, ["id", "date_time"])
+FORECAST_KEYS = ["forecast_id", "station_id", "valid_date"]
+
+
+def score_earliest_training_row(spark: SparkSession, input_dir: str, models: TableStore | None = None) -> DataFrame:
+    """Fit and register the model, then score the earliest training row with it as the registry holds it."""
+    wf = FireWorkflow(spark, input_dir, models=models)
+    model = Model.from_row(wf.register().first())
+    return score(earliest_row(wf.train, "date_time", "id"), model, ["id", "date_time"])
 
 
-def fire_probability_for_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:
+def fire_probability_for_forecasts(spark: SparkSession, input_dir: str, models: TableStore | None = None) -> DataFrame:
     """Every forecast row scored with the newest model."""
-    forecasts = read_input(spark, input_dir, "weather_forecasts")
-    return score(forecasts, _newest(spark, input_dir), ["forecast_id", "station_id", "valid_date"])
+    return score(read_input(spark, input_dir, "weather_forecasts"), _newest(spark, input_dir, models), FORECAST_KEYS)
+
+
+def refit_and_score_forecasts(spark: SparkSession, input_dir: str, models: TableStore | None = None) -> DataFrame:
+    """Refit on all current data, register the fit and score every forecast row with it as the registry holds it."""
+    wf = FireWorkflow(spark, input_dir, models=models)
+    model = Model.from_row(wf.register().first())
+    return score(wf.read("weather_forecasts"), model, FORECAST_KEYS)
 
 
 def predict_with_model(spark: SparkSession, input_dir: str, model_id: int = 1) -> DataFrame:
@@ -197,7 +238,7 @@ def standardize_with_stored_moments(spark: SparkSession, input_dir: str) -> Data
 
 def fire_probability_end_to_end(spark: SparkSession, input_dir: str) -> DataFrame:
     """From raw inputs: select, label, balance, split, standardize, fit, register, score the holdout."""
-    wf = FireWorkflow(spark, input_dir)
+    wf = FireWorkflow(spark, input_dir, with_fires=True)
     wf.register("fire_logit")
     return wf.holdout_scores()
 
@@ -217,7 +258,7 @@ def evaluate_registry_models(spark: SparkSession, input_dir: str) -> DataFrame:
     model through ``inline``, then one grouped evaluation runs per model.
     """
     models = registry.fetch_all(read_input(spark, input_dir, "fire_models"))
-    return evaluation.evaluate_models(FireWorkflow(spark, input_dir).labelled, models, "hasfire")
+    return evaluation.evaluate_models(FireWorkflow(spark, input_dir).labels, models, "hasfire")
 
 
 def holdout_evaluation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -230,7 +271,7 @@ def holdout_evaluation(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_model_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate AUC of the newest model over all labelled weather, from a fixed histogram."""
     model = _newest(spark, input_dir)
-    rows = _scored_rows(FireWorkflow(spark, input_dir).labelled, model)
+    rows = _scored_rows(FireWorkflow(spark, input_dir).labels, model)
     return evaluation.approx_auc(rows, "y", "p").select(
         F.lit(model.id).cast("bigint").alias("model_id"), "scored", "positives", "negatives", "auc")
 
@@ -242,7 +283,7 @@ def risk_calibration_bins(spark: SparkSession, input_dir: str, bins: int = 10) -
     a reliability plot: a well-calibrated model has observed rate close to the
     mean probability in every bin.
     """
-    rows = _scored_rows(FireWorkflow(spark, input_dir).labelled, _newest(spark, input_dir))
+    rows = _scored_rows(FireWorkflow(spark, input_dir).labels, _newest(spark, input_dir))
     return evaluation.calibration_bins(rows, "y", "p", bins)
 
 
@@ -319,7 +360,7 @@ def compare_fitted_models(spark: SparkSession, input_dir: str) -> DataFrame:
 def _diagnosed(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Model, FireWorkflow]:
     wf = FireWorkflow(spark, input_dir)
     model = _newest(spark, input_dir)
-    resid = diagnostics.residuals(wf.labelled, model)
+    resid = diagnostics.residuals(wf.labels, model)
     return resid, model, wf
 
 

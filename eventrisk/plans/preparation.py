@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventrisk.functions.geometry import collection_extract, geom_cast
 from eventrisk.operators import features as feat
 from eventrisk.operators import glm, relational, sampling, spatial
 from eventrisk.plans.sql_text import CURRENT_WEATHER_CTE
 from eventrisk.plans.workflow import MODEL_FEATURES, FireWorkflow
 from eventrisk.session import new_run_dir
 from eventrisk.sources.loading import load_summary, read_input
-from eventrisk.sources.schemas import INPUT_TABLES, MEASURES
+from eventrisk.sources.schemas import FIRE_SRID, INPUT_TABLES, MEASURES
 from eventrisk.sources.store import TableStore
 
+MISSING = -9999.0  # stands for a missing measure in some feeds
+
 # What the jobs below return, stated in SQL over the input tables.
 CURRENT_WEATHER_SQL = f"WITH {CURRENT_WEATHER_CTE} SELECT * FROM current_weather"
 
@@ -90,6 +93,48 @@ def build_fire_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     return FireWorkflow(spark, input_dir).fire_weather
 
 
+def fire_day_perimeters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per Northern fire day: fires, names and all polygons, stored as ``fire_day_perimeters``.
+
+    Readings can look up their day here instead of each carrying a copy of the
+    perimeters. Points and lines are dropped. A perimeter with another SRID
+    fails the job, whether or not the region covers it.
+    """
+    wf = FireWorkflow(spark, input_dir)
+    srid = F.col("geom.srid")
+    stray = (wf.read("fire_perimeters").filter(F.col("geom").isNotNull() & ~srid.eqNullSafe(F.lit(FIRE_SRID)))
+             .select("fire_id", srid.alias("srid")).first())
+    if stray is not None:
+        raise ValueError(f"perimeter {stray.fire_id} has SRID {stray.srid}, not {FIRE_SRID}")
+    days = relational.daily_rollup(wf.northern_fires.withColumn("geom", geom_cast(collection_extract(F.col("geom")))))
+    return wf.store.save(days.select("alarm_date", F.col("numfires").cast("bigint").alias("numfires"), "names",
+                                     F.size("geom.parts").cast("bigint").alias("polygons"), "geom"),
+                         "fire_day_perimeters")
+
+
+def fill_gaps(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Readings whose missing measures come from their station's latest forecast for that day.
+
+    NULL and -9999 are missing. Reported values stay; so does a missing value
+    that the forecast lacks too. ``filled`` counts the measures replaced.
+    """
+    latest = forecasts.groupBy("station_id", F.col("valid_date").alias("_day")).agg(
+        F.max_by(F.struct(*MEASURES), F.struct("issued_at", "forecast_id")).alias("_forecast"))
+    joined = readings.withColumn("_day", relational.to_day("date_time")).join(latest, ["station_id", "_day"], "left")
+    missing = lambda c: c.isNull() | (c == MISSING)
+    taken = {m: missing(F.col(m)) & ~missing(F.col(f"_forecast.{m}")) for m in MEASURES}
+    return joined.select(
+        "id", "station_id", "date_time",
+        *[F.when(taken[m], F.col(f"_forecast.{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES],
+        sum((taken[m].cast("int") for m in MEASURES), F.lit(0)).alias("filled"))
+
+
+def fill_weather_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current readings with gaps filled from forecasts, so that more can be scored; stored as ``filled_weather``."""
+    wf = FireWorkflow(spark, input_dir)
+    return wf.store.save(fill_gaps(wf.current_weather, wf.read("weather_forecasts")), "filled_weather")
+
+
 def build_non_fire_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     """Readings on other days, padded to the fire-weather columns (hasfire 0)."""
     return FireWorkflow(spark, input_dir).non_fire_weather
@@ -102,7 +147,7 @@ def build_labelled_weather(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def build_training_sets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Balanced sample split 90/10: ``id, date_time, hasfire, subset``."""
-    wf = FireWorkflow(spark, input_dir)
+    wf = FireWorkflow(spark, input_dir, with_fires=True)
     return wf.training_sets.select("id", "date_time", "hasfire", "subset")
 
 
@@ -110,7 +155,7 @@ def training_set_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows per (stage, hasfire) for labelled, balanced, train and holdout; zeros shown."""
     wf = FireWorkflow(spark, input_dir)
     sets = wf.training_sets
-    stages = (wf.labelled.select(F.lit("labelled").alias("stage"), "hasfire")
+    stages = (wf.labels.select(F.lit("labelled").alias("stage"), "hasfire")
               .unionByName(sets.select(F.lit("balanced").alias("stage"), "hasfire"))
               .unionByName(sets.select(F.col("subset").alias("stage"), "hasfire")))
     counts = stages.groupBy("stage", "hasfire").agg(F.count(F.lit(1)).alias("rows"))
@@ -138,7 +183,7 @@ def sample_rows(spark: SparkSession, input_dir: str, n: int = 1000, seed: int =
 
 def standardize_training_set(spark: SparkSession, input_dir: str) -> DataFrame:
     """Training rows with ``cs_`` z-scores of the nine measures, stored as ``final.test``."""
-    wf = FireWorkflow(spark, input_dir)
+    wf = FireWorkflow(spark, input_dir, with_fires=True)
     return wf.standardized.select("id", "hasfire", *[f"cs_{m}" for m in MEASURES])
 
 
@@ -168,7 +213,7 @@ def readme_case_control_model(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per term: intercept, then the four measures, on the standardized scale.
     """
     wf = FireWorkflow(spark, input_dir)
-    training, withheld = sampling.case_control_sample(wf.labelled, "hasfire", "id", wf.seed,
+    training, withheld = sampling.case_control_sample(wf.labels, "hasfire", "id", wf.seed,
                                                       holdout=0.1, ratio=1.5, counts=wf.labelled_counts)
     wf.store.save(withheld, "final.case_control_verification")
     stored = wf.store.save(training, "final.case_control_analysis")

@@ -9,6 +9,10 @@ Stages, in order:
 4. ``fire_weather``     -- readings on fire days, with the day's fires (hasfire 1)
 5. ``non_fire_weather`` -- all other readings, padded (hasfire 0)
 6. ``labelled``         -- both together (``alldata``)
+
+``labels`` gives the same readings and labels without the fires; jobs that need
+no names or perimeters start from it and skip stages 4 to 6.
+
 7. ``training_sets``    -- class-balanced sample split into train / holdout
 8. ``standardized``     -- training rows with z-scored ``cs_`` measures
 9. ``fit`` / ``register`` -- the logistic fit and its registry row
@@ -64,16 +68,22 @@ class FireWorkflow:
     """One run of the workflow over the inputs in ``input_dir``.
 
     ``store`` holds every table the run writes; by default a fresh folder
-    under the session's shared folder, so two runs never collide.
+    under the session's shared folder, so two runs never collide. ``models``
+    is the store of the model registry that fits are appended to, by default
+    the run's own. With ``with_fires`` the stored training and holdout rows
+    also carry their day's fires.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, store: TableStore | None = None,
-                 region: str = REGION, seed: int = SEED):
+                 region: str = REGION, seed: int = SEED, models: TableStore | None = None,
+                 with_fires: bool = False):
         self.spark = spark
         self.input_dir = input_dir
         self.store = store or TableStore(spark, new_run_dir(spark, "fire"))
         self.region = region
         self.seed = seed
+        self.models = models or self.store
+        self.with_fires = with_fires
 
     def read(self, table: str) -> DataFrame:
         return read_input(self.spark, self.input_dir, table)
@@ -100,6 +110,18 @@ class FireWorkflow:
         return relational.daily_rollup(self.northern_fires)
 
     # -- labelling -----------------------------------------------------------
+    @cached_property
+    def labels(self) -> DataFrame:
+        """Every current reading with ``hasfire``, without its day's fires.
+
+        The distinct fire days are bounded by the calendar, so they are
+        broadcast and no reading is shuffled.
+        """
+        days = self.northern_fires.select(F.col("alarm_date").alias("_fire_day")).distinct()
+        marked = self.current_weather.join(
+            F.broadcast(days), relational.to_day("date_time") == F.col("_fire_day"), "left")
+        return marked.withColumn("hasfire", F.col("_fire_day").isNotNull().cast("int")).drop("_fire_day")
+
     @cached_property
     def fire_weather(self) -> DataFrame:
         # The day table has one row per fire day (bounded by the calendar), but
@@ -117,8 +139,8 @@ class FireWorkflow:
 
     @cached_property
     def non_fire_weather(self) -> DataFrame:
-        rest = relational.anti_join(self.current_weather, self.fire_weather, "id")
-        padded = relational.pad_to_schema(rest, LABELLED_SCHEMA, {"numfires": 0, "hasfire": 0})
+        rest = self.labels.filter(F.col("hasfire") == 0)
+        padded = relational.pad_to_schema(rest, LABELLED_SCHEMA, {"numfires": 0})
         return self.store.save(padded, "non_fire_weather")
 
     @cached_property
@@ -131,17 +153,13 @@ class FireWorkflow:
 
     @cached_property
     def labelled_counts(self) -> dict[int, int]:
-        return sampling.class_counts(self.labelled, "hasfire")
+        return sampling.class_counts(self.labels, "hasfire")
 
     # -- sampling ------------------------------------------------------------
     @cached_property
     def balanced(self) -> DataFrame:
-        """Ids of the class-balanced sample, with ``date_time`` and ``hasfire``.
-
-        Sampling runs on this narrow projection, so the perimeters carried by
-        fire-day rows are never shuffled or rewritten while rows are drawn.
-        """
-        narrow = self.labelled.select("id", "date_time", "hasfire")
+        """Ids of the class-balanced sample, with ``date_time`` and ``hasfire``."""
+        narrow = self.labels.select("id", "date_time", "hasfire")
         return sampling.balance_classes(narrow, "hasfire", "id", self.seed, counts=self.labelled_counts)
 
     @cached_property
@@ -152,7 +170,7 @@ class FireWorkflow:
     def _labelled_rows(self, ids: DataFrame, n: int) -> DataFrame:
         """Labelled rows whose id is in ``ids`` (``n`` ids, known in advance)."""
         keys = F.broadcast(ids) if n <= BROADCAST_MAX_KEYS else ids
-        return self.labelled.join(keys, "id", "left_semi")
+        return (self.labelled if self.with_fires else self.labels).join(keys, "id", "left_semi")
 
     @cached_property
     def training_sets(self) -> DataFrame:
@@ -212,12 +230,12 @@ class FireWorkflow:
 
     @cached_property
     def registry(self) -> DataFrame:
-        return registry.ensure_registry(self.store, self.read("fire_models"))
+        return registry.ensure_registry(self.models, self.read("fire_models"))
 
     def register(self, name: str = "fire_logit", created_at: dt.datetime | None = None) -> DataFrame:
-        """Append the fit to the run's registry and return the new row."""
+        """Append the fit to the registry and return the new row."""
         self.registry
-        return registry.register_fit(self.store, self.fit, self.moments, name, RAW_NAMES, created_at)
+        return registry.register_fit(self.models, self.fit, self.moments, name, RAW_NAMES, created_at)
 
     def fitted_model(self, fit: glm.LogisticFit | None = None) -> Model:
         """The fit as a scoring model on raw measures with the training moments."""

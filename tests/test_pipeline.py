@@ -12,7 +12,7 @@ from eventrisk.sources.schemas import MEASURES
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def wf(request, spark, data_root):
-    w = FireWorkflow(spark, f"{data_root}/{request.param}")
+    w = FireWorkflow(spark, f"{data_root}/{request.param}", with_fires=True)
     w.register("test_fit")
     return w
 
@@ -50,6 +50,10 @@ def test_fire_weather_matches_sql(wf):
     assert wf.fire_weather.filter((F.col("geom.srid") != 3310) | (F.col("hasfire") != 1)).count() == 0
 
 
+def test_labels_equal_those_of_the_rows_with_fires(wf):
+    assert _rows(wf.labels, ["id", "hasfire"]) == _rows(wf.labelled, ["id", "hasfire"])
+
+
 def test_non_fire_rows_are_padded(wf):
     bad = wf.non_fire_weather.filter(F.col("alarm_date").isNotNull() | F.col("names").isNotNull()
                                      | F.col("geom").isNotNull() | (F.col("numfires") != 0) | (F.col("hasfire") != 0))
