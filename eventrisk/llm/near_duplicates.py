@@ -11,7 +11,12 @@ Documents with equal sets are one class and take part once. Nodes full of near
 copies never shrink. Their members are first compared with the node's first
 member alone. Those that this leaves in different groups are then compared with
 a few other members of each of their nodes, in rounds that each draw new ones
-and pass over what is joined by then. That connects them without forming all pairs.
+and pass over what is joined by then. That connects most without forming all pairs.
+
+Pages that share a template crowd a node though few of them are near copies. If
+a full node still holds several groups, its members are compared by their rarest
+shingles: of two sets that are similar enough, the rarest tenth or so always
+have one in common, whatever else all members share.
 
 Every row carries a sketch, three bits of each minwise token, so members of a
 node that are not alike never become a pair. Pairs are confirmed on full sets.
@@ -100,16 +105,20 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """One ``text`` for each ``doc`` of the stored table of distinct ids."""
+    few = ids.count() <= BROADCAST_IDS
+    return scratch.keep(docs.select(F.col("doc_id").alias("doc"), "text").join(F.broadcast(ids) if few else ids, "doc")
+                        .dropDuplicates(["doc"]))
+
+
 def confirm_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose full shingle sets are similar enough.
 
     The partners of one document are dealt out in lots, each with a copy of
     that document, so a document with many partners is no single task's work.
     """
-    involved = scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
-    few = involved.count() <= BROADCAST_IDS
-    texts = scratch.keep(docs.select(F.col("doc_id").alias("doc"), "text").join(F.broadcast(involved) if few else involved, "doc")
-                         .dropDuplicates(["doc"]))
+    texts = _texts_of(scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()), docs, scratch)
     lots = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / STAR_LOT).cast("int").alias("lots"))
     partners = pairs.join(lots, "a").select(
         F.col("a").alias("center"), F.pmod(F.xxhash64("b"), F.col("lots")).cast("int").alias("lot"), F.col("b").alias("doc"),
@@ -132,7 +141,7 @@ def candidate_pairs(members: DataFrame, scratch: Scratch, trees: int = TREES, le
 
     The pairs are ``a`` < ``b`` and ``agree``, the share of their minwise
     tokens that seem equal. The large nodes have a ``row`` for each member of
-    a ``node`` and its size ``n``.
+    a ``node``, its size ``n`` and whether it is ``full``, that is, not split further.
     """
     branches = F.array(*[F.struct(F.lit(t).alias("tree"), F.slice("minwise", t * levels + 1, levels).alias("tokens"))
                          for t in range(trees)])
@@ -148,7 +157,7 @@ def candidate_pairs(members: DataFrame, scratch: Scratch, trees: int = TREES, le
         first = large.groupBy("node").agg(F.min("row").alias("a"))
         found.append(large.join(first, "node").withColumnRenamed("row", "b").filter(
             (F.col("a.doc") < F.col("b.doc")) & _alike(F.col("a"), F.col("b"))))
-        crowded.append(large.select("node", "n", "row"))
+        crowded.append(large.select("node", "n", "row", F.lit(depth == levels).alias("full")))
         rest = large.select("row", "branch")
     pairs = functools.reduce(DataFrame.unionByName, [f.select("a", "b") for f in found]).select(
         F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), agreement(F.col("a"), F.col("b")).alias("agree")).distinct()
@@ -172,6 +181,54 @@ def pairs_between_groups(crowded: DataFrame, groups: DataFrame, seed: int, scrat
         F.least("row.doc", "pivot.doc").alias("a"), F.greatest("row.doc", "pivot.doc").alias("b")).distinct()
 
 
+def _listed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lo, hi in slices(batch["text"]):
+            part = batch.slice(lo, hi - lo)
+            sets = _sets(part["text"], size)[0]
+            ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc"], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], ["doc", "tokens"])
+
+
+def pairs_by_rare_shingles(crowded: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int,
+                           scratch: Scratch) -> DataFrame:
+    """All pairs ``a`` < ``b`` in different groups that can be similar enough, among members of full nodes of several groups.
+
+    Each set is put in one order, rarest shingle first. If the first one that
+    two sets have in common comes late in either, too few are left to be
+    common. So only a set's first shingles are looked up, and the smaller set
+    of a pair needs fewer (its ``leads``) than the larger.
+    """
+    group = F.coalesce("component", "row.doc").alias("group")
+    members = scratch.keep(crowded.filter("full").join(groups, F.col("row.doc") == F.col("id"), "left").select("node", "row.*", group))
+    apart = members.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    members = scratch.keep(members.join(apart, "node").select("doc", "sketch_1", "sketch_2", "group").distinct())
+    sets = scratch.keep(_texts_of(members.select("doc"), docs, scratch).select("doc", "text").mapInArrow(
+        lambda batches: _listed(batches, size), "doc long, tokens array<long>"))
+    each = sets.select("doc", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    shared = each.groupBy("token").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
+    ordered = each.join(shared, "token").groupBy("doc").agg(
+        F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("docs", "token"))).alias("shared"))
+    # Shingles of one document alone come first in the order, but match nothing.
+    alone = F.col("n") - F.size("shared")
+    first = F.greatest(F.floor(F.col("n") * (100 - percent) / 100) - alone + 1, F.lit(0)).cast("int")
+    rows = ordered.select("doc", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "s")).select(
+        "doc", "n", F.col("s.token").alias("token"), (F.col("n") - F.col("alone") - F.col("at")).alias("left"))
+    rows = scratch.keep(rows.withColumn("leads", (100 + percent) * F.col("left") >= 2 * percent * F.col("n")).join(members, "doc"))
+    # Every pair has a member outside the token's largest group, so that group is never paired with itself.
+    largest = (rows.groupBy("token", "group").agg(F.count(F.lit(1)).alias("docs"), F.max("leads").alias("leads"))
+               .groupBy("token").agg(F.max_by("group", "docs").alias("largest"), F.count(F.lit(1)).alias("groups"), F.max("leads").alias("leads"))
+               .filter("groups > 1 and leads").select("token", "largest"))
+    rows = scratch.keep(rows.join(largest, "token").withColumn("inside", F.col("group") == F.col("largest")).drop("largest"))
+    side = lambda name, which: rows.filter(which).select("token", F.struct("doc", "n", "left", "group", "sketch_1", "sketch_2").alias(name))
+    x, y = F.col("x"), F.col("y")
+    fits = ((x["group"] != y["group"]) & (F.struct(x["n"], x["doc"]) < F.struct(y["n"], y["doc"]))
+            & ((100 + percent) * F.least(x["left"], y["left"]) >= percent * (x["n"] + y["n"])) & _alike(x, y))
+    pairs = [side("x", a).join(side("y", b), "token").filter(fits) for a, b in (("leads and not inside", "true"), ("leads and inside", "not inside"))]
+    return pairs[0].unionByName(pairs[1]).select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The group of near copies of each document.
 
@@ -214,6 +271,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
             break
         links = links.unionByName(confirm_links(more, docs, shingle, percent, scratch))
         groups = connected_components(links, scratch)
+    rest = scratch.keep(pairs_by_rare_shingles(crowded, groups, docs, shingle, percent, scratch))
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(confirm_links(rest, docs, shingle, percent, scratch)), scratch)
 
     located = classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component_id"))
