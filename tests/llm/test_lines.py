@@ -13,12 +13,18 @@ def expected(rows, min_sites, min_words, max_share):
             if len(line.split()) >= min_words:
                 sites[line].add(site)
                 first[line] = min(first.get(line, i), i)
+    size = {i: len((text or "").split()) for i, text, *_ in rows}
     out = {}
     for i, text, *_ in rows:
         given = (text or "").split("\n")
         goes = [len(x.split()) >= min_words and len(sites[x]) >= min_sites and first[x] != i for x in given]
-        words = sum(len(x.split()) for x, g in zip(given, goes) if g)
-        out[i] = text if not any(goes) or words > max_share * len((text or "").split()) else "\n".join(
+        words = defaultdict(int)
+        for x, g in zip(given, goes):
+            if g:
+                words[first[x]] += len(x.split())
+        both = {f: min(n, size[f]) for f, n in words.items()}
+        copy = any(n > max_share * (size[i] + size[f] - n) for f, n in both.items())
+        out[i] = text if not any(goes) or (copy and sum(words.values()) > max_share * size[i]) else "\n".join(
             x for x, g in zip(given, goes) if not g)
     return out
 
@@ -52,5 +58,17 @@ def test_copies_are_left_whole(spark):
     assert {r.text for r in got} == {text} and {r.removed_lines for r in got} == {0}
 
 
+def test_pages_put_together_from_several_lose_their_lines(spark):
+    notice = "\n".join(f"the notice goes on with sentence {k}" for k in range(9))
+    own = {i: "\n".join(f"what page {i} alone says in line {k}" for k in range(9)) for i in range(3)}
+    rows = [(i, f"{own[i]}\n{notice}", f"s{i}", "", "") for i in range(3)]
+    rows += [(10 * n + i, own[i], f"s{n}{i}", "", "") for n in (1, 2) for i in range(3)]
+    rows += [(30, "\n".join(own.values()), "v", "", ""), (31, f"{notice}\nfew own words", "w", "", "")]
+    got = {r.doc_id: r for r in lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[0].text == rows[0][1]
+    assert (got[30].text, got[30].removed_lines) == ("", 27)
+    assert (got[31].text, got[31].removed_lines) == ("few own words", 9)
+
+
 def test_empty_table(spark):
     assert lines.remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
