@@ -1,9 +1,10 @@
 """Geometry on the nested ``geom`` struct.
 
 Column expressions (bounding boxes, part collection, kind and SRID checks) run
-inside Spark's generated code. The one test that needs real computational
-geometry -- whether a region covers a feature -- is :func:`covers`, a NumPy
-helper applied through an Arrow UDF to candidate pairs only.
+inside Spark's generated code. What needs real computational geometry --
+whether a region covers a feature, how far a point is from one -- is in
+:mod:`eventrisk.functions.polygons`, applied through Arrow UDFs to candidate
+pairs only.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventrisk.functions import polygons
+from eventrisk.functions.polygons import covers
 from eventrisk.sources.schemas import FIRE_SRID, GEOMETRY
 
 MULTIPOLYGON = "MultiPolygon"
@@ -50,6 +53,14 @@ def bbox(geom: Column) -> Column:
     return F.when(is_nonempty(geom), box)
 
 
+def point_geometry(x: Column, y: Column, srid: int = FIRE_SRID) -> Column:
+    """A geometry with one part that holds a single point; NULL unless both coordinates are known."""
+    ring = F.array(F.struct(x.cast("double").alias("x"), y.cast("double").alias("y")))
+    part = F.struct(F.lit(0).alias("dim"), F.array(ring).alias("rings"))
+    geom = F.struct(F.lit(srid).alias("srid"), F.lit("Point").alias("kind"), F.array(part).alias("parts"))
+    return F.when(x.isNotNull() & y.isNotNull(), geom).cast(GEOMETRY)
+
+
 def collection_extract(geom: Column, dim: int = POLYGON_DIM, srid: int | None = None) -> Column:
     """Keep a collection's parts of one dimension as a MultiPolygon.
 
@@ -100,175 +111,6 @@ def geometry_problem(geom: Column) -> Column:
     )
 
 
-# ---------------------------------------------------------------------------
-# Exact coverage test. Polygons are lists of rings, each ring an (n, 2) float
-# array whose last point repeats the first.
-
-
-def _close(ring: np.ndarray) -> np.ndarray:
-    if len(ring) and not np.array_equal(ring[0], ring[-1]):
-        ring = np.vstack([ring, ring[:1]])
-    return ring
-
-
-def _edges(rings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end points of every edge of the given rings."""
-    starts, ends = [], []
-    for r in rings:
-        if len(r) >= 2:
-            starts.append(r[:-1])
-            ends.append(r[1:])
-    if not starts:
-        return np.empty((0, 2)), np.empty((0, 2))
-    return np.vstack(starts), np.vstack(ends)
-
-
-def _locate(pts: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each point: (inside by even-odd rule, on an edge) against edges a->b."""
-    if len(a) == 0:
-        z = np.zeros(len(pts), dtype=bool)
-        return z, z
-    px = pts[:, 0:1]
-    py = pts[:, 1:2]
-    ax, ay, bx, by = a[:, 0], a[:, 1], b[:, 0], b[:, 1]
-    cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-    within = ((np.minimum(ax, bx) <= px) & (px <= np.maximum(ax, bx))
-              & (np.minimum(ay, by) <= py) & (py <= np.maximum(ay, by)))
-    on_edge = ((cross == 0) & within).any(axis=1)
-    straddles = (ay > py) != (by > py)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        x_at = ax + (py - ay) * (bx - ax) / (by - ay)
-    crossings = (straddles & (px < x_at)).sum(axis=1)
-    return (crossings % 2 == 1), on_edge
-
-
-def _interior_point(rings: list[np.ndarray]) -> np.ndarray | None:
-    """A point strictly inside a polygon (shell minus holes), or None if it has no area."""
-    a, b = _edges(rings)
-    if len(a) == 0:
-        return None
-    ys = np.unique(np.concatenate([a[:, 1], b[:, 1]]))
-    if len(ys) < 2:
-        return None
-    gaps = np.diff(ys)
-    for i in np.argsort(-gaps):
-        y0 = (ys[i] + ys[i + 1]) / 2.0
-        straddles = (a[:, 1] > y0) != (b[:, 1] > y0)
-        if not straddles.any():
-            continue
-        sa, sb = a[straddles], b[straddles]
-        xs = np.sort(sa[:, 0] + (y0 - sa[:, 1]) * (sb[:, 0] - sa[:, 0]) / (sb[:, 1] - sa[:, 1]))
-        if len(xs) < 2:
-            continue
-        lefts, rights = xs[0:-1:2], xs[1::2]
-        widths = rights - lefts
-        j = int(np.argmax(widths))
-        if widths[j] > 0:
-            return np.array([(lefts[j] + rights[j]) / 2.0, y0])
-    return None
-
-
-def _boundary_enters(ra: np.ndarray, rb: np.ndarray, rings: list[np.ndarray]) -> bool:
-    """Whether any piece of the segments ra->rb lies strictly inside the polygon.
-
-    Each segment is cut where it meets the polygon's boundary; a piece between
-    cuts is wholly inside, outside or on the boundary, so its midpoint decides.
-    """
-    fa, fb = _edges(rings)
-    if len(fa) == 0 or len(ra) == 0:
-        return False
-    d = rb - ra                                  # (m, 2) region edges
-    f = fb - fa                                  # (k, 2) polygon edges
-    dx, dy = d[:, 0:1], d[:, 1:2]
-    fx, fy = f[None, :, 0], f[None, :, 1]
-    cx = fa[None, :, 0] - ra[:, 0:1]
-    cy = fa[None, :, 1] - ra[:, 1:2]
-    denom = dx * fy - dy * fx
-    t_num = cx * fy - cy * fx
-    u_num = cx * dy - cy * dx
-    dd = (dx * dx + dy * dy)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = t_num / denom
-        u = u_num / denom
-        # Collinear overlaps contribute the polygon edge's end points.
-        t0 = (cx * dx + cy * dy) / dd
-        ex = fb[None, :, 0] - ra[:, 0:1]
-        ey = fb[None, :, 1] - ra[:, 1:2]
-        t1 = (ex * dx + ey * dy) / dd
-    proper = (denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-    collinear = (denom == 0) & (u_num == 0)
-    overlap_lo, overlap_hi = np.minimum(t0, t1), np.maximum(t0, t1)
-    for i in range(len(ra)):
-        cuts = [0.0, 1.0]
-        cuts.extend(t[i][proper[i]].tolist())
-        if collinear[i].any():
-            for v in np.concatenate([t0[i][collinear[i]], t1[i][collinear[i]]]):
-                if 0.0 < v < 1.0:
-                    cuts.append(float(v))
-        cuts = np.unique(np.clip(np.asarray(cuts), 0.0, 1.0))
-        mids = (cuts[:-1] + cuts[1:]) / 2.0
-        # A piece on a shared edge is boundary; its rounded midpoint need not lie on that edge.
-        shared = ((overlap_lo[i][collinear[i]] <= mids[:, None]) & (mids[:, None] <= overlap_hi[i][collinear[i]])).any(axis=1)
-        mids = mids[~shared]
-        pts = ra[i] + mids[:, None] * d[i]
-        inside, on_edge = _locate(pts, fa, fb)
-        if (inside & ~on_edge).any():
-            return True
-    return False
-
-
-def covers(region: list[list[np.ndarray]], feature: list[list[np.ndarray]]) -> bool:
-    """Whether the region (polygons minus holes, boundary included) covers the feature.
-
-    ``region`` and ``feature`` are lists of polygons, each a list of rings. The
-    feature must have at least one point. For each feature polygon: no piece of
-    the region's boundary may run through the polygon's interior, and one
-    interior point of the polygon must lie in the region. Together these hold
-    exactly when every point of the polygon lies in the closed region, also for
-    concave regions, holes, and features touching the boundary.
-    """
-    region = [[_close(r) for r in poly if len(r)] for poly in region]
-    region = [poly for poly in region if poly]
-    feature = [[_close(r) for r in poly if len(r)] for poly in feature]
-    feature = [poly for poly in feature if poly]
-    if not region or not feature:
-        return False
-    region_rings = [r for poly in region for r in poly]
-    ra, rb = _edges(region_rings)
-    if len(ra) == 0:
-        return False
-    elo, ehi = np.minimum(ra, rb), np.maximum(ra, rb)
-
-    def in_region(pts: np.ndarray) -> np.ndarray:
-        on_any = np.zeros(len(pts), dtype=bool)
-        inside_any = np.zeros(len(pts), dtype=bool)
-        for poly in region:
-            pa_, pb_ = _edges(poly)
-            inside, on_edge = _locate(pts, pa_, pb_)
-            on_any |= on_edge
-            inside_any |= inside
-        return inside_any | on_any
-
-    for poly in feature:
-        q = _interior_point(poly)
-        if q is None:
-            # No area: every vertex and edge midpoint must be in the region.
-            fa, fb = _edges(poly)
-            pts = np.vstack([np.vstack(poly), (fa + fb) / 2.0]) if len(fa) else np.vstack(poly)
-            if not in_region(pts).all():
-                return False
-            continue
-        if not in_region(q[None, :])[0]:
-            return False
-        # Only region edges whose boxes meet the polygon's box can enter it.
-        pts = np.vstack(poly)
-        lo, hi = pts.min(axis=0), pts.max(axis=0)
-        near = np.all(elo <= hi, axis=1) & np.all(ehi >= lo, axis=1)
-        if near.any() and _boundary_enters(ra[near], rb[near], poly):
-            return False
-    return True
-
-
 def _geoms_from_arrow(arr: pa.Array) -> list:
     """Decode a geometry column into lists of polygons of ring arrays (None for NULL).
 
@@ -320,9 +162,19 @@ def _covers_batch(region: pa.Array, feature: pa.Array) -> pa.Array:
     return pa.array(result, type=pa.bool_())
 
 
-# Ship this module's code with the UDF, so executors need NumPy and PyArrow but
-# not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _distance_batch(geom: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+    shapes = _geoms_from_arrow(geom)
+    return pa.array([None if g is None or a is None or b is None else polygons.distance(g, a, b)
+                     for g, a, b in zip(shapes, x.to_pylist(), y.to_pylist())], type=pa.float64())
+
+
+# Ship the code of both modules with the UDFs, so executors need NumPy and PyArrow
+# but not this package installed.
+for _module in (sys.modules[__name__], polygons):
+    cloudpickle.register_pickle_by_value(_module)
 
 covers_udf = F.arrow_udf(_covers_batch, T.BooleanType())
 covers_udf.__doc__ = "Arrow UDF: ``covers_udf(region_geom, feature_geom)`` -> boolean."
+
+distance_udf = F.arrow_udf(_distance_batch, T.DoubleType())
+distance_udf.__doc__ = "Arrow UDF: ``distance_udf(geom, x, y)`` -> distance from a point, 0 inside, NULL without geometry."
