@@ -5,8 +5,8 @@
 Under ``spark-submit``, ship the package with ``--py-files`` and call
 :func:`main` from a small launcher script.
 
-``job`` is the name of any job in ``eventrisk.plans.preparation``,
-``eventrisk.plans.modeling`` or ``eventrisk.plans.inspection`` taking
+``job`` is the name of any job in ``eventrisk.plans.preparation``, ``modeling``,
+``inspection``, ``location`` or ``validation`` taking
 ``(spark, input_dir)``. The output folder must not exist yet. ``--models`` names
 the folder of a model registry: fitting jobs append to it, and scoring jobs use
 its newest model.
@@ -18,13 +18,13 @@ import argparse
 import inspect
 import sys
 
-from eventrisk.plans import inspection, modeling, preparation
+from eventrisk.plans import inspection, location, modeling, preparation, validation
 from eventrisk.sources.store import TableStore
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (preparation, modeling, inspection):
+    for module in (preparation, modeling, inspection, location, validation):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -116,3 +116,21 @@ def register_sql_function(spark, model: Model, name: str = "fire_probability",
                           measures: tuple[str, ...] | None = None) -> None:
     """Register the model as a temporary SQL function of the session."""
     spark.sql(sql_function_text(model, name, measures))
+
+
+def register_record_function(spark, name: str = "fire_probability", measures=MEASURES) -> None:
+    """Register a temporary SQL function of a model and a whole weather row.
+
+    ``SELECT fire_probability(struct(m.intercept, m.terms), to_variant_object(struct(w.*)))``
+    scores row ``w`` with registry row ``m``. Measures are found in the record by
+    name, so it may hold other fields, in any order. A missing or NULL measure, or
+    a term that names none of ``measures``, gives NULL.
+    """
+    known = ", ".join(f"'{m}'" for m in measures)
+    value = f"CASE WHEN t.feature IN ({known}) THEN try_variant_get(weather, '$.' || t.feature, 'double') END"
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+            model STRUCT<intercept: DOUBLE, terms: ARRAY<STRUCT<feature: STRING, mean: DOUBLE, sd: DOUBLE, coefficient: DOUBLE>>>,
+            weather VARIANT) RETURNS DOUBLE
+        RETURN 1D / (1D + exp(-(model.intercept + aggregate(coalesce(model.terms, array()), 0D,
+            (eta, t) -> eta + t.coefficient * try_divide({value} - t.mean, t.sd)))))""")

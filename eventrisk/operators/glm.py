@@ -195,106 +195,3 @@ def weighted_information(df: DataFrame, eta, design: list) -> np.ndarray:
             out[i, j] = out[j, i] = row[f"a_{i}_{j}"] or 0.0
     return out
 
-
-@dataclass
-class GroupFit:
-    """One group's fit from :func:`fit_logistic_by_group`; ``status`` explains a missing fit."""
-    group: object
-    n: int
-    status: str
-    coefficients: np.ndarray | None = None
-    std_errors: np.ndarray | None = None
-    deviance: float | None = None
-    iterations: int = 0
-
-
-def _grouped_sums(data: DataFrame, group: str, label: str, features: list[str],
-                  betas: DataFrame | None) -> dict:
-    y = F.col(label).cast("double")
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
-    if betas is None:
-        mu = (y + F.lit(0.5)) / F.lit(2.0)
-        eta = F.log(mu) - F.log(F.lit(1.0) - mu)
-        dev_row = F.lit(-2.0) * (y * F.log(mu) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - mu))
-        w = mu * (F.lit(1.0) - mu)
-        rows = data
-    else:
-        rows = data.join(F.broadcast(betas), group, "inner")
-        eta = F.col("_b0")
-        for j, c in enumerate(features, start=1):
-            eta = eta + F.col(f"_b{j}") * F.col(c).cast("double")
-        mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        dev_row = F.lit(-2.0) * log_likelihood(y, eta)
-        w = binomial_weight(eta)
-    wz = w * eta + (y - mu)
-    k = len(xs)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("pos"), F.sum(dev_row).alias("dev")]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.sum(w * xs[i] * xs[j]).alias(f"a_{i}_{j}"))
-        aggs.append(F.sum(wz * xs[i]).alias(f"b_{i}"))
-    out = {}
-    for row in rows.groupBy(group).agg(*aggs).collect():
-        xtwx = np.zeros((k, k))
-        xtwz = np.zeros(k)
-        for i in range(k):
-            for j in range(i, k):
-                xtwx[i, j] = xtwx[j, i] = row[f"a_{i}_{j}"] or 0.0
-            xtwz[i] = row[f"b_{i}"] or 0.0
-        out[row[group]] = _PassSums(int(row["n"]), int(row["pos"] or 0), xtwx, xtwz, float(row["dev"] or 0.0))
-    return out
-
-
-def fit_logistic_by_group(df: DataFrame, group: str, label: str, features: list[str],
-                          max_iter: int = 25, tol: float = 1e-8, max_groups: int = 10_000) -> list[GroupFit]:
-    """A separate logistic fit per value of ``group``, all groups in the same passes.
-
-    Every iteration is one aggregate grouped by ``group``; each group's current
-    coefficients come from a small broadcast table (one row per group), so
-    only groups x k x k sums reach the driver. A group with one class or
-    collinear predictors gets no fit and says why; groups stop iterating
-    once converged. Raises when there are more than ``max_groups`` groups.
-    """
-    data = (df.select(group, label, *features).dropna(subset=[group, label, *features])
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    spark = df.sparkSession
-    try:
-        start = _grouped_sums(data, group, label, features, None)
-        if len(start) > max_groups:
-            raise FitError(f"{len(start)} groups exceed the limit of {max_groups}")
-        fits, beta, prev = {}, {}, {}
-        for g, sums in start.items():
-            if sums.positives in (0, sums.n):
-                fits[g] = GroupFit(g, sums.n, "single class")
-                continue
-            try:
-                beta[g] = _solve(sums, features)
-                prev[g] = sums.deviance
-            except FitError:
-                fits[g] = GroupFit(g, sums.n, "collinear")
-        for it in range(1, max_iter + 1):
-            if not beta:
-                break
-            schema = ", ".join([f"{group} {df.schema[group].dataType.simpleString()}"]
-                               + [f"_b{j} double" for j in range(len(features) + 1)])
-            table = spark.createDataFrame([(g, *map(float, b)) for g, b in beta.items()], schema)
-            sums_now = _grouped_sums(data, group, label, features, table)
-            for g in list(beta):
-                sums = sums_now[g]
-                done = abs(sums.deviance - prev[g]) / (abs(sums.deviance) + 0.1) < tol
-                if done or it == max_iter:
-                    cov = np.linalg.inv(sums.xtwx)
-                    fits[g] = GroupFit(g, sums.n, "converged" if done else "no convergence", beta[g].copy(),
-                                       np.sqrt(np.diag(cov)), sums.deviance, it)
-                    del beta[g]
-                    continue
-                try:
-                    beta[g] = _solve(sums, features)
-                except FitError:
-                    fits[g] = GroupFit(g, sums.n, "collinear")
-                    del beta[g]
-                    continue
-                prev[g] = sums.deviance
-        return [fits[g] for g in sorted(fits, key=str)]
-    finally:
-        data.unpersist()

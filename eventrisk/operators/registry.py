@@ -11,6 +11,7 @@ Ids are ``max(id) + 1`` at append time, which is safe for one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +48,10 @@ def fetch_model(models: DataFrame, model_id: int) -> Model:
     return Model.from_row(rows[0])
 
 
-def fetch_all(models: DataFrame, max_models: int = 10_000) -> list[Model]:
-    """Every registered model; the registry holds one row per fit, so it stays small.
-
-    Raises instead of collecting more than ``max_models`` rows.
-    """
-    rows = models.limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"registry holds more than {max_models} models")
-    return [Model.from_row(r) for r in rows]
+def each_model(models: DataFrame) -> Iterator[Model]:
+    """Every registered model, one after the other; the driver holds one partition of the registry at a time."""
+    for row in models.toLocalIterator():
+        yield Model.from_row(row)
 
 
 def fit_to_row(spark: SparkSession, fit: LogisticFit, moments: dict[str, Moments], model_id: int,

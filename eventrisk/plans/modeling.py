@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import Model, linear_predictor, probability, standardized
 from eventrisk.operators import diagnostics, evaluation, glm, registry
+from eventrisk.operators.grouped_fit import fit_groups
 from eventrisk.operators.relational import earliest_row, epoch_micros
 from eventrisk.plans.sql_text import CURRENT_WEATHER_CTE, NEWEST_MODEL_SUBQUERY, probability_of
 from eventrisk.plans.workflow import ALL_FEATURES, MODEL_FEATURES, FireWorkflow
@@ -257,7 +258,7 @@ def evaluate_registry_models(spark: SparkSession, input_dir: str) -> DataFrame:
     All models are scored in one pass: each row emits one (model, eta) per
     model through ``inline``, then one grouped evaluation runs per model.
     """
-    models = registry.fetch_all(read_input(spark, input_dir, "fire_models"))
+    models = registry.each_model(read_input(spark, input_dir, "fire_models"))
     return evaluation.evaluate_models(FireWorkflow(spark, input_dir).labels, models, "hasfire")
 
 
@@ -269,7 +270,7 @@ def holdout_evaluation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_model_auc(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Approximate AUC of the newest model over all labelled weather, from a fixed histogram."""
+    """Approximate AUC of the newest model over all labelled weather, from bins between score quantiles."""
     model = _newest(spark, input_dir)
     rows = _scored_rows(FireWorkflow(spark, input_dir).labels, model)
     return evaluation.approx_auc(rows, "y", "p").select(
@@ -308,16 +309,11 @@ def station_region_fire_model(spark: SparkSession, input_dir: str) -> DataFrame:
     z = rows.join(F.broadcast(moments), "region", "inner").select(
         "region", "hasfire", *[F.try_divide(F.col(m) - F.col(f"_m_{m}"), F.col(f"_s_{m}")).alias(f"cs_{m}")
                                for m in raw])
-    fits = glm.fit_logistic_by_group(z, "region", "hasfire", MODEL_FEATURES)
-    names = ["intercept", *raw]
-    out = []
-    for f in fits:
-        for j, term in enumerate(names):
-            est = None if f.coefficients is None else float(f.coefficients[j])
-            se = None if f.std_errors is None else float(f.std_errors[j])
-            out.append((f.group, term, est, se, f.n, f.status))
-    return spark.createDataFrame(out, "region string, term string, estimate double, std_error double, "
-                                      "rows bigint, status string")
+    fits = fit_groups(z, "region", "hasfire", MODEL_FEATURES)
+    names = F.array(*[F.lit(n) for n in ("intercept", *raw)])
+    return fits.select("region", F.posexplode(names).alias("at", "term"), "coefficients", "std_errors", "n", "status").select(
+        "region", "term", F.get("coefficients", "at").alias("estimate"), F.get("std_errors", "at").alias("std_error"),
+        F.col("n").alias("rows"), "status")
 
 
 def forecast_risk_by_lead(spark: SparkSession, input_dir: str) -> DataFrame:

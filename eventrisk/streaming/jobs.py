@@ -8,25 +8,24 @@ left off. Output is exactly once:
   whose commit log makes restarted batches invisible until committed;
 * the model-refresh job writes each micro-batch to its own ``batch_id=N``
   folder with overwrite, so a replayed batch replaces, never duplicates;
-* the merge job upserts each batch into a table partitioned by key hash (or
-  by a caller-chosen column that is stable per key, such as the reading
-  month), rewriting only the partitions the batch touches (see
-  :func:`merge_batch`).
+* the merge and outlook jobs append each micro-batch to a table that keeps the
+  newest row of each key (see :mod:`eventrisk.streaming.current_table`); a
+  replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventrisk.functions.scoring import Model, probability
 from eventrisk.operators import registry
-from eventrisk.operators.relational import latest_by_key, to_day
-from eventrisk.sources.store import path_exists
+from eventrisk.operators.relational import to_day
+from eventrisk.streaming.current_table import CurrentTable
 
 
 def read_arriving(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -96,69 +95,57 @@ def score_with_model_refresh(spark: SparkSession, source_dir: str, schema: T.Str
                               probability(batch, model).alias("fire_probability"))
         scored.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
 
-    stream = read_arriving(spark, source_dir, schema, max_files_per_trigger)
+    return _start_batches(read_arriving(spark, source_dir, schema, max_files_per_trigger), run_batch, checkpoint_dir, available_now)
+
+
+def _start_batches(stream: DataFrame, run_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                   available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def key_bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def merge_stream(spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str,
+                 checkpoint_dir: str, key: str = "id", order_col: str = "loaded_at", merge_after: int = 16,
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep a current-state table up to date from the arriving feed: the newest row of each key."""
+    table = CurrentTable(spark, target_dir, schema, [key], [order_col], merge_after)
+    return _start_batches(read_arriving(spark, source_dir, schema, max_files_per_trigger), table.add, checkpoint_dir, available_now)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_dir: str, staging_dir: str,
-                key: str = "id", order_col: str = "loaded_at", buckets: int = 64,
-                partition: Column | None = None) -> None:
-    """Upsert one batch into the target by ``key``, keeping the greatest ``order_col``.
+def read_merged(spark: SparkSession, target_dir: str, schema: T.StructType, key: str = "id",
+                order_col: str = "loaded_at") -> DataFrame:
+    """The current-state table that :func:`merge_stream` keeps."""
+    return CurrentTable(spark, target_dir, schema, [key], [order_col]).read()
 
-    The target is partitioned by ``bucket``: a hash bucket of the key by
-    default, or ``partition`` -- an expression over columns whose value never
-    changes between versions of a key (for readings, the month of the reading
-    time). Only the partitions the batch touches are read, merged and
-    rewritten (dynamic partition overwrite). With hash buckets a large batch
-    touches most buckets; a time-based partition keeps the rewrite to the few
-    periods a batch covers. The merged partitions are first written to
-    ``staging_dir/batch=N``; a replay of the same batch after a failure reuses
-    that staged result, so an interrupted overwrite is completed, never lost
-    or doubled.
-    """
-    part = partition if partition is not None else key_bucket(key, buckets)
-    staged = f"{staging_dir}/batch={batch_id}"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        incoming = latest_by_key(batch, key, order_col).withColumn("bucket", part)
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, target_dir):
-            existing = spark.read.parquet(target_dir).filter(F.col("bucket").isin(touched))
-            both = existing.unionByName(incoming)
-        else:
-            both = incoming
-        merged = latest_by_key(both.drop("bucket"), key, order_col).withColumn("bucket", part)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target_dir))
 
+OUTLOOK = T.StructType([
+    T.StructField("station_id", T.LongType()), T.StructField("valid_date", T.DateType()),
+    T.StructField("forecast_id", T.LongType()), T.StructField("issued_at", T.TimestampNTZType()),
+    T.StructField("model_id", T.LongType()), T.StructField("fire_probability", T.DoubleType())])
 
-def merge_stream(spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str,
-                 checkpoint_dir: str, key: str = "id", order_col: str = "loaded_at", buckets: int = 64,
-                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                 partition: Column | None = None) -> StreamingQuery:
-    """Keep a current-state table up to date from the arriving feed (upsert by key)."""
-    staging_dir = f"{checkpoint_dir.rstrip('/')}/merge-staging"
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, target_dir, staging_dir, key, order_col, buckets, partition)
+def outlook_table(spark: SparkSession, target_dir: str, merge_after: int = 16) -> CurrentTable:
+    """Each station's outlook per day ahead: the forecast issued last, ties to the greater id."""
+    return CurrentTable(spark, target_dir, OUTLOOK, ["station_id", "valid_date"], ["issued_at", "forecast_id"], merge_after)
 
-    stream = read_arriving(spark, source_dir, schema, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
 
+def outlook_stream(spark: SparkSession, source_dir: str, schema: T.StructType, model: Model, target_dir: str,
+                   checkpoint_dir: str, max_files_per_trigger: int | None = None, merge_after: int = 16,
+                   available_now: bool = True) -> StreamingQuery:
+    """Score arriving forecasts and keep the fire outlook current; read it with :func:`outlook_table`.
+
+    A forecast that arrives late never replaces one issued after it. One that
+    cannot be scored leaves the day without a probability.
+    """
+    table = outlook_table(spark, target_dir, merge_after)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.select("station_id", "valid_date", "forecast_id", "issued_at",
+                               F.lit(model.id).cast("bigint").alias("model_id"),
+                               probability(batch, model).alias("fire_probability")), batch_id)
 
-def read_merged(spark: SparkSession, target_dir: str, columns: list[str]) -> DataFrame:
-    """The merged current-state table, without its bucket column."""
-    return spark.read.parquet(target_dir).select(*columns)
+    return _start_batches(read_arriving(spark, source_dir, schema, max_files_per_trigger), run_batch, checkpoint_dir, available_now)
 
 
 def run_to_end(start: Callable[[], StreamingQuery]) -> None:

@@ -68,3 +68,21 @@ def test_evaluate_models_chunks_agree(spark):
     for k in one:
         assert one[k][:2] == two[k][:2] and one[k][4:] == two[k][4:]
         assert one[k][2] == pytest.approx(two[k][2]) and one[k][3] == pytest.approx(two[k][3])
+
+
+@pytest.mark.parametrize("spread", [1e-9, 1e-3, 1.0])
+def test_approximate_auc_of_scores_close_together(spark, spread):
+    """Scores may share a narrow range, positives may be few, and one score may be held by half of all rows."""
+    rng = np.random.default_rng(11)
+    y = (rng.random(20_000) < 0.02).astype(int)
+    p = 0.3 + spread * (rng.random(20_000) + 0.3 * y) / 2
+    p[rng.random(20_000) < 0.5] = 0.3 + spread / 3
+    df = spark.createDataFrame([(int(a), float(b), float(b)) for a, b in zip(y, p)], "y int, eta double, p double")
+    exact, approx = evaluation.binary_metrics(df, "y", "eta", "p").first(), evaluation.approx_auc(df, "y", "p").first()
+    assert abs(exact.auc - approx.auc) <= 0.002 and approx.scored == 20_000 and approx.positives == y.sum()
+    assert evaluation.approx_auc(df.limit(0), "y", "p").first().scored == 0
+
+
+def test_apart_scores_in_one_narrow_range(spark):
+    df = spark.createDataFrame([(int(i >= 500), 0.5 + i * 1e-12) for i in range(1000)], "y int, p double")
+    assert evaluation.approx_auc(df, "y", "p").first().auc > 0.998

@@ -1,8 +1,9 @@
+import math
 import pytest
 from pyspark.sql import functions as F
 
 from eventrisk.functions.geometry import collection_extract, geom_cast
-from eventrisk.functions.scoring import Model, Term, probability, register_sql_function
+from eventrisk.functions.scoring import Model, Term, probability, register_record_function, register_sql_function
 from eventrisk.operators.relational import row_to_struct
 from eventrisk.sources.schemas import GEOMETRY
 
@@ -57,3 +58,16 @@ def test_sql_function_equals_column_expression(spark):
     col2 = dict(df.select("id", probability(df, model2).alias("p")).collect())
     assert sql2[2] is None and col2[2] is None
     assert sql2[1] == pytest.approx(col2[1], rel=1e-15) and sql2[3] == pytest.approx(col2[3], rel=1e-15)
+
+
+def test_record_function_finds_measures_by_name(spark):
+    register_record_function(spark, "score_record")
+    term = "named_struct('feature', '{}', 'mean', 40D, 'sd', 10D, 'coefficient', 2D)"
+    model = lambda *names: f"struct(0.5D, array({', '.join(map(term.format, names))}))"
+    score = lambda m, record: spark.sql(f"SELECT score_record({m}, to_variant_object({record})) AS p").first().p
+    want = 1 / (1 + math.exp(-(0.5 + 2 * 1.5)))
+    weather = "named_struct('other', 'x', 'solar', CAST(NULL AS DOUBLE), 'rh_min', 55D, 'id', 7)"
+    assert score(model("rh_min"), weather) == pytest.approx(want)
+    assert score(model("rh_min"), "named_struct('rh_min', 55D, 'solar', 1D)") == pytest.approx(want)
+    assert score("struct(0.5D, array())", weather) == pytest.approx(1 / (1 + math.exp(-0.5)))
+    assert [score(model(m), weather) for m in ("solar", "id", "precip", "a b", "RH_MIN")] == [None] * 5

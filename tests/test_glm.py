@@ -5,6 +5,7 @@ import pytest
 
 from eventrisk.functions.scoring import Model, Term
 from eventrisk.operators import diagnostics, glm
+from eventrisk.operators.grouped_fit import fit_groups
 
 # Eight rows with a closed-form fit: y = 1,0,0,0 at x = 0 and y = 1,1,1,0 at x = 1.
 CLOSED_FORM = [(0.0, 1), (0.0, 0), (0.0, 0), (0.0, 0), (1.0, 1), (1.0, 1), (1.0, 1), (1.0, 0)]
@@ -90,13 +91,31 @@ def test_grouped_fit_equals_separate_fits(spark):
             rows.append((g, x, float(rng.normal()), int(rng.random() < 1 / (1 + np.exp(-(b0 + b1 * x))))))
     rows += [("one", float(i), float(i % 3), 1) for i in range(20)]           # single class
     rows += [("col", float(i), 2.0 * i, i % 2) for i in range(20)]            # collinear
+    rows += [("sep", float(i), float(i % 3), int(i > 9)) for i in range(20)]  # separable
+    rows += [("part", float(i % 4), float(i % 5), int(i % 4 > 2 or i % 4 == 2 and i % 3 > 1)) for i in range(60)]  # partly so
+    rows += [(None, 1.0, 1.0, 1), ("a", None, 1.0, 1)]
     df = spark.createDataFrame(rows, "g string, x double, z double, y int")
-    fits = {f.group: f for f in glm.fit_logistic_by_group(df, "g", "y", ["x", "z"])}
+    fits = {f.g: f for f in fit_groups(df, "g", "y", ["x", "z"]).collect()}
+    assert len(fits) == 7
     assert fits["one"].status == "single class" and fits["one"].coefficients is None
     assert fits["col"].status == "collinear"
+    assert fits["sep"].coefficients is None and fits["part"].coefficients is None
     for g in "abc":
         alone = glm.fit_logistic(df.filter(f"g = '{g}'"), "y", ["x", "z"])
         assert fits[g].status == "converged" and fits[g].n == 300
         assert fits[g].coefficients == pytest.approx(alone.coefficients, abs=1e-12)
         assert fits[g].std_errors == pytest.approx(alone.std_errors, rel=1e-9)
         assert fits[g].deviance == pytest.approx(alone.deviance, rel=1e-12)
+
+
+def test_any_number_of_groups(spark):
+    """More groups than are sent to every executor: coefficients then meet the rows by a shuffle."""
+    rng = np.random.default_rng(5)
+    rows = [(g, float(x), int(rng.random() < 1 / (1 + np.exp(-x * (g % 3 - 1))))) for g in range(300) for x in rng.normal(size=40)]
+    df = spark.createDataFrame(rows, "g int, x double, y int")
+    few = {r.g: r for r in fit_groups(df, "g", "y", ["x"], broadcast_groups=10).collect()}
+    assert len(few) == 300
+    for r in fit_groups(df, "g", "y", ["x"]).collect():
+        assert few[r.g].status == r.status and few[r.g].n == r.n == 40
+        if r.coefficients:
+            assert few[r.g].coefficients == pytest.approx(r.coefficients, abs=1e-9)
