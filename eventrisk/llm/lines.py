@@ -55,33 +55,35 @@ def remove_repeated_lines(docs: DataFrame, site: str = "source", min_sites: int
     lines that this one was first to have make up more than ``max_share`` of the
     words of both together. Pages put together from several documents lose their
     repeated lines, even if nothing is left. Null is a site of its own; null and empty
-    texts, and documents without an id, are returned unchanged.
+    texts, and documents without an id, are returned unchanged. Rows that share an
+    id count as one document; each loses lines by its own text.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     docs = docs.drop("removed_lines", "removed_words")
     lines = scratch.keep(
         docs.withColumn("_words", n_words(F.col("text")))  # before the lines are parted, so once a document
-        .select("doc_id", F.coalesce(F.col(site).cast("string"), F.lit("\x00")).alias("site"),
+        .withColumn("_version", F.xxhash64("text"))
+        .select("doc_id", "_version", F.coalesce(F.col(site).cast("string"), F.lit("\x00")).alias("site"),
                 F.col("_words").alias("doc_words"), F.posexplode(_lines(F.col("text"))).alias("at", "text"))
-        .select("doc_id", "site", "doc_words", "at", F.xxhash64("text").alias("line"), n_words(F.col("text")).alias("words"))
+        .select("doc_id", "_version", "site", "doc_words", "at", F.xxhash64("text").alias("line"), n_words(F.col("text")).alias("words"))
         .filter(F.col("words") >= min_words))
     sizes = lines.groupBy(F.col("doc_id").alias("first_doc")).agg(F.max("doc_words").alias("first_words"))
     found = scratch.keep(widespread(lines, min_sites).join(sizes, "first_doc"))
     gone = (lines.join(found, "line").filter(F.col("doc_id") != F.col("first_doc"))
-            .groupBy(F.col("doc_id").alias("_id"), "first_doc")
+            .groupBy(F.col("doc_id").alias("_id"), "_version", "first_doc")
             .agg(F.collect_set("at").alias("at"), F.sum("words").alias("words"), F.max("doc_words").alias("doc_words"),
                  F.least(F.sum("words"), F.max("first_words")).alias("both"), F.max("first_words").alias("first_words"))
             .withColumn("copy", F.col("both") > max_share * (F.col("doc_words") + F.col("first_words") - F.col("both")))
-            .groupBy("_id").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("_at"), F.sum("words").alias("_words"),
+            .groupBy("_id", "_version").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("_at"), F.sum("words").alias("_words"),
                                 F.max("copy").alias("_copy")))
     changed = F.col("_at").isNotNull() & (~F.col("_copy") | (F.col("_words") <= max_share * n_words(F.col("text"))))
     left = let(_lines(F.col("text")), lambda given: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(given) - 1), F.col("_at")), lambda i: F.get(given, i)), "\n"))
-    return (docs.join(gone, F.col("doc_id") == F.col("_id"), "left").withColumn("_changed", changed)
+    return (docs.join(gone, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left").withColumn("_changed", changed)
             .withColumns({"text": F.when(F.col("_changed"), left).otherwise(F.col("text")),
                           "removed_lines": F.when(F.col("_changed"), F.size("_at")).otherwise(0),
                           "removed_words": F.when(F.col("_changed"), F.col("_words")).otherwise(0)})
-            .drop("_id", "_at", "_words", "_copy", "_changed"))
+            .drop("_id", "_version", "_at", "_words", "_copy", "_changed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

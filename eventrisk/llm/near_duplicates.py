@@ -46,6 +46,7 @@ ROUNDS = 2
 LEAST_AGREEMENT = 0.55   # of sketched tokens; sets of 0.8 similarity fall below it once in 100,000
 STAR_LOT = 500           # partners confirmed against one document in a task
 BROADCAST_IDS = 4_000_000  # up to so many ids are broadcast to pick texts (8 bytes each); more are joined by a shuffle
+SLICE_BYTES = 1 << 19    # of text whose shingles a task holds at once
 _U = np.uint64
 _FIRST_BITS = sum(1 << 3 * k for k in range(TREES * LEVELS // 2))
 
@@ -59,7 +60,7 @@ def _sets(texts: pa.Array, size: int) -> tuple[list[np.ndarray], np.ndarray, np.
 def _signed(batches: Iterator[pa.RecordBatch], size: int, functions: int) -> Iterator[pa.RecordBatch]:
     factors = mix(np.arange(1, functions + 1, dtype=_U)) | _U(1)
     for batch in batches:
-        for lo, hi in slices(batch.column(1)):
+        for lo, hi in slices(batch.column(1), SLICE_BYTES):
             sets, runs, bounds = _sets(batch.column(1).slice(lo, hi - lo), size)
             filled = np.flatnonzero(np.diff(bounds))
             tokens = np.zeros((hi - lo, functions), np.uint32)
@@ -90,7 +91,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
     """Links among rows sorted by lot, each lot's first row being the document the others are compared with."""
     lot, first, first_set = None, None, None
     for batch in batches:
-        for lo, hi in slices(batch.column("text")):
+        for lo, hi in slices(batch.column("text"), SLICE_BYTES):
             part = batch.slice(lo, hi - lo)
             a, b = [], []
             for key, doc, own in zip(zip(part["center"].to_pylist(), part["lot"].to_pylist()), part["doc"].to_pylist(),
@@ -140,8 +141,9 @@ def candidate_pairs(members: DataFrame, scratch: Scratch, trees: int = TREES, le
     """Pairs of alike documents that meet in a small node or with the first member of a large one, and the large nodes.
 
     The pairs are ``a`` < ``b`` and ``agree``, the share of their minwise
-    tokens that seem equal. The large nodes have a ``row`` for each member of
-    a ``node``, its size ``n`` and whether it is ``full``, that is, not split further.
+    tokens that seem equal. The second table has a ``row`` for each member of
+    large nodes and its ``nodes``, at most one a tree and level: each ``node`` and
+    whether it is ``full``, that is, not split further.
     """
     branches = F.array(*[F.struct(F.lit(t).alias("tree"), F.slice("minwise", t * levels + 1, levels).alias("tokens"))
                          for t in range(trees)])
@@ -157,11 +159,18 @@ def candidate_pairs(members: DataFrame, scratch: Scratch, trees: int = TREES, le
         first = large.groupBy("node").agg(F.min("row").alias("a"))
         found.append(large.join(first, "node").withColumnRenamed("row", "b").filter(
             (F.col("a.doc") < F.col("b.doc")) & _alike(F.col("a"), F.col("b"))))
-        crowded.append(large.select("node", "n", "row", F.lit(depth == levels).alias("full")))
+        crowded.append(large.select("row", F.struct("node", F.lit(depth == levels).alias("full")).alias("at")))
         rest = large.select("row", "branch")
     pairs = functools.reduce(DataFrame.unionByName, [f.select("a", "b") for f in found]).select(
         F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), agreement(F.col("a"), F.col("b")).alias("agree")).distinct()
-    return pairs, functools.reduce(DataFrame.unionByName, crowded)
+    places = functools.reduce(DataFrame.unionByName, crowded).groupBy("row").agg(F.collect_list("at").alias("nodes"))
+    return pairs, places
+
+
+def _members(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of each large ``node``, a ``row`` with its ``group``; groups are looked up once a document."""
+    row = F.struct("row.*", F.coalesce("component", "row.doc").alias("group")).alias("row")
+    return crowded.join(groups, F.col("row.doc") == F.col("id"), "left").select(row, F.inline("nodes"))
 
 
 def pairs_between_groups(crowded: DataFrame, groups: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
@@ -169,8 +178,7 @@ def pairs_between_groups(crowded: DataFrame, groups: DataFrame, seed: int, scrat
 
     ``groups`` gives the ``component`` of linked ids.
     """
-    row = F.struct("row.*", F.coalesce("component", "row.doc").alias("group"))
-    members = scratch.keep(crowded.join(groups, F.col("row.doc") == F.col("id"), "left").select("node", row.alias("row")))
+    members = scratch.keep(_members(crowded, groups).drop("full"))
     drawn = [F.min_by("row", F.xxhash64("row.doc", "node", F.lit(seed * PIVOTS + k))) for k in range(PIVOTS)]
     # A node whose members are one group already has nothing left to link.
     pivots = members.groupBy("node").agg(
@@ -183,7 +191,7 @@ def pairs_between_groups(crowded: DataFrame, groups: DataFrame, seed: int, scrat
 
 def _listed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lo, hi in slices(batch["text"]):
+        for lo, hi in slices(batch["text"], SLICE_BYTES):
             part = batch.slice(lo, hi - lo)
             sets = _sets(part["text"], size)[0]
             ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
@@ -200,8 +208,7 @@ def pairs_by_rare_shingles(crowded: DataFrame, groups: DataFrame, docs: DataFram
     common. So only a set's first shingles are looked up, and the smaller set
     of a pair needs fewer (its ``leads``) than the larger.
     """
-    group = F.coalesce("component", "row.doc").alias("group")
-    members = scratch.keep(crowded.filter("full").join(groups, F.col("row.doc") == F.col("id"), "left").select("node", "row.*", group))
+    members = scratch.keep(_members(crowded, groups).filter("full").select("node", "row.*"))
     apart = members.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     members = scratch.keep(members.join(apart, "node").select("doc", "sketch_1", "sketch_2", "group").distinct())
     sets = scratch.keep(_texts_of(members.select("doc"), docs, scratch).select("doc", "text").mapInArrow(
@@ -253,8 +260,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = SIMI
         classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id")
     members = scratch.keep(members)
 
-    pairs, crowded = candidate_pairs(members, scratch)
-    pairs = scratch.keep(pairs)
+    pairs, crowded = map(scratch.keep, candidate_pairs(members, scratch))
     docs = docs.filter(F.col("doc_id").isNotNull())
 
     # First each document's link to its smallest likely partner; then only pairs that this left apart.

@@ -81,14 +81,14 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows holding about ``SLICE_BYTES`` of text, in order, covering every row."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows holding about ``size`` bytes of text, in order, covering every row."""
     if not len(texts):
         return
     _, offsets = utf8(texts)
     lo = 0
     while lo < len(texts):
-        hi = int(np.searchsorted(offsets, offsets[lo] + SLICE_BYTES, "right")) - 1
+        hi = int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1
         hi = min(max(hi, lo + 1), len(texts))
         yield lo, hi
         lo = hi

@@ -70,5 +70,15 @@ def test_pages_put_together_from_several_lose_their_lines(spark):
     assert (got[31].text, got[31].removed_lines) == ("few own words", 9)
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    line = lambda k: f"the shared line with number {k}"
+    rows = [(i, f"{line(0)}\nowned by {i} alone in full", f"s{i}", "", "") for i in range(5)]
+    rows += [(9, f"a unique first line here\n{line(0)}\nand a last one too", "a", "", ""),
+             (9, f"{line(0)}\nanother unique line of it\nand yet one more line", "b", "", "")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows + rows[-1:], SCHEMA)).collect()
+    second = "another unique line of it\nand yet one more line"
+    assert sorted(r.text for r in got if r.doc_id == 9) == ["a unique first line here\nand a last one too", second, second]
+
+
 def test_empty_table(spark):
     assert lines.remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
