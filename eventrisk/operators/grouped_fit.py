@@ -36,12 +36,13 @@ def _normal_equations(data: DataFrame, group: str, label: str, features: list[st
         eta = sum((F.col(f"_b{j}") * x for j, x in enumerate(xs)), F.lit(0.0))
         mu = 1 / (1 + F.exp(-eta))
         weight, deviance = binomial_weight(eta), -2 * log_likelihood(y, eta)
-    response = weight * eta + (y - mu)
     k = len(xs)
-    return data.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(y).alias("positives"), F.sum(deviance).alias("deviance"),
-        *[F.sum(weight * xs[i] * xs[j]).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)],
-        *[F.sum(response * xs[i]).alias(f"z{i}") for i in range(k)])
+    rows = data.select(group, y.alias("_y"), deviance.alias("_dev"), weight.alias("_w"), (weight * eta + (y - mu)).alias("_z"),
+                       *[x.alias(f"_x{i}") for i, x in enumerate(xs)])
+    return rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_y").alias("positives"), F.sum("_dev").alias("deviance"),
+        *[F.sum(F.col("_w") * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)],
+        *[F.sum(F.col("_z") * F.col(f"_x{i}")).alias(f"z{i}") for i in range(k)])
 
 
 def _solver(group: str, k: int, first: bool, last: bool, tol: float):
@@ -89,7 +90,8 @@ def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_i
 
     One row per group: ``n`` complete rows, ``status``, ``coefficients``
     (intercept first), ``std_errors``, ``deviance`` and ``iterations``. Rows with
-    a NULL group, label or feature are left out. A group without a unique finite
+    a NULL group, label or feature are left out. Every pass reads ``df`` anew, so
+    pass a stored table. A group without a unique finite
     estimate says so in ``status`` (``single class``, ``collinear``,
     ``separable``, ``no convergence``) and has no coefficients; the others go on.
     """

@@ -309,7 +309,7 @@ def station_region_fire_model(spark: SparkSession, input_dir: str) -> DataFrame:
     z = rows.join(F.broadcast(moments), "region", "inner").select(
         "region", "hasfire", *[F.try_divide(F.col(m) - F.col(f"_m_{m}"), F.col(f"_s_{m}")).alias(f"cs_{m}")
                                for m in raw])
-    fits = fit_groups(z, "region", "hasfire", MODEL_FEATURES)
+    fits = fit_groups(z.checkpoint(), "region", "hasfire", MODEL_FEATURES)
     names = F.array(*[F.lit(n) for n in ("intercept", *raw)])
     return fits.select("region", F.posexplode(names).alias("at", "term"), "coefficients", "std_errors", "n", "status").select(
         "region", "term", F.get("coefficients", "at").alias("estimate"), F.get("std_errors", "at").alias("std_error"),
