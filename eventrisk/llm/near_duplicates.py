@@ -220,9 +220,11 @@ def pairs_by_rare_shingles(crowded: DataFrame, groups: DataFrame, docs: DataFram
     # Shingles of one document alone come first in the order, but match nothing.
     alone = F.col("n") - F.size("shared")
     first = F.greatest(F.floor(F.col("n") * (100 - percent) / 100) - alone + 1, F.lit(0)).cast("int")
-    rows = ordered.select("doc", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "s")).select(
-        "doc", "n", F.col("s.token").alias("token"), (F.col("n") - F.col("alone") - F.col("at")).alias("left"))
-    rows = scratch.keep(rows.withColumn("leads", (100 + percent) * F.col("left") >= 2 * percent * F.col("n")).join(members, "doc"))
+    about = ["doc", "sketch_1", "sketch_2", "group", "n"]
+    rows = ordered.join(members, "doc").select(
+        *about, alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "s")).select(
+        *about, F.col("s.token").alias("token"), (F.col("n") - F.col("alone") - F.col("at")).alias("left"))
+    rows = scratch.keep(rows.withColumn("leads", (100 + percent) * F.col("left") >= 2 * percent * F.col("n")))
     # Every pair has a member outside the token's largest group, so that group is never paired with itself.
     largest = (rows.groupBy("token", "group").agg(F.count(F.lit(1)).alias("docs"), F.max("leads").alias("leads"))
                .groupBy("token").agg(F.max_by("group", "docs").alias("largest"), F.count(F.lit(1)).alias("groups"), F.max("leads").alias("leads"))
