@@ -32,7 +32,7 @@ def _normal_equations(data: DataFrame, group: str, label: str, features: list[st
         eta = F.log(mu / (1 - mu))
         weight, deviance = mu * (1 - mu), -2 * (y * F.log(mu) + (1 - y) * F.log(1 - mu))
     else:
-        data = data.join(current.drop("_deviance"), group)
+        data = data.join(current.select(group, *[f"_b{j}" for j in range(len(xs))]), group)
         eta = sum((F.col(f"_b{j}") * x for j, x in enumerate(xs)), F.lit(0.0))
         mu = 1 / (1 + F.exp(-eta))
         weight, deviance = binomial_weight(eta), -2 * log_likelihood(y, eta)
@@ -45,8 +45,17 @@ def _normal_equations(data: DataFrame, group: str, label: str, features: list[st
         *[F.sum(F.col("_z") * F.col(f"_x{i}")).alias(f"z{i}") for i in range(k)])
 
 
+def _names(k: int) -> list[str]:
+    return [f"_{kind}{j}" for kind in "ba" for j in range(k)]
+
+
 def _solver(group: str, k: int, first: bool, last: bool, tol: float):
-    """A function that solves a batch of groups' equations and says which fits are done, and why."""
+    """A function that solves a batch of groups' equations and says which fits are done, and why.
+
+    ``_b`` are the coefficients just tried, ``_a`` the best before them. Where the
+    new ones fit worse, the next try lies halfway back; so a few extreme rows
+    cannot throw a fit off that has a solution.
+    """
     upper = np.triu_indices(k)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,26 +74,32 @@ def _solver(group: str, k: int, first: bool, last: bool, tol: float):
             following = np.einsum("mij,mj->mi", inverse, z)
             n, positives, deviance = column("n"), column("positives"), column("deviance")
             if first:
-                shown, settled = following, np.zeros(m, bool)
+                shown = best = np.zeros((m, k))
+                least = 2 * np.log(2) * n  # the deviance without any effect
                 status = np.where((positives == 0) | (positives == n), "single class", np.where(sound, None, "collinear"))
             else:
                 shown = np.stack([column(f"_b{j}") for j in range(k)], 1)
-                settled = np.abs(deviance - column("_deviance")) < tol * (np.abs(deviance) + 0.1)
+                before, least = np.stack([column(f"_a{j}") for j in range(k)], 1), column("_deviance")
+                settled = np.abs(deviance - least) < tol * (np.abs(deviance) + 0.1)
+                worse = ~settled & ~(deviance < least)
                 endless = (np.abs(following - shown) > LARGEST_LAST_STEP * (1 + np.abs(shown))).any(1)
-                status = np.where(~sound, "collinear", np.where(settled, np.where(endless, "separable", "converged"),
-                                                               "no convergence" if last else None))
+                going = "no convergence" if last else None
+                status = np.where(worse, going, np.where(~sound, "collinear", np.where(
+                    settled, np.where(endless, "separable", "converged"), going)))
+                following = np.where(worse[:, None], (shown + before) / 2, following)
+                best, least = np.where(worse[:, None], before, shown), np.where(worse, least, deviance)
             fitted = [s == "converged" for s in status]
             errors = np.sqrt(np.clip(np.einsum("mii->mi", inverse), 0, None))
             rows = lambda values: pa.array([v.tolist() if f else None for v, f in zip(values, fitted)], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch["n"], pa.array(status.tolist(), pa.string()), rows(shown), rows(errors), batch["deviance"],
-                 *[pa.array(b) for b in following.T]],
-                [group, "n", "status", "coefficients", "std_errors", "deviance", *[f"_b{j}" for j in range(k)]])
+                [batch.column(0), batch["n"], pa.array(status.tolist(), pa.string()), rows(shown), rows(errors), pa.array(least),
+                 *[pa.array(b) for b in following.T], *[pa.array(a) for a in best.T]],
+                [group, "n", "status", "coefficients", "std_errors", "deviance", *_names(k)])
 
     return solve
 
 
-def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_iter: int = 25, tol: float = 1e-8,
+def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_iter: int = 50, tol: float = 1e-8,
                broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """A logistic fit with intercept for each value of ``group``.
 
@@ -99,7 +114,7 @@ def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_i
     k = len(features) + 1
     kind = df.schema[group].dataType.simpleString()
     schema = (f"`{group}` {kind}, n long, status string, coefficients array<double>, std_errors array<double>, deviance double, "
-              + ", ".join(f"_b{j} double" for j in range(k)))
+              + ", ".join(f"{c} double" for c in _names(k)))
     current, done = None, []
     for iteration in range(max_iter + 1):
         sums = _normal_equations(data, group, label, features, current)
@@ -109,7 +124,7 @@ def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_i
         done.append(solved.filter(F.col("status").isNotNull()).select(
             group, "n", "status", "coefficients", "std_errors", F.when(F.col("status") == "converged", F.col("deviance")).alias("deviance"),
             F.lit(iteration).alias("iterations")))
-        current = solved.filter(F.col("status").isNull()).select(group, F.col("deviance").alias("_deviance"), *[f"_b{j}" for j in range(k)])
+        current = solved.filter(F.col("status").isNull()).select(group, F.col("deviance").alias("_deviance"), *_names(k))
         waiting = current.count()
         if not waiting:
             break

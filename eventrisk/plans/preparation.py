@@ -135,6 +135,18 @@ def fill_weather_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return wf.store.save(fill_gaps(wf.current_weather, wf.read("weather_forecasts")), "filled_weather")
 
 
+def assemble_history(archive: DataFrame, recent: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Two overlapping extracts as one history, brought up to date by reading id from later revisions.
+
+    Rows that are in both extracts are kept once. A revised reading takes the
+    revision's measures and ``qc_flag``, NULLs too, and keeps its other columns as
+    first delivered; ``revised`` marks it. ``revisions`` holds each id at most once.
+    """
+    history = relational.union_distinct(archive, recent)
+    updated = relational.update_from(history, revisions.withColumn("revised", F.lit(True)), "id", [*MEASURES, "qc_flag", "revised"])
+    return updated.withColumn("revised", F.coalesce("revised", F.lit(False)))
+
+
 def build_non_fire_weather(spark: SparkSession, input_dir: str) -> DataFrame:
     """Readings on other days, padded to the fire-weather columns (hasfire 0)."""
     return FireWorkflow(spark, input_dir).non_fire_weather

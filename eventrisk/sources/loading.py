@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,60 +44,71 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return read_declared(spark, f"{input_dir.rstrip('/')}/{table}.parquet", schema, table)
 
 
-# Text layout of a tab-separated extract: one header line, ``\N`` for NULL,
-# ``""`` for an empty string (an unquoted empty field reads as NULL),
-# timestamps with up to six fraction digits, nested values as JSON text.
-EXTRACT_OPTIONS = {
-    "sep": "\t",
-    "header": "true",
-    "nullValue": "\\N",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "dateFormat": "yyyy-MM-dd",
-    "escape": "\\",
-    # Padded names are data: keep leading and trailing blanks as they are.
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Text layout of an extract: one header line, then a line for each row with its
+# fields parted by tabs; \N for NULL, nothing for an empty string, timestamps with up
+# to six fraction digits, nested values as JSON. Tabs, line feeds, carriage returns
+# and backslashes inside strings are written as \t, \n, \r and \\.
+NULL_FIELD = "\\N"
+ESCAPES = {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
 
 
 def _nested(dt: T.DataType) -> bool:
     return isinstance(dt, (T.StructType, T.ArrayType, T.MapType))
 
 
+def _unescaped(field: Column) -> Column:
+    """The string that was written; a backslash pair is set aside first, so it starts no other escape."""
+    text = F.replace(field, F.lit("\\\\"), F.lit("\x00"))
+    for raw, written in list(ESCAPES.items())[1:]:
+        text = F.replace(text, F.lit(written), F.lit(raw))
+    return F.replace(text, F.lit("\x00"), F.lit("\\"))
+
+
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load tab-separated text files into a typed table.
 
-    The declared schema is applied while parsing; a line with the wrong number
-    of fields or an unparsable value fails the load (``FAILFAST``) rather than
-    becoming a row of NULLs. Nested columns (geometry, model terms) are JSON
-    text in the extract and are parsed with the declared type; a malformed
-    JSON value also fails the load.
+    A line with the wrong number of fields or a value that is not of its declared
+    type fails the load, also if only the rows are counted. Malformed JSON in a
+    nested column fails when the column is read.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) if _nested(f.dataType) else f
-                                for f in schema.fields])
-    reader = spark.read.schema(text_schema).option("mode", "FAILFAST")
-    reader = reader.option("enforceSchema", "false")
-    for key, value in EXTRACT_OPTIONS.items():
-        reader = reader.option(key, value)
-    df = reader.csv(path)
+    header = "\t".join(schema.fieldNames())
+    lines = spark.read.text(path).filter(F.col("value") != header)
+    n = len(schema.fields)
+    fields = F.split("value", "\t", -1)
+    given = lambda i: F.when(F.get("_fields", F.lit(i)) != NULL_FIELD, F.get("_fields", F.lit(i)))
+    typed = [(i, f) for i, f in enumerate(schema.fields) if not _nested(f.dataType) and f.dataType != T.StringType()]
+    unreadable = F.lit(False)
+    for i, f in typed:
+        unreadable = unreadable | (given(i).isNotNull() & given(i).try_cast(f.dataType).isNull())
+    # A filter is evaluated whichever columns are asked for.
+    fail = lambda why: F.raise_error(F.concat(F.lit(why), F.left("value", F.lit(200)))).cast("boolean")
+    rows = lines.withColumn("_fields", fields).filter(
+        F.when(F.size("_fields") != n, fail(f"line does not have {n} fields: "))
+        .when(unreadable, fail("line has a value of the wrong type: ")).otherwise(True))
     cols = []
-    for f in schema.fields:
+    for i, f in enumerate(schema.fields):
         if _nested(f.dataType):
-            cols.append(F.from_json(F.col(f.name), f.dataType, {"mode": "FAILFAST"}).alias(f.name))
+            value = F.from_json(_unescaped(given(i)), f.dataType, {"mode": "FAILFAST"})
         else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+            value = _unescaped(given(i)) if f.dataType == T.StringType() else given(i).try_cast(f.dataType)
+        cols.append(value.alias(f.name))
+    return rows.select(*cols)
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
     """Write a table as tab-separated text in the layout :func:`load_delimited` reads."""
-    flat = df.select(*[F.to_json(F.col(f.name)).alias(f.name) if _nested(f.dataType) else F.col(f.name)
-                       for f in df.schema.fields])
-    writer = flat.write.mode("errorifexists")
-    for key, value in EXTRACT_OPTIONS.items():
-        writer = writer.option(key, value)
-    writer.csv(path)
+    def field(f: T.StructField) -> Column:
+        text = F.to_json(F.col(f.name)) if _nested(f.dataType) else F.col(f.name).cast("string")
+        if _nested(f.dataType) or f.dataType == T.StringType():
+            for raw, written in ESCAPES.items():
+                text = F.replace(text, F.lit(raw), F.lit(written))
+        return F.coalesce(text, F.lit(NULL_FIELD))
+
+    line = F.concat_ws("\t", *[field(f) for f in df.schema.fields])
+    # One column of ready-made lines; its name becomes each file's header.
+    (df.select(line.alias("\t".join(df.columns))).write.mode("errorifexists")
+     .options(header="true", sep="\x01", quote="", escapeQuotes="false", ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false").csv(path))
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:

@@ -119,3 +119,16 @@ def test_any_number_of_groups(spark):
         assert few[r.g].status == r.status and few[r.g].n == r.n == 40
         if r.coefficients:
             assert few[r.g].coefficients == pytest.approx(r.coefficients, abs=1e-9)
+
+
+def test_extreme_rows_do_not_throw_a_fit_off(spark):
+    """Sentinels make plain reweighting jump past the solution; halving the step finds it."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=600)
+    y = (rng.random(600) < 1 / (1 + np.exp(-1.5 * x))).astype(float)
+    x[:3], y[:3] = [-600.0, -600.0, -550.0], [1, 0, 0]
+    got = fit_groups(spark.createDataFrame([(1, float(a), int(b)) for a, b in zip(x, y)], "g int, x double, y int"), "g", "y", ["x"]).first()
+    b = np.array(got.coefficients)
+    p = 1 / (1 + np.exp(-(b[0] + b[1] * x)))
+    assert got.status == "converged"
+    assert abs((y - p).sum()) < 1e-3 and abs(((y - p) * x).sum()) < 0.1  # the slope of the likelihood

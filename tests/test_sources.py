@@ -44,16 +44,37 @@ def test_extract_round_trip_keeps_empty_strings_and_nulls(spark, scratch):
 def test_malformed_line_fails_the_load(spark, scratch):
     # Made-up extract: the second data line has a field too few.
     header = "\t".join(WEATHER_OBS.fieldNames())
-    good = "1\t10\t2020-01-01 00:00:00\t" + "\t".join(["1.0"] * 9) + "\t\"\"\t2020-01-02 00:00:00"
-    bad = "2\t10\t2020-01-01 00:00:00\t" + "\t".join(["1.0"] * 8) + "\t\"\"\t2020-01-02 00:00:00"
+    good = "1\t10\t2020-01-01 00:00:00\t" + "\t".join(["1.0"] * 9) + "\t\t2020-01-02 00:00:00"
+    bad = "2\t10\t2020-01-01 00:00:00\t" + "\t".join(["1.0"] * 8) + "\t\t2020-01-02 00:00:00"
     with open(f"{scratch}/e.tsv", "w") as fh:
         fh.write("\n".join([header, good, bad]) + "\n")
-    with pytest.raises(Exception):
-        loading.load_delimited(spark, f"{scratch}/e.tsv", WEATHER_OBS).collect()
+    for action in ("collect", "count"):
+        with pytest.raises(Exception, match="14 fields"):
+            getattr(loading.load_delimited(spark, f"{scratch}/e.tsv", WEATHER_OBS), action)()
     with open(f"{scratch}/f.tsv", "w") as fh:
         fh.write("\n".join([header, good.replace("\t1.0\t", "\tabc\t", 1)]) + "\n")
-    with pytest.raises(Exception):
-        loading.load_delimited(spark, f"{scratch}/f.tsv", WEATHER_OBS).collect()
+    for action in ("collect", "count"):
+        with pytest.raises(Exception, match="wrong type"):
+            getattr(loading.load_delimited(spark, f"{scratch}/f.tsv", WEATHER_OBS), action)()
+
+
+def test_bare_empty_field_is_an_empty_string(spark, scratch):
+    # Made-up extract, as another program would write it.
+    header = "\t".join(WEATHER_OBS.fieldNames())
+    lines = ["7\t10\t2020-01-01 00:00:00.25\t" + "\t".join(["\\N"] * 8) + f"\t0.1\t{flag}\t2020-01-02 00:00:00" for flag in ("", "M", "\\N")]
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.tsv", "w") as fh:
+            fh.write("\n".join([header, *lines]) + "\n")
+    rows = loading.load_delimited(spark, f"{scratch}/*.tsv", WEATHER_OBS).collect()
+    assert sorted(r.qc_flag for r in rows if r.qc_flag is not None) == ["", "", "M", "M"] and len(rows) == 6
+    assert {(r.precip, r.rh_min, r.date_time) for r in rows} == {(None, 0.1, dt.datetime(2020, 1, 1, 0, 0, 0, 250000))}
+
+
+def test_strings_with_tabs_and_backslashes_survive(spark, scratch):
+    odd = ["a\tb", "\\N", "\\", "\\t", "a\nb\\\\n", " padded ", '"quoted"', "", None, "\\\t", "é,;\r"]
+    df = spark.createDataFrame([(i, v, [v]) for i, v in enumerate(odd)], "id int, v string, vs array<string>")
+    loading.write_delimited(df, f"{scratch}/odd")
+    assert sorted(loading.load_delimited(spark, f"{scratch}/odd", df.schema).collect()) == sorted(df.collect())
 
 
 def test_key_violations(spark):
