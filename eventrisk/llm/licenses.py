@@ -1,12 +1,15 @@
 """Find the licence of each file from its own notices or those of its folders.
 
-Every line of a file is compared with licence templates by the cosine of sparse
-TF-IDF vectors. A file without a notice of its own inherits the licence file of
-its nearest ancestor folder.
+Passages of a file -- its sentences, lines and paragraphs, and a licence file as a
+whole -- are compared with licence texts by the cosine of sparse TF-IDF vectors.
+A file without a notice of its own inherits the licence file of its nearest
+ancestor folder.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +18,45 @@ from eventrisk.llm.tables import Scratch
 LEAST_COSINE = 0.7
 LICENSE_FILES = ("license", "licence", "copying", "notice")
 
-# Usual short notices by SPDX identifier.
+_GNU = "GNU {0}General Public License, version {1}"
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public "
+    "License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.")
+_GNU_TITLES = {"GPL-2.0": ("", "2", "June 1991"), "GPL-3.0": ("", "3", "29 June 2007"), "LGPL-2.1": ("Lesser ", "2.1", "February 1999"),
+               "LGPL-3.0": ("Lesser ", "3", "29 June 2007"), "AGPL-3.0": ("Affero ", "3", "19 November 2007")}
+
+# Titles, usual short notices and opening or granting paragraphs by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "LicenseRef-proprietary": "All rights reserved",
+    "Apache-2.0": [
+        "Apache License, Version 2.0, January 2004", "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "MIT": [
+        "MIT License", "Released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions"],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License", "Use of this source code is governed by a BSD-style license",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "LicenseRef-proprietary": ["All rights reserved"],
+    **{name: [_GNU.format(kind, version), f"GNU {kind}General Public License, Version {version}, {date}",
+              f"This work is licensed under the {_GNU.format(kind, version)}", _GNU_HEADER.format(kind, version)]
+       for name, (kind, version, date) in _GNU_TITLES.items()},
 }
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+    """Words and numbers in lower case. A version is one term with its number, so versions stay apart."""
+    plain = F.regexp_replace(F.lower(text), r"\b(?:version|v\.?)\s*(\d+(?:\.[1-9]\d*)?)(?:\.0)?\b", "version-$1")
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
 def _folder(path: Column) -> Column:
@@ -38,38 +64,66 @@ def _folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def match_notices(files: DataFrame, templates: dict[str, str], least_cosine: float, scratch: Scratch) -> DataFrame:
+def _is_license_file(path: Column) -> Column:
+    return F.lower(F.regexp_extract(path, r"([^/.]*)[^/]*$", 1)).isin(*LICENSE_FILES)
+
+
+def _passages(path: Column, text: Column) -> Column:
+    """What may be a notice: each line, each sentence of it, each paragraph, and all of a licence file."""
+    lines = F.split(text, "\n")
+    sentences = F.split(text, r"\n|(?<=\p{L}{3}[.;!?])\s+")
+    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
+    whole = F.when(_is_license_file(path), F.array(text)).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(lines, sentences, paragraphs, whole))
+
+
+def match_notices(files: DataFrame, templates: dict[str, list[str]], least_cosine: float, scratch: Scratch) -> DataFrame:
     """Each file's most similar notice: ``path``, ``license`` and ``similarity``, for files that have one.
 
-    A term's weight follows the share of files that have it. Only lines with a
-    term rarer than every tenth file can be similar enough to a template, so
-    the others are not taken apart.
+    A term's weight follows the share of files that have it; terms of no template
+    have the templates' mean weight. A passage can only be similar enough to a
+    template if the terms they share carry ``least_cosine`` of the template's
+    length, however common they are; the others are not taken apart.
     """
     spark = files.sparkSession
-    texts = spark.createDataFrame(sorted(templates.items()), "license string, notice string")
-    wanted = texts.select("license", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("license", "term").agg(
-        F.count(F.lit(1)).alias("times"))
-    vocabulary = sorted(r.term for r in wanted.select("term").distinct().collect())  # as small as the templates
+    texts = spark.createDataFrame([(name, f"{name}/{i}", notice) for name, notices in sorted(templates.items())
+                                   for i, notice in enumerate(notices)], "license string, template string, notice string")
+    wanted = texts.select("license", "template", F.explode(_terms(F.col("notice"))).alias("term")).groupBy(
+        "license", "template", "term").agg(F.count(F.lit(1)).alias("times")).collect()  # as small as the templates
+    vocabulary = sorted({r.term for r in wanted})
     words = F.array(*map(F.lit, vocabulary))
-    lines = files.select("path", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("at", "line")).withColumn(
-        "terms", _terms(F.col("line")))
-    common = (files.select("path", F.explode(F.array_intersect(_terms(F.coalesce("text", F.lit(""))), words)).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("files")).collect())
-    total, common = max(files.count(), 1), {r.term: r.files for r in common}
-    rare = [w for w in vocabulary if common.get(w, 0) <= 0.1 * total] or vocabulary
-    idf = spark.createDataFrame([(w, float(common.get(w, 0))) for w in vocabulary], "term string, files double").select(
-        "term", (F.log((1.0 + total) / (1 + F.col("files"))) + 1).alias("idf"))
-    weighted = wanted.join(idf, "term").withColumn("weight", F.col("times") * F.col("idf"))
-    norms = weighted.groupBy("license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    vectors = weighted.join(norms, "license").select("license", "term", (F.col("weight") / F.col("norm")).alias("share"))
-
-    likely = scratch.keep(lines.filter(F.arrays_overlap("terms", F.array(*map(F.lit, rare)))).select("path", "at", "terms"))
+    files = files.select("path", F.coalesce("text", F.lit("")).alias("text"))
+    found = files.select(F.explode(F.array_append(F.array_intersect(_terms(F.col("text")), words), F.lit(""))).alias("term"))
+    counts = {r.term: r["count"] for r in found.groupBy("term").count().collect()}
+    total = counts.get("", 0)  # every file adds one empty term
+    weights = spark.createDataFrame([(w, float(counts.get(w, 0))) for w in vocabulary], "term string, files double").select(
+        "term", (F.log((1.0 + total) / (1 + F.col("files"))) + 1).alias("idf")).collect()
+    idf = {r.term: r.idf for r in weights}
+    usual = sum(idf.values()) / len(idf)
+
+    vectors: dict[tuple[str, str], dict[str, float]] = {}
+    for r in wanted:
+        vectors.setdefault((r.license, r.template), {})[r.term] = r.times * idf[r.term]
+    shares = [(name, template, term, w / sum(x * x for x in vector.values()) ** 0.5)
+              for (name, template), vector in vectors.items() for term, w in vector.items()]
+    # For each term what it carries of each template's squared length, in one array.
+    order = {key: i for i, key in enumerate(vectors)}
+    carried = {w: [0.0] * len(order) for w in vocabulary}
+    for name, template, term, share in shares:
+        carried[term][order[name, template]] = share * share
+    table = F.from_json(F.lit(json.dumps(carried)), "map<string, array<double>>")
+    sums = F.aggregate("known", F.array_repeat(F.lit(0.0), len(order)), lambda total, term: F.zip_with(
+        total, F.element_at(table, term), lambda a, b: a + b))
+
+    passages = files.select("path", F.posexplode(_passages(F.col("path"), F.col("text"))).alias("at", "passage")).withColumn(
+        "terms", _terms(F.col("passage"))).withColumn("known", F.array_intersect("terms", words))
+    likely = scratch.keep(passages.filter((F.size("known") > 0) & (F.array_max(sums) >= least_cosine ** 2 - 1e-9)).select("path", "at", "terms"))
+    known = spark.createDataFrame(sorted(idf.items()), "term string, idf double")
+    templates_by_term = spark.createDataFrame(shares, "license string, template string, term string, share double")
     counted = likely.select("path", "at", F.explode("terms").alias("term")).groupBy("path", "at", "term").agg(
-        F.count(F.lit(1)).alias("n")).join(F.broadcast(idf), "term", "left")
-    # A term of no template weighs as much as one found in no file.
-    counted = counted.withColumn("weight", F.col("n") * F.coalesce("idf", F.log(F.lit(1.0 + total)) + 1))
+        F.count(F.lit(1)).alias("n")).join(F.broadcast(known), "term", "left").withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(usual)))
     lengths = counted.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    cosines = (counted.join(F.broadcast(vectors), "term").groupBy("path", "at", "license")
+    cosines = (counted.join(F.broadcast(templates_by_term), "term").groupBy("path", "at", "license", "template")
                .agg(F.sum(F.col("weight") * F.col("share")).alias("dot")).join(lengths, ["path", "at"])
                .select("path", "license", (F.col("dot") / F.col("norm")).alias("similarity")))
     best = F.max(F.struct(F.round("similarity", 9).alias("similarity"), "license"))
@@ -77,7 +131,7 @@ def match_notices(files: DataFrame, templates: dict[str, str], least_cosine: flo
             .select("path", "best.license", "best.similarity"))
 
 
-def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, least_cosine: float = LEAST_COSINE) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """The licence of each file: ``path``, ``license``, ``similarity`` and ``found_in``.
 
     ``files`` needs ``path`` (parts joined by '/') and ``text``; other columns
@@ -85,13 +139,12 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, lea
     inherits from, the first by name if a folder has several; all three are
     null for a file with neither. Of equally similar templates the last by name
     counts. Null texts have no notice; a null path inherits nothing. Repeated
-    rows are returned as often as they occur.
+    rows are returned as often as they occur; rows that share a path count as one file.
     """
     scratch = Scratch(files.sparkSession, "licenses")
     files = files.select("path", "text")
     own = scratch.keep(match_notices(files, templates or TEMPLATES, least_cosine, scratch))
-    name = F.lower(F.regexp_extract("path", r"([^/.]*)[^/]*$", 1))
-    by_folder = own.filter(name.isin(*LICENSE_FILES)).groupBy(_folder(F.col("path")).alias("ancestor")).agg(
+    by_folder = own.filter(_is_license_file(F.col("path"))).groupBy(_folder(F.col("path")).alias("ancestor")).agg(
         F.min(F.struct("path", "license", "similarity")).alias("given"))
     # Folders climb to their ancestors, not files, so a folder full of files is one row.
     folders = files.select(_folder(F.col("path")).alias("folder")).distinct().filter(F.col("folder").isNotNull())
