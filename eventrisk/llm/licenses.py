@@ -8,8 +8,6 @@ ancestor folder.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +81,8 @@ def match_notices(files: DataFrame, templates: dict[str, list[str]], least_cosin
     A term's weight follows the share of files that have it; terms of no template
     have the templates' mean weight. A passage can only be similar enough to a
     template if the terms they share carry ``least_cosine`` of the template's
-    length, however common they are; the others are not taken apart.
+    length. So it must hold one of the template's heaviest terms, however common
+    that is among the files; passages without any are not taken apart.
     """
     spark = files.sparkSession
     texts = spark.createDataFrame([(name, f"{name}/{i}", notice) for name, notices in sorted(templates.items())
@@ -106,18 +105,18 @@ def match_notices(files: DataFrame, templates: dict[str, list[str]], least_cosin
         vectors.setdefault((r.license, r.template), {})[r.term] = r.times * idf[r.term]
     shares = [(name, template, term, w / sum(x * x for x in vector.values()) ** 0.5)
               for (name, template), vector in vectors.items() for term, w in vector.items()]
-    # For each term what it carries of each template's squared length, in one array.
-    order = {key: i for i, key in enumerate(vectors)}
-    carried = {w: [0.0] * len(order) for w in vocabulary}
-    for name, template, term, share in shares:
-        carried[term][order[name, template]] = share * share
-    table = F.from_json(F.lit(json.dumps(carried)), "map<string, array<double>>")
-    sums = F.aggregate("known", F.array_repeat(F.lit(0.0), len(order)), lambda total, term: F.zip_with(
-        total, F.element_at(table, term), lambda a, b: a + b))
-
-    passages = files.select("path", F.posexplode(_passages(F.col("path"), F.col("text"))).alias("at", "passage")).withColumn(
-        "terms", _terms(F.col("passage"))).withColumn("known", F.array_intersect("terms", words))
-    likely = scratch.keep(passages.filter((F.size("known") > 0) & (F.array_max(sums) >= least_cosine ** 2 - 1e-9)).select("path", "at", "terms"))
+    # The lightest terms of a template that together stay below the least cosine cannot make a match alone.
+    telling = set()
+    for name, vector in vectors.items():
+        left = least_cosine ** 2 * sum(x * x for x in vector.values()) * (1 - 1e-9)
+        for term, weight in sorted(vector.items(), key=lambda x: (x[1], x[0])):
+            left -= weight * weight
+            if left <= 0:
+                telling.add(term)
+    told = lambda terms: F.arrays_overlap(terms, F.array(*map(F.lit, sorted(telling))))
+
+    passages = files.filter(told(_terms(F.col("text")))).select("path", F.posexplode(_passages(F.col("path"), F.col("text"))).alias("at", "passage"))
+    likely = scratch.keep(passages.withColumn("terms", _terms(F.col("passage"))).filter(told(F.col("terms"))).select("path", "at", "terms"))
     known = spark.createDataFrame(sorted(idf.items()), "term string, idf double")
     templates_by_term = spark.createDataFrame(shares, "license string, template string, term string, share double")
     counted = likely.select("path", "at", F.explode("terms").alias("term")).groupBy("path", "at", "term").agg(
