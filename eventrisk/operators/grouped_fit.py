@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import binomial_weight, log_likelihood
+from eventrisk.operators.glm import LARGEST_LAST_STEP, MAX_TRIES, STEP_KEPT
 
 BROADCAST_GROUPS = 100_000   # coefficient rows sent to every executor; more are joined by a shuffle
 LARGEST_CONDITION = 1e12     # of the scaled normal equations; beyond it predictors are collinear
-LARGEST_LAST_STEP = 1e-3     # coefficients that still move by such a share after the fit has settled grow for ever
 
 
 def _normal_equations(data: DataFrame, group: str, label: str, features: list[str], current: DataFrame | None) -> DataFrame:
@@ -53,7 +53,7 @@ def _solver(group: str, k: int, first: bool, last: bool, tol: float):
     """A function that solves a batch of groups' equations and says which fits are done, and why.
 
     ``_b`` are the coefficients just tried, ``_a`` the best before them. Where the
-    new ones fit worse, the next try lies halfway back; so a few extreme rows
+    new ones fit worse, the next try lies most of the way back; so a few extreme rows
     cannot throw a fit off that has a solution.
     """
     upper = np.triu_indices(k)
@@ -86,7 +86,7 @@ def _solver(group: str, k: int, first: bool, last: bool, tol: float):
                 going = "no convergence" if last else None
                 status = np.where(worse, going, np.where(~sound, "collinear", np.where(
                     settled, np.where(endless, "separable", "converged"), going)))
-                following = np.where(worse[:, None], (shown + before) / 2, following)
+                following = np.where(worse[:, None], before + STEP_KEPT * (shown - before), following)
                 best, least = np.where(worse[:, None], before, shown), np.where(worse, least, deviance)
             fitted = [s == "converged" for s in status]
             errors = np.sqrt(np.clip(np.einsum("mii->mi", inverse), 0, None))
@@ -99,7 +99,7 @@ def _solver(group: str, k: int, first: bool, last: bool, tol: float):
     return solve
 
 
-def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_iter: int = 50, tol: float = 1e-8,
+def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_iter: int = MAX_TRIES, tol: float = 1e-8,
                broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """A logistic fit with intercept for each value of ``group``.
 

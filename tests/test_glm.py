@@ -132,3 +132,33 @@ def test_extreme_rows_do_not_throw_a_fit_off(spark):
     p = 1 / (1 + np.exp(-(b[0] + b[1] * x)))
     assert got.status == "converged"
     assert abs((y - p).sum()) < 1e-3 and abs(((y - p) * x).sum()) < 0.1  # the slope of the likelihood
+
+
+def _related_measures_with_sentinels():
+    """Two related measures, made up for the test, each once missing and delivered as an extreme value."""
+    rng = np.random.default_rng(2)
+    season = rng.normal(size=1000)
+    x = season[:, None] + 0.5 * rng.normal(size=(1000, 2))
+    y = (rng.random(1000) < 1 / (1 + np.exp(-2 * season))).astype(int)
+    x[0, 0] = x[1, 1] = -100
+    y[:2] = rng.integers(0, 2, 2)
+    return x, y
+
+
+def test_fit_comes_back_from_steps_that_run_off(spark):
+    x, y = _related_measures_with_sentinels()
+    rows = spark.createDataFrame([(1, float(a), float(b), int(c)) for (a, b), c in zip(x, y)], "g int, a double, b double, y int")
+    fit = glm.fit_logistic(rows, "y", ["a", "b"])
+    design = np.column_stack([np.ones(1000), x])
+    p = 1 / (1 + np.exp(-design @ fit.coefficients))
+    assert np.abs(design.T @ (y - p)).max() < 0.1  # the slope of the likelihood
+    grouped = fit_groups(rows, "g", "y", ["a", "b"]).first()
+    assert grouped.coefficients == pytest.approx(fit.coefficients, abs=1e-9)
+
+
+def test_trace_reports_plain_steps_that_never_settle(spark):
+    x, y = _related_measures_with_sentinels()
+    rows = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, y)], "a double, b double, y int")
+    trace, _, n = glm.irls(rows, "y", ["a", "b"])
+    assert n == 1000 and [r.iteration for r in trace] == list(range(1, len(trace) + 1))
+    assert len(trace) > 2 and not any(r.converged for r in trace)
