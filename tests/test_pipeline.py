@@ -26,7 +26,7 @@ def _duck(wf, tables):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda r: [(v is not None, v) for v in r])
 
 
 def test_labelled_has_one_row_per_distinct_id(wf, spark):
@@ -50,6 +50,17 @@ def test_fire_weather_matches_sql(wf):
     assert wf.fire_weather.filter((F.col("geom.srid") != 3310) | (F.col("hasfire") != 1)).count() == 0
 
 
+def test_stored_tables_hold_each_days_fires_once(wf, spark):
+    wf.standardized
+    for name in ("fire_weather",):
+        stored = spark.read.parquet(wf.store.path(name))
+        assert not {"names", "geom"} & set(stored.columns)
+        whole = wf.store.read(name)
+        fires = _rows(wf.labelled.withColumn("parts", F.size("geom.parts")).join(stored, "id", "left_semi"),
+                      ["id", "names", "parts"])
+        assert _rows(whole.withColumn("parts", F.size("geom.parts")), ["id", "names", "parts"]) == fires
+
+
 def test_labels_equal_those_of_the_rows_with_fires(wf):
     assert _rows(wf.labels, ["id", "hasfire"]) == _rows(wf.labelled, ["id", "hasfire"])
 

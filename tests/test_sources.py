@@ -4,7 +4,7 @@ import pytest
 
 from eventrisk.sources import loading
 from eventrisk.sources.schemas import WEATHER_OBS
-from eventrisk.sources.store import TableExistsError, TableStore
+from eventrisk.sources.store import Shared, TableExistsError, TableStore
 
 
 def test_declared_schema_mismatch_fails(spark, scratch):
@@ -93,3 +93,16 @@ def test_extract_round_trip_with_geometry(spark, odd, scratch):
     assert back.schema.simpleString() == FIRE_PERIMETERS.simpleString()
     assert back.count() == fires.count()
     assert back.exceptAll(fires).count() == 0 and fires.exceptAll(back).count() == 0
+
+
+def test_shared_columns_follow_their_key(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.save(spark.createDataFrame([("a", "wide a"), ("b", None)], "k string, wide string"), "values")
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "none")], "id int, k string")
+    got = store.save(rows, "rows", shared=Shared("values", "k", ("wide",)))
+    want = [(1, "a", "wide a"), (2, "a", "wide a"), (3, "b", None), (4, None, None), (5, "none", None)]
+    assert sorted(tuple(r) for r in got.collect()) == want
+    assert sorted(tuple(r) for r in store.read("rows").collect()) == want
+    assert store.rows("rows").columns == ["id", "k"]
+    copy = store.save(got, "copy")  # a table of its own, with the values in it
+    assert sorted(tuple(r) for r in copy.collect()) == want == sorted(tuple(r) for r in store.read("copy").collect())
