@@ -175,7 +175,13 @@ class FireWorkflow:
     def _labelled_rows(self, ids: DataFrame, n: int) -> DataFrame:
         """Labelled rows whose id is in ``ids`` (``n`` ids, known in advance)."""
         keys = F.broadcast(ids) if n <= BROADCAST_MAX_KEYS else ids
-        return (self.labelled if self.with_fires else self.labels).join(keys, "id", "left_semi")
+        if self.with_fires:
+            self.labelled
+        return (self.store.rows("alldata") if self.with_fires else self.labels).join(keys, "id", "left_semi")
+
+    @property
+    def _shared(self) -> Shared | None:
+        return DAY_FIRES if self.with_fires else None
 
     @cached_property
     def training_sets(self) -> DataFrame:
@@ -192,8 +198,8 @@ class FireWorkflow:
         for subset, name, n in (("train", "final.analysis", n_train),
                                 ("holdout", "final.verification", self.balanced_size - n_train)):
             ids = stored.filter(F.col("subset") == subset).select("id")
-            self.store.save(self._labelled_rows(ids, n), name)
-        bad = key_violations(self.store.read("final.analysis"), "id").limit(1).collect()
+            self.store.save(self._labelled_rows(ids, n), name, shared=self._shared)
+        bad = key_violations(self.store.rows("final.analysis"), "id").limit(1).collect()
         if bad:
             raise KeyViolationError(f"final.analysis key id is NULL or repeated: {bad[0].asDict()}")
         return stored
