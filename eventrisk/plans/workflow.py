@@ -206,13 +206,14 @@ class FireWorkflow:
 
     @cached_property
     def train(self) -> DataFrame:
+        """Training readings; ``final.analysis`` read from the store has their fires as well."""
         self.training_sets
-        return self.store.read("final.analysis")
+        return self.store.rows("final.analysis")
 
     @cached_property
     def holdout(self) -> DataFrame:
         self.training_sets
-        return self.store.read("final.verification")
+        return self.store.rows("final.verification")
 
     # -- features and fit ----------------------------------------------------
     @cached_property
@@ -221,7 +222,8 @@ class FireWorkflow:
         rows = [(m, moments[m].n, moments[m].mean, moments[m].sd) for m in MEASURES]
         self.store.save(self.spark.createDataFrame(rows, "column_name string, n bigint, mean double, sd double"),
                         "final.test_moments")
-        return self.store.save(z, "final.test"), moments
+        self.store.save(z, "final.test", shared=self._shared)
+        return self.store.rows("final.test"), moments
 
     @property
     def standardized(self) -> DataFrame:

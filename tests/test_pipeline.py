@@ -52,7 +52,7 @@ def test_fire_weather_matches_sql(wf):
 
 def test_stored_tables_hold_each_days_fires_once(wf, spark):
     wf.standardized
-    for name in ("fire_weather", "alldata", "final.analysis", "final.verification"):
+    for name in ("fire_weather", "alldata", "final.analysis", "final.verification", "final.test"):
         stored = spark.read.parquet(wf.store.path(name))
         assert not {"names", "geom"} & set(stored.columns)
         whole = wf.store.read(name)
