@@ -134,13 +134,13 @@ def test_extreme_rows_do_not_throw_a_fit_off(spark):
     assert abs((y - p).sum()) < 1e-3 and abs(((y - p) * x).sum()) < 0.1  # the slope of the likelihood
 
 
-def _related_measures_with_sentinels():
+def _related_measures_with_sentinels(extreme=-100):
     """Two related measures, made up for the test, each once missing and delivered as an extreme value."""
     rng = np.random.default_rng(2)
     season = rng.normal(size=1000)
     x = season[:, None] + 0.5 * rng.normal(size=(1000, 2))
     y = (rng.random(1000) < 1 / (1 + np.exp(-2 * season))).astype(int)
-    x[0, 0] = x[1, 1] = -100
+    x[0, 0] = x[1, 1] = extreme
     y[:2] = rng.integers(0, 2, 2)
     return x, y
 
@@ -157,7 +157,7 @@ def test_fit_comes_back_from_steps_that_run_off(spark):
 
 
 def test_trace_reports_plain_steps_that_never_settle(spark):
-    x, y = _related_measures_with_sentinels()
+    x, y = _related_measures_with_sentinels(-200)
     rows = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, y)], "a double, b double, y int")
     trace, _, n = glm.irls(rows, "y", ["a", "b"])
     assert n == 1000 and [r.iteration for r in trace] == list(range(1, len(trace) + 1))
