@@ -11,8 +11,9 @@ The start, working response and stopping rule are the classic ones: start at
 ``w = mu (1 - mu)``; stop when ``|dev - dev_prev| / (|dev| + 0.1) < tol``.
 
 A few extreme rows (a missing measure delivered as -9999) can make a plain step
-jump far past the solution and never come back. A fit therefore goes most of the way
-back to its best coefficients whenever a step fits worse.
+jump far past the solution and never come back. Each pass of a fit therefore also
+finds how well shorter steps in the same direction fit, and the next pass goes back
+to the best of them if the whole step was too long.
 """
 
 from __future__ import annotations
@@ -22,16 +23,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventrisk.functions.normal import two_sided_p
-from eventrisk.functions.scoring import binomial_weight, log_likelihood
+from eventrisk.functions.scoring import binomial_weight, log_likelihood, softplus
 
 
 MAX_TRIES = 100
-STEP_KEPT = 0.2            # share of a step that is kept when the whole step fits worse
-LARGEST_LAST_STEP = 1e-3   # coefficients that still move by such a share after the fit has settled grow for ever
+SHORTER_STEPS = tuple(0.5 ** j for j in range(1, 9))   # shares of a step that are tried along with it
+WHOLE_STEP_GAIN = 0.8      # a whole step must bring this share of what the best shorter one brings
+SMALL_STEP = 1e-6          # a settled fit whose coefficients would move by no larger share is done
+LARGEST_LAST_STEP = 1e-3   # coefficients that still move by such a share, no less than before, grow for ever
 
 
 class FitError(ValueError):
@@ -91,40 +94,83 @@ class _PassSums:
     xtwx: np.ndarray
     xtwz: np.ndarray
     deviance: float
+    shorter: list[float]
 
 
-def _pass(data: DataFrame, label: str, features: list[str], beta: np.ndarray | None) -> _PassSums:
-    y = F.col(label).cast("double")
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
+def shorter_deviances(y: Column, eta: Column, eta_before: Column) -> list[Column]:
+    """A row's deviance (``y`` 0 or 1) after each of the shorter steps from ``eta_before`` towards ``eta``."""
+    sign = F.lit(1.0) - F.lit(2.0) * y
+    return [F.lit(2.0) * softplus(sign * (eta_before + F.lit(s) * (eta - eta_before))) for s in SHORTER_STEPS]
+
+
+def step_share(deviance, least, shorter, tol: float) -> np.ndarray:
+    """The share of the steps just tried that fits best, 1 where the whole step will do; one fit a row."""
+    best = np.argmin(shorter, axis=1)
+    gain = least - np.take_along_axis(shorter, best[:, None], 1)[:, 0]
+    too_long = (np.abs(deviance - least) >= tol * (np.abs(deviance) + 0.1)) & ~(least - deviance >= WHOLE_STEP_GAIN * gain)
+    return np.where(too_long, np.array(SHORTER_STEPS)[best], 1.0)
+
+
+def settled(before, shown, following, slope, deviance, least, tol: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which fits are at their end, and which of those have no finite solution; one fit a row.
+
+    ``slope`` is that of the log-likelihood at the coefficients ``shown``. Deviances
+    can settle before the coefficients do, so a fit goes on while its steps shrink.
+    """
+    close = tol * (np.abs(deviance) + 0.1)
+    share = lambda step: (np.abs(step) / (1 + np.abs(shown))).max(axis=1)
+    step, last = share(following - shown), share(shown - before)
+    flat = (np.abs(deviance - least) < close) & (((following - shown) * slope).sum(axis=1) < close)
+    done = flat & ((step <= SMALL_STEP) | (step > last / 2))
+    return done, done & (step > LARGEST_LAST_STEP)
+
+
+def _predictor(features: list[str], beta: np.ndarray) -> Column:
+    eta = F.lit(float(beta[0]))
+    for b, c in zip(beta[1:], features):
+        eta = eta + F.lit(float(b)) * F.col(c).cast("double")
+    return eta
+
+
+def _pass(data: DataFrame, label: str, features: list[str], beta: np.ndarray | None,
+          before: np.ndarray | None = None) -> _PassSums:
+    """The sums at ``beta``; with ``before`` also the deviances of shorter steps from there."""
+    k = len(features) + 1
+    # Each value is worked out once a row, in its own column, however many sums use it.
+    rows = data.select(F.col(label).cast("double").alias("y"), F.lit(1.0).alias("x0"),
+                       *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features, 1)],
+                       *[_predictor(features, b).alias(name) for name, b in (("eta", beta), ("before", before)) if b is not None])
+    y, eta, shorter = F.col("y"), F.col("eta"), []
     if beta is None:
         mu = (y + F.lit(0.5)) / F.lit(2.0)
         eta = F.log(mu) - F.log(F.lit(1.0) - mu)
         dev_row = F.lit(-2.0) * (y * F.log(mu) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - mu))
         w = mu * (F.lit(1.0) - mu)
     else:
-        eta = F.lit(float(beta[0]))
-        for b, c in zip(beta[1:], features):
-            eta = eta + F.lit(float(b)) * F.col(c).cast("double")
         mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
         dev_row = F.lit(-2.0) * log_likelihood(y, eta)
         w = binomial_weight(eta)
+        if before is not None:
+            shorter = shorter_deviances(y, eta, F.col("before"))
     # w z = w eta + (y - mu): the working response times its weight, with no
     # division by a weight that underflows in the tails.
-    wz = w * eta + (y - mu)
-    k = len(xs)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("pos"), F.sum(dev_row).alias("dev")]
+    rows = rows.select("y", *[f"x{i}" for i in range(k)], w.alias("w"), (w * eta + (y - mu)).alias("wz"), dev_row.alias("dev"),
+                       *[d.alias(f"d_{i}") for i, d in enumerate(shorter)])
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"), F.sum("dev").alias("dev")]
     for i in range(k):
         for j in range(i, k):
-            aggs.append(F.sum(w * xs[i] * xs[j]).alias(f"a_{i}_{j}"))
-        aggs.append(F.sum(wz * xs[i]).alias(f"b_{i}"))
-    row = data.agg(*aggs).first()
+            aggs.append(F.sum(F.col("w") * F.col(f"x{i}") * F.col(f"x{j}")).alias(f"a_{i}_{j}"))
+        aggs.append(F.sum(F.col("wz") * F.col(f"x{i}")).alias(f"b_{i}"))
+    aggs += [F.sum(f"d_{i}").alias(f"d_{i}") for i in range(len(shorter))]
+    row = rows.agg(*aggs).first()
     xtwx = np.zeros((k, k))
     xtwz = np.zeros(k)
     for i in range(k):
         for j in range(i, k):
             xtwx[i, j] = xtwx[j, i] = row[f"a_{i}_{j}"] or 0.0
         xtwz[i] = row[f"b_{i}"] or 0.0
-    return _PassSums(int(row["n"]), int(row["pos"] or 0), xtwx, xtwz, float(row["dev"] or 0.0))
+    return _PassSums(int(row["n"]), int(row["pos"] or 0), xtwx, xtwz, float(row["dev"] or 0.0),
+                     [row[f"d_{i}"] for i in range(len(shorter))])
 
 
 def _solve(sums: _PassSums, features: list[str]) -> np.ndarray:
@@ -140,44 +186,41 @@ def model_rows(df: DataFrame, label: str, features: list[str]) -> DataFrame:
     return df.select(label, *features).dropna(subset=[label, *features])
 
 
-def irls(df: DataFrame, label: str, features: list[str], max_iter: int = 25, tol: float = 1e-8,
-         step_back: bool = False) -> tuple[list[IterationRecord], _PassSums, int]:
-    """Run the iterations; returns the trace, the sums at the last coefficients, and n.
+def _start(data: DataFrame, label: str, features: list[str]) -> tuple[_PassSums, np.ndarray]:
+    start = _pass(data, label, features, None)
+    if start.n == 0:
+        raise FitError("no complete rows to fit")
+    if start.positives == 0 or start.positives == start.n:
+        raise FitError(f"{label} has a single class over the {start.n} rows; cannot fit")
+    return start, _solve(start, features)
+
+
+def irls(df: DataFrame, label: str, features: list[str], max_iter: int = 25,
+         tol: float = 1e-8) -> tuple[list[IterationRecord], _PassSums, int]:
+    """Run the plain iterations; returns the trace, the sums at the last coefficients, and n.
 
     Raises :class:`FitError` for an empty table, a single class or collinear
-    predictors. Non-convergence is reported in the trace, not raised. Plain steps
-    that run off to where no next step exists end the trace there; with
-    ``step_back`` they are taken back until they fit better.
+    predictors. Non-convergence is reported in the trace, not raised. Steps that
+    run off to where no next step exists end the trace there.
     """
     data = model_rows(df, label, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        start = _pass(data, label, features, None)
-        if start.n == 0:
-            raise FitError("no complete rows to fit")
-        if start.positives == 0 or start.positives == start.n:
-            raise FitError(f"{label} has a single class over the {start.n} rows; cannot fit")
-        beta = _solve(start, features)
-        # The first step back leads to no effect at all, whose deviance is known.
-        best, least = np.zeros(len(beta)), 2 * math.log(2) * start.n if step_back else start.deviance
+        start, beta = _start(data, label, features)
+        before = start.deviance
         trace: list[IterationRecord] = []
         for it in range(1, max_iter + 1):
             sums = _pass(data, label, features, beta)
             dev = sums.deviance
-            done = abs(dev - least) / (abs(dev) + 0.1) < tol
+            done = abs(dev - before) / (abs(dev) + 0.1) < tol
             trace.append(IterationRecord(it, dev, beta.copy(), done))
-            if done or it == max_iter:
-                return trace, sums, start.n
-            if step_back and not dev < least:
-                beta = best + STEP_KEPT * (beta - best)
-                continue
-            best, least = beta, dev
+            if done:
+                break
+            before = dev
             try:
                 beta = _solve(sums, features)
             except FitError:
-                if step_back:
-                    raise
-                return trace, sums, start.n
-        raise AssertionError("unreachable")
+                break
+        return trace, sums, start.n
     finally:
         data.unpersist()
 
@@ -190,20 +233,38 @@ def fit_logistic(df: DataFrame, label: str, features: list[str], max_iter: int =
     for a single class, collinear predictors, separable classes, or no
     convergence within ``max_iter`` iterations.
     """
-    trace, sums, n = irls(df, label, features, max_iter, tol, step_back=True)
-    last = trace[-1]
-    if not last.converged:
-        raise FitError(f"no convergence after {max_iter} iterations")
-    b = last.coefficients
-    if (np.abs(_solve(sums, features) - b) > LARGEST_LAST_STEP * (1 + np.abs(b))).any():
-        raise FitError(f"predictors {features} separate the classes; no finite fit")
-    cov = np.linalg.inv(sums.xtwx)
-    std = np.sqrt(np.diag(cov))
+    data = model_rows(df, label, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        start, beta = _start(data, label, features)
+        # The first step starts from no effect at all, whose deviance is known.
+        best, least = np.zeros(len(beta)), 2 * math.log(2) * start.n
+        trace: list[IterationRecord] = []
+        for it in range(1, max_iter + 1):
+            sums = _pass(data, label, features, beta, best)
+            dev = sums.deviance
+            trace.append(IterationRecord(it, dev, beta.copy()))
+            share = step_share(np.array([dev]), least, np.array([sums.shorter]), tol)[0]
+            if share < 1:
+                beta = best + share * (beta - best)
+                continue
+            following = _solve(sums, features)
+            done, endless = settled(best[None], beta[None], following[None], (sums.xtwz - sums.xtwx @ beta)[None], dev, least, tol)
+            if endless[0]:
+                raise FitError(f"predictors {features} separate the classes; no finite fit")
+            if done[0]:
+                trace[-1].converged = True
+                break
+            best, least, beta = beta, dev, following
+        else:
+            raise FitError(f"no convergence after {max_iter} iterations")
+    finally:
+        data.unpersist()
+    std = np.sqrt(np.diag(np.linalg.inv(sums.xtwx)))
     ybar = sums.positives / sums.n
     null_dev = -2.0 * (sums.positives * math.log(ybar) + (sums.n - sums.positives) * math.log(1 - ybar))
-    return LogisticFit(features=list(features), coefficients=b, std_errors=std,
-                       deviance=last.deviance, null_deviance=null_dev, n=n,
-                       iterations=last.iteration, converged=True, trace=trace)
+    return LogisticFit(features=list(features), coefficients=beta, std_errors=std,
+                       deviance=dev, null_deviance=null_dev, n=start.n,
+                       iterations=it, converged=True, trace=trace)
 
 
 def weighted_information(df: DataFrame, eta, design: list) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import binomial_weight, log_likelihood
-from eventrisk.operators.glm import LARGEST_LAST_STEP, MAX_TRIES, STEP_KEPT
+from eventrisk.operators.glm import MAX_TRIES, SHORTER_STEPS, settled, shorter_deviances, step_share
 
 BROADCAST_GROUPS = 100_000   # coefficient rows sent to every executor; more are joined by a shuffle
 LARGEST_CONDITION = 1e12     # of the scaled normal equations; beyond it predictors are collinear
@@ -27,22 +27,25 @@ def _normal_equations(data: DataFrame, group: str, label: str, features: list[st
     """Per group the rows, positives, deviance and the upper half of X'WX and X'Wz, at the current coefficients."""
     y = F.col(label).cast("double")
     xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
+    shorter = []
     if current is None:
         mu = (y + 0.5) / 2
         eta = F.log(mu / (1 - mu))
         weight, deviance = mu * (1 - mu), -2 * (y * F.log(mu) + (1 - y) * F.log(1 - mu))
     else:
-        data = data.join(current.select(group, *[f"_b{j}" for j in range(len(xs))]), group)
-        eta = sum((F.col(f"_b{j}") * x for j, x in enumerate(xs)), F.lit(0.0))
+        data = data.join(current.select(group, *_names(len(xs))), group)
+        eta, before = (sum((F.col(f"_{c}{j}") * x for j, x in enumerate(xs)), F.lit(0.0)) for c in "ba")
+        shorter = shorter_deviances(y, eta, before)
         mu = 1 / (1 + F.exp(-eta))
         weight, deviance = binomial_weight(eta), -2 * log_likelihood(y, eta)
     k = len(xs)
     rows = data.select(group, y.alias("_y"), deviance.alias("_dev"), weight.alias("_w"), (weight * eta + (y - mu)).alias("_z"),
-                       *[x.alias(f"_x{i}") for i, x in enumerate(xs)])
+                       *[x.alias(f"_x{i}") for i, x in enumerate(xs)], *[d.alias(f"_d{i}") for i, d in enumerate(shorter)])
     return rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_y").alias("positives"), F.sum("_dev").alias("deviance"),
         *[F.sum(F.col("_w") * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)],
-        *[F.sum(F.col("_z") * F.col(f"_x{i}")).alias(f"z{i}") for i in range(k)])
+        *[F.sum(F.col("_z") * F.col(f"_x{i}")).alias(f"z{i}") for i in range(k)],
+        *[F.sum(f"_d{i}").alias(f"d{i}") for i in range(len(shorter))])
 
 
 def _names(k: int) -> list[str]:
@@ -52,9 +55,9 @@ def _names(k: int) -> list[str]:
 def _solver(group: str, k: int, first: bool, last: bool, tol: float):
     """A function that solves a batch of groups' equations and says which fits are done, and why.
 
-    ``_b`` are the coefficients just tried, ``_a`` the best before them. Where the
-    new ones fit worse, the next try lies most of the way back; so a few extreme rows
-    cannot throw a fit off that has a solution.
+    ``_b`` are the coefficients just tried, ``_a`` the best before them. Where a
+    shorter step fits better, the next try takes that; so a few extreme rows cannot
+    throw a fit off that has a solution.
     """
     upper = np.triu_indices(k)
 
@@ -80,14 +83,14 @@ def _solver(group: str, k: int, first: bool, last: bool, tol: float):
             else:
                 shown = np.stack([column(f"_b{j}") for j in range(k)], 1)
                 before, least = np.stack([column(f"_a{j}") for j in range(k)], 1), column("_deviance")
-                settled = np.abs(deviance - least) < tol * (np.abs(deviance) + 0.1)
-                worse = ~settled & ~(deviance < least)
-                endless = (np.abs(following - shown) > LARGEST_LAST_STEP * (1 + np.abs(shown))).any(1)
+                share = step_share(deviance, least, np.stack([column(f"d{i}") for i in range(len(SHORTER_STEPS))], 1), tol)
+                done, endless = settled(before, shown, following, z - np.einsum("mij,mj->mi", a, shown), deviance, least, tol)
                 going = "no convergence" if last else None
-                status = np.where(worse, going, np.where(~sound, "collinear", np.where(
-                    settled, np.where(endless, "separable", "converged"), going)))
-                following = np.where(worse[:, None], before + STEP_KEPT * (shown - before), following)
-                best, least = np.where(worse[:, None], before, shown), np.where(worse, least, deviance)
+                status = np.where(share < 1, going, np.where(~sound, "collinear", np.where(
+                    endless, "separable", np.where(done, "converged", going))))
+                back = share < 1
+                following = np.where(back[:, None], before + share[:, None] * (shown - before), following)
+                best, least = np.where(back[:, None], before, shown), np.where(back, least, deviance)
             fitted = [s == "converged" for s in status]
             errors = np.sqrt(np.clip(np.einsum("mii->mi", inverse), 0, None))
             rows = lambda values: pa.array([v.tolist() if f else None for v, f in zip(values, fitted)], pa.list_(pa.float64()))

@@ -162,3 +162,20 @@ def test_trace_reports_plain_steps_that_never_settle(spark):
     trace, _, n = glm.irls(rows, "y", ["a", "b"])
     assert n == 1000 and [r.iteration for r in trace] == list(range(1, len(trace) + 1))
     assert len(trace) > 2 and not any(r.converged for r in trace)
+
+
+def test_extreme_rows_take_few_passes(spark):
+    """Four related measures, made up for the test, each once missing and delivered as an extreme value."""
+    rng = np.random.default_rng(42)
+    season = rng.normal(size=1000)
+    x = season[:, None] + 0.5 * rng.normal(size=(1000, 4))
+    y = (rng.random(1000) < 1 / (1 + np.exp(-2 * season))).astype(int)
+    x[range(4), range(4)] = -200
+    y[:4] = rng.integers(0, 2, 4)
+    rows = spark.createDataFrame([(*map(float, r), int(c)) for r, c in zip(x, y)], "a double, b double, c double, d double, y int")
+    fit = glm.fit_logistic(rows, "y", ["a", "b", "c", "d"])
+    design = np.column_stack([np.ones(1000), x])
+    p = 1 / (1 + np.exp(-design @ fit.coefficients))
+    step = np.linalg.solve(design.T @ ((p * (1 - p))[:, None] * design), design.T @ (y - p))
+    assert np.abs(step).max() < 1e-5  # no better coefficients nearby
+    assert fit.iterations <= 15
