@@ -115,18 +115,30 @@ def match_notices(files: DataFrame, templates: dict[str, list[str]], least_cosin
                 telling.add(term)
     told = lambda terms: F.arrays_overlap(terms, F.array(*map(F.lit, sorted(telling))))
 
-    passages = files.filter(told(_terms(F.col("text")))).select("path", F.posexplode(_passages(F.col("path"), F.col("text"))).alias("at", "passage"))
-    likely = scratch.keep(passages.withColumn("terms", _terms(F.col("passage"))).filter(told(F.col("terms"))).select("path", "at", "terms"))
+    passages = files.filter(told(_terms(F.col("text")))).select("path", F.explode(_passages(F.col("path"), F.col("text"))).alias("passage"))
+    # Words of no template only add to a passage's length, so most long passages with a notice in them cannot match as a whole.
+    weight_of = F.create_map(*[F.lit(x) for pair in sorted(idf.items()) for x in pair])
+    held = F.transform(F.array_intersect("terms", words), lambda t: F.struct(
+        F.size(F.filter("terms", lambda u: u == t)).alias("n"), weight_of[t].alias("idf")))
+    inside = F.aggregate("held", F.lit(0.0), lambda total, h: total + (h["n"] * h["idf"]) ** 2)
+    others = F.size("terms") - F.aggregate("held", F.lit(0), lambda total, h: total + h["n"])
+    can_match = inside * (1 + 1e-9) >= least_cosine ** 2 * (inside + usual ** 2 * others)
+    passages = passages.withColumn("terms", _terms(F.col("passage"))).filter(told(F.col("terms")))
+    likely = scratch.keep(passages.withColumn("held", held).filter(can_match).select(
+        "path", F.unhex(F.md5(F.array_join("terms", " "))).alias("passage"), "terms"))
+    # Notices are copied from file to file, so each is compared once and then found in its files.
+    distinct = scratch.keep(likely.select("passage", "terms").distinct())
     known = spark.createDataFrame(sorted(idf.items()), "term string, idf double")
     templates_by_term = spark.createDataFrame(shares, "license string, template string, term string, share double")
-    counted = likely.select("path", "at", F.explode("terms").alias("term")).groupBy("path", "at", "term").agg(
+    counted = distinct.select("passage", F.explode("terms").alias("term")).groupBy("passage", "term").agg(
         F.count(F.lit(1)).alias("n")).join(F.broadcast(known), "term", "left").withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(usual)))
-    lengths = counted.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    cosines = (counted.join(F.broadcast(templates_by_term), "term").groupBy("path", "at", "license", "template")
-               .agg(F.sum(F.col("weight") * F.col("share")).alias("dot")).join(lengths, ["path", "at"])
-               .select("path", "license", (F.col("dot") / F.col("norm")).alias("similarity")))
+    lengths = counted.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    cosines = (counted.join(F.broadcast(templates_by_term), "term").groupBy("passage", "license", "template")
+               .agg(F.sum(F.col("weight") * F.col("share")).alias("dot")).join(lengths, "passage")
+               .select("passage", "license", (F.col("dot") / F.col("norm")).alias("similarity")))
     best = F.max(F.struct(F.round("similarity", 9).alias("similarity"), "license"))
-    return (cosines.filter(F.col("similarity") >= least_cosine).groupBy("path").agg(best.alias("best"))
+    notices = cosines.filter(F.col("similarity") >= least_cosine).groupBy("passage").agg(best.alias("best"))
+    return (likely.select("path", "passage").join(notices, "passage").groupBy("path").agg(F.max("best").alias("best"))
             .select("path", "best.license", "best.similarity"))
 
 

@@ -1,4 +1,5 @@
 from eventrisk.llm import licenses
+from eventrisk.llm.tables import Scratch
 
 SCHEMA = "path string, text string, license string"
 
@@ -63,5 +64,19 @@ def test_a_notice_is_found_however_common_it_is(spark):
         assert licences(spark, texts) == {f"a/{i}": "LicenseRef-proprietary" if i % 2 else "CC-BY-4.0" for i in range(n)}
 
 
+def test_a_notice_in_many_files_is_compared_once(spark):
+    kept = []
+
+    class Recorded(Scratch):
+        def keep(self, df):
+            kept.append(super().keep(df))
+            return kept[-1]
+
+    files = spark.createDataFrame([(f"a/{i}", f"plain words number {i} of the text\nAll rights reserved\nand many plain words more", "") for i in range(200)], SCHEMA)
+    found = licenses.match_notices(files, licenses.TEMPLATES, 0.7, Recorded(spark, "licenses"))
+    assert [r.license for r in found.collect()] == ["LicenseRef-proprietary"] * 200
+    assert kept[-1].count() == 1
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
