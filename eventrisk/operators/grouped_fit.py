@@ -52,12 +52,12 @@ def _names(k: int) -> list[str]:
     return [f"_{kind}{j}" for kind in "ba" for j in range(k)]
 
 
-def _solver(group: str, k: int, first: bool, last: bool, tol: float):
+def _solver(group: str, k: int, first: bool, last: bool, tol: float, start: list[float] | None):
     """A function that solves a batch of groups' equations and says which fits are done, and why.
 
     ``_b`` are the coefficients just tried, ``_a`` the best before them. Where a
     shorter step fits better, the next try takes that; so a few extreme rows cannot
-    throw a fit off that has a solution.
+    throw a fit off that has a solution. ``start`` are the coefficients tried first.
     """
     upper = np.triu_indices(k)
 
@@ -80,6 +80,8 @@ def _solver(group: str, k: int, first: bool, last: bool, tol: float):
                 shown = best = np.zeros((m, k))
                 least = 2 * np.log(2) * n  # the deviance without any effect
                 status = np.where((positives == 0) | (positives == n), "single class", np.where(sound, None, "collinear"))
+                if start is not None:
+                    following = np.tile(np.array(start, float), (m, 1))
             else:
                 shown = np.stack([column(f"_b{j}") for j in range(k)], 1)
                 before, least = np.stack([column(f"_a{j}") for j in range(k)], 1), column("_deviance")
@@ -103,7 +105,7 @@ def _solver(group: str, k: int, first: bool, last: bool, tol: float):
 
 
 def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_iter: int = MAX_TRIES, tol: float = 1e-8,
-               broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
+               broadcast_groups: int = BROADCAST_GROUPS, start: list[float] | None = None) -> DataFrame:
     """A logistic fit with intercept for each value of ``group``.
 
     One row per group: ``n`` complete rows, ``status``, ``coefficients``
@@ -112,6 +114,8 @@ def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_i
     pass a stored table. A group without a unique finite
     estimate says so in ``status`` (``single class``, ``collinear``,
     ``separable``, ``no convergence``) and has no coefficients; the others go on.
+    Groups that are much alike need fewer passes from a ``start`` near all of them,
+    such as the coefficients of one fit on their common rows.
     """
     data = df.select(group, label, *features).dropna()
     k = len(features) + 1
@@ -123,7 +127,7 @@ def fit_groups(df: DataFrame, group: str, label: str, features: list[str], max_i
         sums = _normal_equations(data, group, label, features, current)
         if current is not None:
             sums = sums.join(current, group)
-        solved = sums.mapInArrow(_solver(group, k, iteration == 0, iteration == max_iter, tol), schema).checkpoint()
+        solved = sums.mapInArrow(_solver(group, k, iteration == 0, iteration == max_iter, tol, start), schema).checkpoint()
         done.append(solved.filter(F.col("status").isNotNull()).select(
             group, "n", "status", "coefficients", "std_errors", F.when(F.col("status") == "converged", F.col("deviance")).alias("deviance"),
             F.lit(iteration).alias("iterations")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventrisk.functions.scoring import logistic, register_record_function
 from eventrisk.operators import features as feat
+from eventrisk.operators import glm
 from eventrisk.operators.evaluation import binary_metrics
 from eventrisk.operators.grouped_fit import fit_groups
 from eventrisk.operators.ranking import running_sums
@@ -51,7 +52,8 @@ def validate_by_fold(rows: DataFrame, fold: str, label: str, features: list[str]
     One row per fold: ``train_rows`` used in the fit, ``scored`` test rows,
     ``log_loss`` and ``auc``, which are NULL without a fit or test rows. All fits
     share their passes: a row counts for every fold but its own. Folds must be
-    few, as each row is copied for each.
+    few, as each row is copied for each. They start from one fit on all rows, which
+    copies none and lies near each of theirs.
 
     Features are standardized once for all folds. A fold's own moments would give
     the same probabilities, as the fit follows any change of scale.
@@ -62,7 +64,11 @@ def validate_by_fold(rows: DataFrame, fold: str, label: str, features: list[str]
     scaled = rows.select(fold, F.col(label).alias("_y"), *[
         feat.zscore(c, moments[c].mean or 0.0, moments[c].sd or 1.0).alias(c) for c in features])
     others = scaled.withColumn("_fold", F.explode(F.array(*[F.lit(f) for f in folds]))).filter(F.col("_fold") != F.col(fold))
-    fits = fit_groups(others, "_fold", "_y", features).withColumnRenamed("_fold", fold)
+    try:
+        start = glm.fit_logistic(scaled, "_y", features).coefficients.tolist()
+    except glm.FitError:  # some folds may still have a fit
+        start = None
+    fits = fit_groups(others, "_fold", "_y", features, start=start).withColumnRenamed("_fold", fold)
     b = F.col("coefficients")
     scores = scaled.dropna().join(F.broadcast(fits.select(fold, "coefficients")), fold, "left").select(
         fold, "_y", sum((b[j + 1] * F.col(c) for j, c in enumerate(features)), b[0]).alias("eta"))

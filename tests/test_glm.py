@@ -179,3 +179,15 @@ def test_extreme_rows_take_few_passes(spark):
     step = np.linalg.solve(design.T @ ((p * (1 - p))[:, None] * design), design.T @ (y - p))
     assert np.abs(step).max() < 1e-5  # no better coefficients nearby
     assert fit.iterations <= 15
+
+
+def test_groups_take_fewer_passes_from_a_common_fit(spark):
+    x, y = _related_measures_with_sentinels()
+    rows = spark.createDataFrame([(i % 2, float(a), float(b), int(c)) for i, ((a, b), c) in enumerate(zip(x, y))],
+                                 "g int, a double, b double, y int")
+    start = glm.fit_logistic(rows, "y", ["a", "b"]).coefficients.tolist()
+    plain, near = ({r.g: r for r in fit_groups(rows, "g", "y", ["a", "b"], start=s).collect()} for s in (None, start))
+    for g in (0, 1):
+        assert near[g].status == plain[g].status == "converged"
+        assert near[g].coefficients == pytest.approx(plain[g].coefficients, abs=1e-6)
+    assert max(r.iterations for r in near.values()) < max(r.iterations for r in plain.values())
