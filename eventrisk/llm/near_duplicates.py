@@ -87,6 +87,13 @@ def agreement(a: Column, b: Column) -> Column:
     return 1 - (differing("sketch_1") + differing("sketch_2")) / (TREES * LEVELS)
 
 
+def share_path(a: Column, b: Column) -> Column:
+    """Whether all sketched tokens of some tree agree in two rows with ``sketch_1`` and ``sketch_2``."""
+    trees = [(part, ((1 << 3 * LEVELS) - 1) << 3 * LEVELS * t) for part in ("sketch_1", "sketch_2") for t in range(TREES // 2)]
+    same = [a[part].bitwiseXOR(b[part]).bitwiseAND(F.lit(tree)) == 0 for part, tree in trees]
+    return functools.reduce(Column.__or__, same)
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links among rows sorted by lot, each lot's first row being the document the others are compared with."""
     lot, first, first_set = None, None, None
@@ -176,7 +183,10 @@ def _members(crowded: DataFrame, groups: DataFrame) -> DataFrame:
 def pairs_between_groups(crowded: DataFrame, groups: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Pairs ``a`` < ``b`` of alike members of large nodes and members drawn from these, if in different groups.
 
-    ``groups`` gives the ``component`` of linked ids.
+    ``groups`` gives the ``component`` of linked ids. Of the members drawn, each
+    document keeps the one most like it, and those it shares no whole path of a
+    tree with. The others are left to the last node of that path, where pairs are
+    compared anyway; a page of a common template would have them in every node.
     """
     members = scratch.keep(_members(crowded, groups).drop("full"))
     drawn = [F.min_by("row", F.xxhash64("row.doc", "node", F.lit(seed * PIVOTS + k))) for k in range(PIVOTS)]
@@ -185,8 +195,13 @@ def pairs_between_groups(crowded: DataFrame, groups: DataFrame, seed: int, scrat
         F.array_distinct(F.array(*drawn)).alias("pivots"), F.min("row.group").alias("low"), F.max("row.group").alias("high")
     ).filter("low < high").select("node", "pivots")
     apart = F.filter("pivots", lambda p: (p["group"] != F.col("row.group")) & _alike(p, F.col("row")))
-    return members.join(pivots, "node").select("row", F.explode(apart).alias("pivot")).select(
-        F.least("row.doc", "pivot.doc").alias("a"), F.greatest("row.doc", "pivot.doc").alias("b")).distinct()
+    met = members.join(pivots, "node").select("row", F.explode(apart).alias("pivot"))
+    row, pivot = F.col("row"), F.col("pivot")
+    partners = met.groupBy(row["doc"].alias("doc")).agg(
+        F.max_by(pivot["doc"], F.struct(agreement(row, pivot), pivot["doc"])).alias("closest"),
+        F.collect_set(F.when(~share_path(row, pivot), pivot["doc"])).alias("others"))
+    return partners.select("doc", F.explode(F.array_union(F.array("closest"), "others")).alias("partner")).select(
+        F.least("doc", "partner").alias("a"), F.greatest("doc", "partner").alias("b")).distinct()
 
 
 def _listed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
