@@ -194,12 +194,14 @@ def pairs_between_groups(crowded: DataFrame, groups: DataFrame, seed: int, scrat
     pivots = members.groupBy("node").agg(
         F.array_distinct(F.array(*drawn)).alias("pivots"), F.min("row.group").alias("low"), F.max("row.group").alias("high")
     ).filter("low < high").select("node", "pivots")
-    apart = F.filter("pivots", lambda p: (p["group"] != F.col("row.group")) & _alike(p, F.col("row")))
-    met = members.join(pivots, "node").select("row", F.explode(apart).alias("pivot"))
-    row, pivot = F.col("row"), F.col("pivot")
-    partners = met.groupBy(row["doc"].alias("doc")).agg(
-        F.max_by(pivot["doc"], F.struct(agreement(row, pivot), pivot["doc"])).alias("closest"),
-        F.collect_set(F.when(~share_path(row, pivot), pivot["doc"])).alias("others"))
+    row = F.col("row")
+    apart = F.filter("pivots", lambda p: (p["group"] != row["group"]) & _alike(p, row))
+    rated = F.transform(apart, lambda p: F.struct(
+        agreement(p, row).alias("agree"), p["doc"].alias("doc"), share_path(p, row).alias("compared")))
+    met = members.join(pivots, "node").select(row["doc"].alias("doc"), rated.alias("met")).filter(F.size("met") > 0)
+    partners = met.groupBy("doc").agg(
+        F.max(F.array_max("met"))["doc"].alias("closest"),
+        F.flatten(F.collect_set(F.filter("met", lambda m: ~m["compared"])["doc"])).alias("others"))
     return partners.select("doc", F.explode(F.array_union(F.array("closest"), "others")).alias("partner")).select(
         F.least("doc", "partner").alias("a"), F.greatest("doc", "partner").alias("b")).distinct()
 
