scatter_matrix_correlations: store the balanced sample once, split from there

Symptom: To draw and split the training rows, the job went through all labelled readings eleven times.
Evidence: Over 1.6 million readings it read 22.9 million rows in 21 shuffles and broadcast 30 MB of ids; four of the passes found the split, two wrote it and two looked up the training and holdout rows by id.
Fix: The balanced sample is drawn in one scan and stored with all its columns. The split and the training and holdout tables start from it, without a join by id.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1864 -> 1045 s, shuffle 2.38 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.57 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8256 -> 4378 s, shuffle 14.15 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 20.82 -> 16.21 GB, longest task 235 -> 67 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1722 -> 1081 s, shuffle 2.38 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.57 GB, longest task 52 -> 46 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -44,25 +44,29 @@ def nth_key(df: DataFrame, n: int, key: Column, id_col: str) -> tuple[str, int]
     return row["_key"], row["_id"]
 
 
-def flag_first_n(df: DataFrame, n: int, key: Column, id_col: str, flag: str) -> DataFrame:
+def flag_first_n(df: DataFrame, n: int, key: Column, id_col: str, flag: str,
+                 among: Column | None = None) -> DataFrame:
     """Add boolean ``flag``: whether the row is among the first ``n`` by (key, id).
 
     Every row is kept. Exactly ``min(n, rows)`` rows are flagged when ids are
-    unique, whatever the partitioning or input order.
+    unique, whatever the partitioning or input order. Only rows where ``among``
+    holds are counted and flagged.
     """
     if n <= 0:
         return df.withColumn(flag, F.lit(False))
-    cut = nth_key(df, n, key, id_col)
+    among = F.lit(True) if among is None else among
+    cut = nth_key(df.filter(among), n, key, id_col)
     if cut is None:
-        return df.withColumn(flag, F.lit(True))
+        return df.withColumn(flag, among)
     k, i = cut
     within = (key < F.lit(k)) | ((key == F.lit(k)) & (F.col(id_col) <= F.lit(i)))
-    return df.withColumn(flag, within)
+    return df.withColumn(flag, among & within)
 
 
-def first_n(df: DataFrame, n: int, key: Column, id_col: str) -> DataFrame:
-    """The first ``min(n, rows)`` rows by (key, id)."""
-    return flag_first_n(df, n, key, id_col, "_take").filter(F.col("_take")).drop("_take")
+def first_n(df: DataFrame, n: int, key: Column, id_col: str, among: Column | None = None) -> DataFrame:
+    """The first ``min(n, rows)`` rows by (key, id) of those where ``among`` holds, and all other rows."""
+    among = F.lit(True) if among is None else among
+    return flag_first_n(df, n, key, id_col, "_take", among).filter(~among | F.col("_take")).drop("_take")
 
 
 def sample_rows(df: DataFrame, n: int, id_col: str = "id", seed: int = 42,
@@ -79,13 +83,11 @@ def class_counts(df: DataFrame, label: str) -> dict[int, int]:
 
 def balance_classes(df: DataFrame, label: str = "hasfire", id_col: str = "id", seed: int = 42,
                     counts: dict[int, int] | None = None) -> DataFrame:
-    """Every positive row plus ``min(P, N)`` negatives drawn by the ``neg`` key."""
+    """Every positive row plus ``min(P, N)`` negatives drawn by the ``neg`` key, in one scan of ``df``."""
     counts = counts if counts is not None else class_counts(df, label)
-    positives = df.filter(F.col(label) == 1)
-    negatives = df.filter(F.col(label) == 0)
     take = min(counts.get(1, 0), counts.get(0, 0))
-    drawn = first_n(negatives, take, sample_key(id_col, "neg", seed), id_col)
-    return positives.unionByName(drawn)
+    return first_n(df.filter(F.col(label).isin(0, 1)), take, sample_key(id_col, "neg", seed), id_col,
+                   among=F.col(label) == 0)
 
 
 def train_holdout_split(df: DataFrame, id_col: str = "id", seed: int = 42,

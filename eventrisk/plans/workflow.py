@@ -46,8 +46,6 @@ from eventrisk.sources.store import Shared, TableStore
 REGION = "Northern"
 SEED = 42
 TRAIN_FRACTION = 0.9
-# Id lists up to this size are broadcast into semi joins (8 bytes per id).
-BROADCAST_MAX_KEYS = 5_000_000
 # The fire model: standardized predictors, in the order they enter the fit.
 MODEL_FEATURES = ["cs_rh_min", "cs_air_max_temp", "cs_precip", "cs_solar"]
 ALL_FEATURES = [f"cs_{m}" for m in MEASURES]
@@ -163,21 +161,26 @@ class FireWorkflow:
     # -- sampling ------------------------------------------------------------
     @cached_property
     def balanced(self) -> DataFrame:
-        """Ids of the class-balanced sample, with ``date_time`` and ``hasfire``."""
-        narrow = self.labels.select("id", "date_time", "hasfire")
-        return sampling.balance_classes(narrow, "hasfire", "id", self.seed, counts=self.labelled_counts)
+        """The class-balanced sample with all labelled columns, stored.
+
+        The split and the training and holdout tables start from these rows, not
+        from all readings.
+        """
+        sample = sampling.balance_classes(self._labelled_rows, "hasfire", "id", self.seed, counts=self.labelled_counts)
+        self.store.save(sample, "work.balanced", shared=self._shared)
+        return self.store.rows("work.balanced")
 
     @cached_property
     def balanced_size(self) -> int:
         p, n = self.labelled_counts.get(1, 0), self.labelled_counts.get(0, 0)
         return p + min(p, n)
 
-    def _labelled_rows(self, ids: DataFrame, n: int) -> DataFrame:
-        """Labelled rows whose id is in ``ids`` (``n`` ids, known in advance)."""
-        keys = F.broadcast(ids) if n <= BROADCAST_MAX_KEYS else ids
+    @property
+    def _labelled_rows(self) -> DataFrame:
+        """Every labelled reading; its day's fires are left to ``_shared``."""
         if self.with_fires:
             self.labelled
-        return (self.store.rows("alldata") if self.with_fires else self.labels).join(keys, "id", "left_semi")
+        return self.store.rows("alldata") if self.with_fires else self.labels
 
     @property
     def _shared(self) -> Shared | None:
@@ -189,16 +192,14 @@ class FireWorkflow:
 
         The narrow split is stored as ``work.training_sets``; the training and
         holdout rows with all labelled columns are then written once each as
-        ``final.analysis`` and ``final.verification``.
+        ``final.analysis`` and ``final.verification``, without any that has no id.
         """
         split = sampling.train_holdout_split(self.balanced, "id", self.seed, fraction=TRAIN_FRACTION,
                                              size=self.balanced_size)
-        stored = self.store.save(split, "work.training_sets")
-        n_train = int(TRAIN_FRACTION * self.balanced_size)
-        for subset, name, n in (("train", "final.analysis", n_train),
-                                ("holdout", "final.verification", self.balanced_size - n_train)):
-            ids = stored.filter(F.col("subset") == subset).select("id")
-            self.store.save(self._labelled_rows(ids, n), name, shared=self._shared)
+        stored = self.store.save(split.select("id", "date_time", "hasfire", "subset"), "work.training_sets")
+        for subset, name in (("train", "final.analysis"), ("holdout", "final.verification")):
+            rows = split.filter((F.col("subset") == subset) & F.col("id").isNotNull()).drop("subset")
+            self.store.save(rows, name, shared=self._shared)
         bad = key_violations(self.store.rows("final.analysis"), "id").limit(1).collect()
         if bad:
             raise KeyViolationError(f"final.analysis key id is NULL or repeated: {bad[0].asDict()}")

@@ -89,6 +89,13 @@ def test_training_sets_match_sql(wf):
     assert _rows(wf.training_sets, ["id", "hasfire", "subset"]) == want
 
 
+def test_training_and_holdout_rows_are_those_of_the_stored_sample(wf):
+    sample = wf.store.rows("work.balanced")
+    assert sample.columns == wf.train.columns == wf.holdout.columns
+    assert _rows(sample, ["id", "date_time", "hasfire", *MEASURES]) == _rows(
+        wf.train.unionByName(wf.holdout), ["id", "date_time", "hasfire", *MEASURES])
+
+
 def test_standardized_laws_and_moments(wf):
     z = wf.standardized
     stats = z.agg(*[F.avg(f"cs_{m}").alias(f"m_{m}") for m in MEASURES],

@@ -60,3 +60,27 @@ def test_balance_and_case_control_sizes(spark):
     assert tc == {1: 108, 0: math.floor(1.5 * 108)}
     want_held = set(_python_order(range(1, 121), "hold")[:12])
     assert {r.id for r in withheld.collect()} == want_held
+
+
+def test_balancing_reads_its_input_once(spark, scratch, capsys):
+    rows = [(i, int(i % 5 == 0)) for i in range(1, 301)]
+    spark.createDataFrame(rows, "id long, hasfire int").write.parquet(f"{scratch}/rows")
+    capsys.readouterr()
+    sampling.balance_classes(spark.read.parquet(f"{scratch}/rows")).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_balancing_with_missing_and_repeated_ids(spark):
+    rows = [(1, 1), (None, 1), (2, 1), (2, 1), (None, 0), (3, None), (4, 7), *[(i, 0) for i in range(10, 40)], (10, 0)]
+    df = spark.createDataFrame(rows, "id long, hasfire int")
+    got = sorted(((r.id, r.hasfire) for r in sampling.balance_classes(df).collect()), key=str)
+    drawn = _python_order([*range(10, 40), 10, None], "neg")
+    cut = [i for i in drawn if i is not None]
+    # NULL ids come first in the order, so one of the four draws falls to the row without an id, which is not kept.
+    assert got == sorted([(1, 1), (None, 1), (2, 1), (2, 1), *[(i, 0) for i in cut[:3]]], key=str)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_balancing_a_single_class(spark, label):
+    df = spark.createDataFrame([(1, label), (2, label)], "id long, hasfire int")
+    assert sampling.balance_classes(df).count() == (2 if label else 0)
