scatter_matrix_bins: count cells by the number of their pair of columns

Symptom: Counting the cells took as much CPU time as reading and preparing all the weather before it.
Evidence: Each of 557,000 training rows gives 55 cells, and each cell carried the names of its two columns through the grouping: 22 seconds of CPU time in that stage.
Fix: Cells carry a number for their pair; the names are added to the few hundred counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1819 -> 951 s, shuffle 2.38 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.68 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9696 -> 4566 s, shuffle 14.15 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 21.50 -> 16.90 GB, longest task 285 -> 75 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1707 -> 1215 s, shuffle 2.38 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.67 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -133,24 +133,37 @@ def scale_location(lev: DataFrame, bins: int = 20) -> DataFrame:
         "rows", "mean_sqrt_std_deviance", "mean_sqrt_std_pearson")
 
 
+def name_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``col_a, col_b`` in place of ``pair``, the number of an unordered pair of ``cols`` in the given order."""
+    names = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"))
+                      for a, b in itertools.combinations(cols, 2)])
+    return df.select(F.get(names, F.col("pair")).alias("_names"), "*").select(
+        "_names.*", *[c for c in df.columns if c != "pair"])
+
+
+def pair_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``pair, a, b``: each row's values for every numbered pair of columns where both are non-NULL."""
+    values = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
+                       for i, (a, b) in enumerate(itertools.combinations(cols, 2))])
+    return df.select(F.inline(values)).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+
+
 def scatter_bins(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
     """2-D bin counts for every unordered pair of columns (in the given order).
 
     Per-column ranges come from one aggregate; then each row emits one cell
     per pair, and a partial aggregate counts cells before the shuffle, so the
-    shuffled data is bounded by pairs x bins^2 per task.
+    shuffled data is bounded by pairs x bins^2 per task. Cells carry their
+    pair's number; the names are added to the counts.
     """
     rng = df.agg(*[F.min(c).alias(f"{c}__lo") for c in cols],
                  *[F.max(c).alias(f"{c}__hi") for c in cols]).first()
     binned = df.select(*[equal_width_bin(F.col(c).cast("double"), F.lit(rng[f"{c}__lo"]).cast("double"),
                                          F.lit(rng[f"{c}__hi"]).cast("double"), bins).alias(c)
                          for c in cols])
-    cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                               F.col(a).alias("bin_a"), F.col(b).alias("bin_b"))
-                      for a, b in itertools.combinations(cols, 2)])
-    exploded = binned.select(F.inline(cells)).filter(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
-    return exploded.groupBy("col_a", "col_b", "bin_a", "bin_b").agg(
+    cells = pair_values(binned, cols).groupBy("pair", F.col("a").alias("bin_a"), F.col("b").alias("bin_b")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return name_pairs(cells, cols)
 
 
 def scatter_correlations(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -68,3 +68,24 @@ def test_scatter_bins_and_correlations(spark):
     assert corr[("a", "b")][1] == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-12)
     assert corr[("a", "c")] == (300, None)
     assert corr[("a", "d")][0] == 200
+
+
+def test_scatter_bins_group_by_number(spark, capsys):
+    df = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    capsys.readouterr()
+    diagnostics.scatter_bins(df, ["a", "b"]).explain()
+    exchanged = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanged and not any("col_a" in line or "col_b" in line for line in exchanged)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None, 1.0)], [(1.0, None, 2.0), (None, 3.0, 4.0), (5.0, None, 2.0)]])
+def test_scatter_of_missing_values(spark, rows):
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    pairs = [("a", "b"), ("a", "c"), ("b", "c")]
+    both = {p: [r for r in rows if None not in (r["abc".index(p[0])], r["abc".index(p[1])])] for p in pairs}
+    got = {(r.col_a, r.col_b): (r.n, r.corr) for r in diagnostics.scatter_correlations(df, ["a", "b", "c"]).collect()}
+    assert got == {p: (len(both[p]), None) for p in pairs}
+    counted = dict.fromkeys(pairs, 0)
+    for r in diagnostics.scatter_bins(df, ["a", "b", "c"]).collect():
+        counted[r.col_a, r.col_b] += r.rows
+    assert counted == {p: len(both[p]) for p in pairs}
