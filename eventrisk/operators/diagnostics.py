scatter_matrix_correlations: sum up by pair of columns, not 220 sums side by side

Symptom: The last step of the job took a third of its CPU time, though it reads only the training rows.
Evidence: One aggregate held 220 sums for 55 pairs of columns, too many for Spark to compile as one loop: 35 seconds of CPU time for 557,000 rows.
Fix: Each row gives its values for every pair where both are known, and these are summed up by pair, four sums a group. Pairs without a common row are still listed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1864 -> 1045 s, shuffle 2.38 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.57 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8256 -> 4378 s, shuffle 14.15 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 20.82 -> 16.21 GB, longest task 235 -> 67 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1722 -> 1081 s, shuffle 2.38 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.57 GB, longest task 52 -> 46 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -169,31 +170,22 @@ def scatter_bins(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
 def scatter_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every unordered pair, over rows where both are non-NULL.
 
-    All pairs come from one aggregate. NULL when fewer than two such rows or
-    either column is constant on them.
+    Each row emits its values per pair, and one aggregate sums them up by pair: a
+    few sums for each group run in compiled code, which hundreds side by side do
+    not. NULL when fewer than two such rows or either column is constant on them.
     """
-    pairs = list(itertools.combinations(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        # Spark's streaming (Welford-style) moments, so large offsets such as
-        # epoch seconds do not cancel.
-        aggs += [F.count(F.when(both, 1)).alias(f"n{i}"), F.covar_pop(xa, xb).alias(f"c{i}"),
-                 F.var_pop(xa).alias(f"va{i}"), F.var_pop(xb).alias(f"vb{i}")]
-    wide = df.agg(*aggs)
-
-    def corr(i):
-        r = F.try_divide(F.col(f"c{i}"), F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}")))
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
-        return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).cast("double")
-
-    rows = F.array(*[F.struct(
-        F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").cast("bigint").alias("n"),
-        corr(i).alias("corr"))
-        for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.inline(rows))
+    # Spark's streaming (Welford-style) moments, so large offsets such as
+    # epoch seconds do not cancel.
+    moments = pair_values(df.select(*[F.col(c).cast("double").alias(c) for c in cols]), cols).groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("a", "b").alias("covar"),
+        F.var_pop("a").alias("var_a"), F.var_pop("b").alias("var_b"))
+    r = F.try_divide(F.col("covar"), F.sqrt(F.col("var_a") * F.col("var_b")))
+    ok = (F.col("n") >= 2) & (F.col("var_a") > 0) & (F.col("var_b") > 0)
+    # Pairs without a common row have no moments, but are listed too.
+    pairs = df.sparkSession.range(0, math.comb(len(cols), 2), 1, 1).select(F.col("id").cast("int").alias("pair"))
+    return name_pairs(pairs.join(F.broadcast(moments), "pair", "left").select(
+        "pair", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).cast("double").alias("corr")), cols)
 
 
 DIAGNOSTICS_TABLE = "final.diagnostics"

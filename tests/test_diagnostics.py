@@ -78,6 +78,13 @@ def test_scatter_bins_group_by_number(spark, capsys):
     assert exchanged and not any("col_a" in line or "col_b" in line for line in exchanged)
 
 
+def test_scatter_correlations_sum_up_by_pair(spark, capsys):
+    df = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    capsys.readouterr()
+    diagnostics.scatter_correlations(df, ["a", "b"]).explain()
+    assert "HashAggregate(keys=[pair" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, 1.0)], [(1.0, None, 2.0), (None, 3.0, 4.0), (5.0, None, 2.0)]])
 def test_scatter_of_missing_values(spark, rows):
     df = spark.createDataFrame(rows, "a double, b double, c double")
