@@ -156,7 +156,7 @@ class FireWorkflow:
 
     @cached_property
     def labelled_counts(self) -> dict[int, int]:
-        return sampling.class_counts(self.labels, "hasfire")
+        return sampling.class_counts(self._labelled_rows, "hasfire")
 
     # -- sampling ------------------------------------------------------------
     @cached_property

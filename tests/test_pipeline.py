@@ -65,6 +65,12 @@ def test_labels_equal_those_of_the_rows_with_fires(wf):
     assert _rows(wf.labels, ["id", "hasfire"]) == _rows(wf.labelled, ["id", "hasfire"])
 
 
+def test_classes_are_counted_in_the_stored_labelled_rows(wf, monkeypatch):
+    monkeypatch.setattr("eventrisk.operators.sampling.class_counts", lambda df, label: df.inputFiles())
+    read = type(wf).labelled_counts.func(wf)
+    assert read and all("/alldata/" in path for path in read)
+
+
 def test_non_fire_rows_are_padded(wf):
     bad = wf.non_fire_weather.filter(F.col("alarm_date").isNotNull() | F.col("names").isNotNull()
                                      | F.col("geom").isNotNull() | (F.col("numfires") != 0) | (F.col("hasfire") != 0))
